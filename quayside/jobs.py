@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.plans import history, reports
+from quayside.plans import constraints, history, quality, reports
 from quayside.plans.warehouse import Warehouse
 from quayside.session import apply_settings
 
@@ -208,7 +208,7 @@ def trace_record(spark: SparkSession, root: str, order_ids: list[str] | None = N
 
 def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows received against gold rows kept, per entity."""
-    w = warehouse(spark, root)
+    w = warehouse(spark, root, cache=True)
     feeds = ["customers", "products", "order_headers", "order_lines", "inventory"]
     gold = {n: w.gold(n) for n in ["fct_orders", "fct_order_lines", "fct_inventory_snapshot",
                                    "dim_customer", "dim_product"]}
@@ -220,3 +220,111 @@ def load_history(spark: SparkSession, root: str) -> DataFrame:
     w = warehouse(spark, root)
     feeds = ["customers", "products", "order_headers", "order_lines", "inventory"]
     return reports.load_history({f: w.raw(f) for f in feeds})
+
+
+# Data quality ----------------------------------------------------------------------------
+def dq_duplicate_record_received(spark: SparkSession, root: str) -> DataFrame:
+    """Records delivered more than once."""
+    w = warehouse(spark, root, cache=True)
+    return quality.dq_duplicate_record_received(
+        w.stg_order_headers, w.stg_order_lines, w.stg_customers, w.stg_products, w.stg_inventory)
+
+
+def dq_missing_or_invalid_value(spark: SparkSession, root: str) -> DataFrame:
+    """Staged rows with blank or unparseable required fields."""
+    w = warehouse(spark, root, cache=True)
+    return quality.dq_missing_or_invalid_value(w.stg_order_headers, w.stg_order_lines, w.stg_inventory)
+
+
+def dq_order_total_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Current orders whose total does not add up."""
+    return quality.dq_order_total_mismatch(warehouse(spark, root).orders_current)
+
+
+def dq_line_total_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Current lines whose total does not add up."""
+    return quality.dq_line_total_mismatch(warehouse(spark, root).order_lines_current)
+
+
+def dq_inventory_available_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Current stock rows whose available quantity does not add up."""
+    return quality.dq_inventory_available_mismatch(warehouse(spark, root).inventory_current)
+
+
+def dq_header_lines_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Orders not reconciled to their lines."""
+    return quality.dq_header_lines_mismatch(warehouse(spark, root).fct_orders)
+
+
+def dq_header_subtotal_inconsistent(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose subtotal matches neither line gross nor line net."""
+    return quality.dq_header_subtotal_inconsistent(warehouse(spark, root).fct_orders)
+
+
+def dq_unknown_dimension_member(spark: SparkSession, root: str) -> DataFrame:
+    """Facts attached to the unknown member."""
+    w = warehouse(spark, root, cache=True)
+    return quality.dq_unknown_dimension_member(w.fct_order_lines, w.fct_inventory_snapshot)
+
+
+def dq_order_before_customer_created(spark: SparkSession, root: str) -> DataFrame:
+    """Orders placed before their customer was created."""
+    w = warehouse(spark, root)
+    return quality.dq_order_before_customer_created(w.fct_orders, w.dim_customer)
+
+
+def dq_cancelled_order_with_amount(spark: SparkSession, root: str) -> DataFrame:
+    """Cancelled orders that keep a non-zero total."""
+    return quality.dq_cancelled_order_with_amount(warehouse(spark, root).fct_orders)
+
+
+def dq_deleted_in_source(spark: SparkSession, root: str) -> DataFrame:
+    """Current versions missing from the latest snapshot."""
+    w = warehouse(spark, root)
+    return quality.dq_deleted_in_source(w.dim_customer, w.dim_product)
+
+
+def dq_issues(spark: SparkSession, root: str) -> DataFrame:
+    """All data-quality issues in one ordered list."""
+    return quality.dq_issues(warehouse(spark, root, cache=True))
+
+
+def dq_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Issue counts for the eleven checks."""
+    return quality.dq_summary(quality.dq_issues(warehouse(spark, root, cache=True)))
+
+
+# Table constraints -----------------------------------------------------------------------
+def check_one_current_version(spark: SparkSession, root: str) -> DataFrame:
+    """History keys without exactly one current version."""
+    return constraints.check_one_current_version(warehouse(spark, root))
+
+
+def check_valid_period(spark: SparkSession, root: str) -> DataFrame:
+    """History versions with an empty or reversed window."""
+    return constraints.check_valid_period(warehouse(spark, root))
+
+
+def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts in identifying columns."""
+    return constraints.not_null_violations(warehouse(spark, root, cache=True))
+
+
+def unique_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated key values."""
+    return constraints.unique_violations(warehouse(spark, root, cache=True))
+
+
+def accepted_values_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Staged values outside accepted lists."""
+    return constraints.accepted_values_violations(warehouse(spark, root))
+
+
+def relationship_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Fact keys without a dimension parent."""
+    return constraints.relationship_violations(warehouse(spark, root, cache=True))
+
+
+def constraint_report(spark: SparkSession, root: str) -> DataFrame:
+    """Violations per declared model test."""
+    return constraints.constraint_report(warehouse(spark, root, cache=True))

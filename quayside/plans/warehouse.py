@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +47,11 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, raw: dict[str, DataFrame],
                  at: dt.datetime | None = None, loaded_through: dt.date | None = None,
-                 stored: dict[str, DataFrame] | None = None):
+                 stored: dict[str, DataFrame] | None = None, cache: bool = False):
         self.spark = spark
+        # Jobs that read the same models many times (quality checks, constraint reports)
+        # keep each model in executor memory, spilling to disk, after its first use.
+        self.cache = cache
         self.at = at or utc_now()
         self.loaded_through = loaded_through
         self._raw = raw
@@ -60,6 +64,9 @@ class Warehouse:
         feeds = ["customers", "products", "order_headers", "order_lines", "inventory"]
         return cls(spark, {f: read_raw(spark, root, f) for f in feeds}, **kwargs)
 
+    def _keep(self, df: DataFrame, always: bool = False) -> DataFrame:
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if (self.cache or always) else df
+
     def raw(self, feed: str) -> DataFrame:
         df = self._raw[feed]
         if self.loaded_through is not None:
@@ -69,85 +76,85 @@ class Warehouse:
     # Staging -------------------------------------------------------------------------
     @cached_property
     def stg_customers(self) -> DataFrame:
-        return staging.stg_customers(self.raw("customers"))
+        return self._keep(staging.stg_customers(self.raw("customers")))
 
     @cached_property
     def stg_products(self) -> DataFrame:
-        return staging.stg_products(self.raw("products"))
+        return self._keep(staging.stg_products(self.raw("products")))
 
     @cached_property
     def stg_order_headers(self) -> DataFrame:
-        return staging.stg_order_headers(self.raw("order_headers"))
+        return self._keep(staging.stg_order_headers(self.raw("order_headers")))
 
     @cached_property
     def stg_order_lines(self) -> DataFrame:
-        return staging.stg_order_lines(self.raw("order_lines"))
+        return self._keep(staging.stg_order_lines(self.raw("order_lines")))
 
     @cached_property
     def stg_inventory(self) -> DataFrame:
-        return staging.stg_inventory(self.raw("inventory"))
+        return self._keep(staging.stg_inventory(self.raw("inventory")))
 
     # Current state and history ---------------------------------------------------------
     @cached_property
     def orders_current(self) -> DataFrame:
-        return current.orders_current(self.stg_order_headers)
+        return self._keep(current.orders_current(self.stg_order_headers))
 
     @cached_property
     def order_lines_current(self) -> DataFrame:
-        return current.order_lines_current(self.stg_order_lines)
+        return self._keep(current.order_lines_current(self.stg_order_lines))
 
     @cached_property
     def inventory_current(self) -> DataFrame:
-        return current.inventory_current(self.stg_inventory)
+        return self._keep(current.inventory_current(self.stg_inventory))
 
     @cached_property
     def customers_history(self) -> DataFrame:
-        return history.customers_history(self.stg_customers)
+        return self._keep(history.customers_history(self.stg_customers), always=True)
 
     @cached_property
     def products_history(self) -> DataFrame:
-        return history.products_history(self.stg_products)
+        return self._keep(history.products_history(self.stg_products), always=True)
 
     # Dimensions --------------------------------------------------------------------------
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return self._stored["dim_customer"] if "dim_customer" in self._stored else dimensions.dim_customer(
+        return self._keep(self._stored["dim_customer"] if "dim_customer" in self._stored else dimensions.dim_customer(
             self.customers_history, self.at
-        )
+        ), always=True)
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return self._stored["dim_product"] if "dim_product" in self._stored else dimensions.dim_product(
+        return self._keep(self._stored["dim_product"] if "dim_product" in self._stored else dimensions.dim_product(
             self.products_history, self.at
-        )
+        ), always=True)
 
     @cached_property
     def dim_location(self) -> DataFrame:
-        return self._stored["dim_location"] if "dim_location" in self._stored else dimensions.dim_location(
+        return self._keep(self._stored["dim_location"] if "dim_location" in self._stored else dimensions.dim_location(
             self.inventory_current, self.at
-        )
+        ))
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return self._stored["dim_date"] if "dim_date" in self._stored else dimensions.dim_date(self.spark)
+        return self._keep(self._stored["dim_date"] if "dim_date" in self._stored else dimensions.dim_date(self.spark))
 
     # Facts -------------------------------------------------------------------------------
     @cached_property
     def fct_order_lines(self) -> DataFrame:
-        return facts.fct_order_lines(
+        return self._keep(facts.fct_order_lines(
             self.order_lines_current, self.orders_current, self.dim_customer, self.dim_product,
             self.at,
-        )
+        ))
 
     @cached_property
     def fct_orders(self) -> DataFrame:
-        return facts.fct_orders(
+        return self._keep(facts.fct_orders(
             self.orders_current, self.order_lines_current, self.dim_customer, self.at
-        )
+        ))
 
     @cached_property
     def fct_inventory_snapshot(self) -> DataFrame:
-        return facts.fct_inventory_snapshot(self.inventory_current, self.dim_product, self.at)
+        return self._keep(facts.fct_inventory_snapshot(self.inventory_current, self.dim_product, self.at))
 
     def gold(self, name: str) -> DataFrame:
         return getattr(self, name)
