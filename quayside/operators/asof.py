@@ -3,13 +3,15 @@
 A fact row at instant ``t`` takes the version of the same natural key whose window
 ``effective_from <= t < effective_to`` holds ``t``; when windows overlap (possible when
 source times do not advance) the highest version number wins; when none holds ``t``
-the fact points at the unknown member.
+the fact gets NULLs (callers map that to the unknown member).
 
 Overlaps are resolved once on the dimension side: each key's windows are cut into
-non-overlapping elementary intervals, each carrying its winning version. The fact side
-then needs a plain equi-join with a range condition that matches at most one row, so the
-large side is never deduplicated after the join. The interval table grows with the
-number of versions, not with the facts.
+non-overlapping elementary intervals, each carrying its winning version. That takes one
+shuffle of the dimension by key: a window gathers the key's versions (a list bounded by
+the number of deliveries that changed the key), and array functions derive every
+interval and its winner row by row. The fact side then needs a plain equi-join with a
+range condition that matches at most one row, so the large side is never deduplicated
+after the join.
 """
 
 from __future__ import annotations
@@ -23,37 +25,45 @@ from pyspark.sql import functions as F
 def winning_intervals(
     dim: DataFrame,
     key: str,
+    take: Sequence[str],
     version: str = "version_number",
     start: str = "effective_from",
     end: str = "effective_to",
+    prefix: str = "__d_",
 ) -> DataFrame:
     """Non-overlapping ``[__from, __to)`` intervals per ``key`` with the winning version.
 
-    Output: ``key``, ``__from``, ``__to``, ``version`` - one row per elementary interval
-    covered by at least one version window; the version is the highest covering one.
-    Versions with a NULL window bound cover nothing.
+    Output: ``__k`` (the key), ``__from``, ``__to`` and the ``take`` columns of the
+    winning version renamed with ``prefix``: one row per elementary interval covered by
+    at least one window. Versions with a NULL or empty window cover nothing.
     """
-    windows = dim.select(key, version, start, end).filter(
+    entry = F.struct(
+        F.col(version).alias("v"), F.col(start).alias("f"), F.col(end).alias("e"),
+        *[F.col(c).alias(f"a{i}") for i, c in enumerate(take)],
+    )
+    windows = dim.filter(
         F.col(key).isNotNull() & F.col(start).isNotNull() & F.col(end).isNotNull()
         & (F.col(start) < F.col(end))
     )
-    points = (
-        windows.select(key, F.explode(F.array(F.col(start), F.col(end))).alias("__from"))
-        .distinct()
+    listed = windows.select(
+        F.col(key).alias("__k"),
+        F.col(version).alias("__v"),
+        F.array(F.col(start), F.col(end)).alias("__bounds"),
+        F.collect_list(entry).over(Window.partitionBy(key)).alias("__all"),
     )
-    by_key = Window.partitionBy(key).orderBy("__from")
-    cuts = points.select(key, "__from", F.lead("__from").over(by_key).alias("__to")).filter(
-        F.col("__to").isNotNull()
+    points = listed.select("__k", "__v", "__all", F.explode("__bounds").alias("__from"))
+    p = F.col("__from")
+    # Emit each boundary once: from the lowest version that has it as a bound.
+    owner = ~F.exists("__all", lambda x: (x["v"] < F.col("__v")) & ((x["f"] == p) | (x["e"] == p)))
+    later_bounds = F.filter(
+        F.flatten(F.transform("__all", lambda x: F.array(x["f"], x["e"]))), lambda b: b > p
     )
-    covered = cuts.alias("c").join(
-        windows.alias("w"),
-        (F.col(f"c.{key}") == F.col(f"w.{key}"))
-        & (F.col(f"w.{start}") <= F.col("c.__from"))
-        & (F.col("c.__from") < F.col(f"w.{end}")),
-        "inner",
-    )
-    return covered.groupBy(F.col(f"c.{key}").alias(key), F.col("c.__from"), F.col("c.__to")).agg(
-        F.max(F.col(f"w.{version}")).alias(version)
+    covering = F.filter("__all", lambda x: (x["f"] <= p) & (p < x["e"]))
+    cut = points.filter(owner).select(
+        "__k", "__from", F.array_min(later_bounds).alias("__to"), F.array_max(covering).alias("__w")
+    ).filter(F.col("__to").isNotNull() & F.col("__w").isNotNull())
+    return cut.select(
+        "__k", "__from", "__to", *[F.col(f"__w.a{i}").alias(prefix + c) for i, c in enumerate(take)]
     )
 
 
@@ -73,14 +83,7 @@ def as_of_join(
     when no version is in effect (or ``at`` / the fact key is NULL). Fact rows are never
     dropped or repeated.
     """
-    intervals = winning_intervals(dim, dim_key, version)
-    versions = dim.select(dim_key, version, *[c for c in take if c not in (dim_key, version)])
-    resolved = intervals.join(versions, [dim_key, version], "inner").select(
-        F.col(dim_key).alias("__k"),
-        F.col("__from"),
-        F.col("__to"),
-        *[F.col(c).alias(prefix + c) for c in take],
-    )
+    resolved = winning_intervals(dim, dim_key, take, version, prefix=prefix)
     probe = fact.withColumn("__at", at)
     joined = probe.join(
         resolved,

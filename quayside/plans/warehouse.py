@@ -109,24 +109,24 @@ class Warehouse:
 
     @cached_property
     def customers_history(self) -> DataFrame:
-        return self._keep(history.customers_history(self.stg_customers), always=True)
+        return self._keep(history.customers_history(self.stg_customers))
 
     @cached_property
     def products_history(self) -> DataFrame:
-        return self._keep(history.products_history(self.stg_products), always=True)
+        return self._keep(history.products_history(self.stg_products))
 
     # Dimensions --------------------------------------------------------------------------
     @cached_property
     def dim_customer(self) -> DataFrame:
         return self._keep(self._stored["dim_customer"] if "dim_customer" in self._stored else dimensions.dim_customer(
             self.customers_history, self.at
-        ), always=True)
+        ))
 
     @cached_property
     def dim_product(self) -> DataFrame:
         return self._keep(self._stored["dim_product"] if "dim_product" in self._stored else dimensions.dim_product(
             self.products_history, self.at
-        ), always=True)
+        ))
 
     @cached_property
     def dim_location(self) -> DataFrame:
