@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.plans import constraints, history, quality, reports
+from quayside.plans import build, constraints, history, incremental, quality, reports
 from quayside.plans.warehouse import Warehouse
 from quayside.session import apply_settings
 
@@ -328,3 +328,95 @@ def relationship_violations(spark: SparkSession, root: str) -> DataFrame:
 def constraint_report(spark: SparkSession, root: str) -> DataFrame:
     """Violations per declared model test."""
     return constraints.constraint_report(warehouse(spark, root, cache=True))
+
+
+# Full build and incremental refresh --------------------------------------------------------
+_REFRESH_RUNS: dict[tuple, tuple] = {}
+
+
+def _raw_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    w = warehouse(spark, root)
+    return {f: w.raw(f) for f in incremental.FEEDS}
+
+
+def _refresh_run(spark: SparkSession, root: str):
+    """All refresh points applied in order, once per session and set of raw files.
+
+    The key includes the raw tables' file lists, so appended files start a new run.
+    """
+    raw = _raw_feeds(spark, root)
+    key = (spark.sparkContext.applicationId, root,
+           tuple(tuple(sorted(df.inputFiles())) for df in raw.values()))
+    if key not in _REFRESH_RUNS:
+        _REFRESH_RUNS[key] = incremental.run_refreshes(spark, raw)
+    return _REFRESH_RUNS[key]
+
+
+def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Full rebuild: write dimensions, facts, reports, quality results; enforce constraints."""
+    _, counts = build.build_warehouse(spark, _raw_feeds(spark, root))
+    return counts
+
+
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every load date as one refresh; report rows inserted and updated per table."""
+    _, counts = _refresh_run(spark, root)
+    return incremental.merge_report(spark, counts)
+
+
+def incremental_fct_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Line fact as stored after every refresh."""
+    store, _ = _refresh_run(spark, root)
+    return store.read("fct_order_lines")
+
+
+def incremental_fct_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Order fact as stored after every refresh."""
+    store, _ = _refresh_run(spark, root)
+    return store.read("fct_orders")
+
+
+def incremental_fct_inventory_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Inventory fact as stored after every refresh."""
+    store, _ = _refresh_run(spark, root)
+    return store.read("fct_inventory_snapshot")
+
+
+def incremental_dim_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Customer dimension merged at every customer load date."""
+    return incremental.run_dimension_refreshes(spark, _raw_feeds(spark, root), "dim_customer", "customers")
+
+
+def incremental_dim_product(spark: SparkSession, root: str) -> DataFrame:
+    """Product dimension merged at every product load date."""
+    return incremental.run_dimension_refreshes(spark, _raw_feeds(spark, root), "dim_product", "products")
+
+
+def dimension_changed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Dimension keys the last refresh writes."""
+    return incremental.dimension_changed_rows(spark, _raw_feeds(spark, root))
+
+
+def fact_high_water_delta(spark: SparkSession, root: str) -> DataFrame:
+    """Line facts above the previous refresh's high-water mark."""
+    return incremental.fact_high_water_delta(spark, _raw_feeds(spark, root))
+
+
+def unknown_member_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Unknown-member lines retried by the last refresh."""
+    return incremental.unknown_member_repair(spark, _raw_feeds(spark, root))
+
+
+def merge_upsert_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed upsert of the last refresh's orders into the previous order fact."""
+    return incremental.merge_upsert_orders(spark, _raw_feeds(spark, root))
+
+
+def incremental_customers_history(spark: SparkSession, root: str) -> DataFrame:
+    """Customer history refreshed for the keys the last load touches."""
+    return incremental.incremental_customers_history(spark, _raw_feeds(spark, root))
+
+
+def incremental_drift_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines whose incremental and full-rebuild values differ."""
+    return incremental.drift(incremental_fct_order_lines(spark, root), fct_order_lines(spark, root))

@@ -31,7 +31,8 @@ def one_per_delivery(stg: DataFrame, key: str) -> DataFrame:
     )
 
 
-def scd2_from_snapshots(stg: DataFrame, key: str, version_id: str) -> DataFrame:
+def scd2_from_snapshots(stg: DataFrame, key: str, version_id: str,
+                        latest_delivery: DataFrame | None = None) -> DataFrame:
     """Type 2 history of ``key`` from a staged full-snapshot feed.
 
     Per key, in delivery order, a row starts a new version when it is the key's first
@@ -39,6 +40,8 @@ def scd2_from_snapshots(stg: DataFrame, key: str, version_id: str) -> DataFrame:
     versions; a change of ``updated_at`` alone gives none). ``valid_from`` is the version's
     ``updated_at``; ``valid_to`` the next version's, NULL for the open version. A current
     version is flagged deleted when the key is missing from the feed's latest delivery.
+    ``latest_delivery`` (a one-row DataFrame with column ``__latest_delivery``) overrides
+    the feed's latest delivery date, for recomputing a subset of keys.
 
     The windows run per key over at most one row per delivery, so their size is bounded
     by the number of deliveries regardless of how many duplicates a key received.
@@ -57,7 +60,8 @@ def scd2_from_snapshots(stg: DataFrame, key: str, version_id: str) -> DataFrame:
         (F.col("__pos") == 1) | ~F.col("_record_hash").eqNullSafe(F.col("__prev_hash"))
     ).drop("__prev_hash", "__pos")
 
-    latest_delivery = snapshots.agg(F.max("delivery_date").alias("__latest_delivery"))
+    if latest_delivery is None:
+        latest_delivery = snapshots.agg(F.max("delivery_date").alias("__latest_delivery"))
     versioned = changes.select(
         "*",
         F.row_number().over(by_key).cast("int").alias("version_number"),

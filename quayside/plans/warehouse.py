@@ -52,11 +52,12 @@ class Warehouse:
         # Jobs that read the same models many times (quality checks, constraint reports)
         # keep each model in executor memory, spilling to disk, after its first use.
         self.cache = cache
+        self._kept: list[DataFrame] = []
         self.at = at or utc_now()
         self.loaded_through = loaded_through
         self._raw = raw
-        # Stored dimensions, when facts must be computed against what is stored rather
-        # than against freshly computed dimensions (incremental refresh).
+        # Stored gold tables used instead of computing them: facts computed against the
+        # stored dimensions (incremental refresh), or reports over a stored build.
         self._stored = stored or {}
 
     @classmethod
@@ -64,8 +65,29 @@ class Warehouse:
         feeds = ["customers", "products", "order_headers", "order_lines", "inventory"]
         return cls(spark, {f: read_raw(spark, root, f) for f in feeds}, **kwargs)
 
-    def _keep(self, df: DataFrame, always: bool = False) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if (self.cache or always) else df
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.cache:
+            return df
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._kept.append(kept)
+        return kept
+
+    def release(self) -> None:
+        """Drop the cached models of this warehouse from executor memory."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
+
+    def with_stored(self, stored: dict[str, DataFrame]) -> Warehouse:
+        """Same raw feeds and already built upstream models, but these gold tables as stored."""
+        other = Warehouse(self.spark, self._raw, at=self.at, loaded_through=self.loaded_through,
+                          stored={**self._stored, **stored}, cache=self.cache)
+        upstream = {k: v for k, v in self.__dict__.items()
+                    if k.startswith(("stg_", "orders_current", "order_lines_current",
+                                     "inventory_current", "customers_history", "products_history"))}
+        other.__dict__.update(upstream)
+        other._kept = self._kept
+        return other
 
     def raw(self, feed: str) -> DataFrame:
         df = self._raw[feed]
@@ -141,20 +163,20 @@ class Warehouse:
     # Facts -------------------------------------------------------------------------------
     @cached_property
     def fct_order_lines(self) -> DataFrame:
-        return self._keep(facts.fct_order_lines(
+        return self._keep(self._stored["fct_order_lines"] if "fct_order_lines" in self._stored else facts.fct_order_lines(
             self.order_lines_current, self.orders_current, self.dim_customer, self.dim_product,
             self.at,
         ))
 
     @cached_property
     def fct_orders(self) -> DataFrame:
-        return self._keep(facts.fct_orders(
+        return self._keep(self._stored["fct_orders"] if "fct_orders" in self._stored else facts.fct_orders(
             self.orders_current, self.order_lines_current, self.dim_customer, self.at
         ))
 
     @cached_property
     def fct_inventory_snapshot(self) -> DataFrame:
-        return self._keep(facts.fct_inventory_snapshot(self.inventory_current, self.dim_product, self.at))
+        return self._keep(self._stored["fct_inventory_snapshot"] if "fct_inventory_snapshot" in self._stored else facts.fct_inventory_snapshot(self.inventory_current, self.dim_product, self.at))
 
     def gold(self, name: str) -> DataFrame:
         return getattr(self, name)
