@@ -52,6 +52,9 @@ def merge_upsert(
         out = delta.select(*delta_cols).withColumn(INSERTED_AT, instant).withColumn(UPDATED_AT, instant)
         return out.withColumn("__merge_action", F.lit("insert"))
 
+    for stamp_col in (INSERTED_AT, UPDATED_AT):
+        if stamp_col not in target.columns:
+            target = target.withColumn(stamp_col, F.lit(None).cast("timestamp"))
     target_cols = [c for c in target.columns if c not in (INSERTED_AT, UPDATED_AT)]
     business = target_cols + [c for c in delta_cols if c not in target_cols]
     t = target.withColumn("__in_target", F.lit(True)).alias("t")
@@ -65,7 +68,7 @@ def merge_upsert(
         from_target = F.col(f"t.{c}") if c in target_cols else F.lit(None)
         return F.when(in_delta, from_delta).otherwise(from_target)
 
-    selected = [pick(c).alias(c) for c in business]
+    selected = [pick(c) for c in business]
     kept_inserted = F.when(in_delta & in_target, F.col(f"t.{INSERTED_AT}")).when(
         in_delta, instant
     ).otherwise(F.col(f"t.{INSERTED_AT}"))
@@ -73,17 +76,15 @@ def merge_upsert(
         kept_inserted = F.when(in_delta, instant).otherwise(F.col(f"t.{INSERTED_AT}"))
     updated = F.when(in_delta, instant).otherwise(F.col(f"t.{UPDATED_AT}"))
     action = F.when(in_delta & in_target, F.lit("update")).when(in_delta, F.lit("insert"))
-    out = joined.select(
-        *selected,
+    # Keep each column's declared type (the delta's, or the target's for columns it lacks).
+    types = {**{f.name: f.dataType for f in target.schema.fields},
+             **{f.name: f.dataType for f in delta.schema.fields}}
+    return joined.select(
+        *[col.cast(types[c]).alias(c) for c, col in zip(business, selected)],
         kept_inserted.alias(INSERTED_AT),
         updated.alias(UPDATED_AT),
         action.alias("__merge_action"),
     )
-    # Preserve the declared types of the target for columns the delta lacks.
-    for c in business:
-        source = delta if c in delta_cols else target
-        out = out.withColumn(c, F.col(c).cast(source.schema[c].dataType))
-    return out
 
 
 def changed_rows(

@@ -27,6 +27,15 @@ class TableStore:
         version = self._versions.get(name)
         return None if version is None else f"{self.root}/{name}/v{version:04d}"
 
+    def version(self, name: str) -> int | None:
+        """Number of the newest version of ``name``."""
+        return self._versions.get(name)
+
+    def read_version(self, name: str, version: int) -> DataFrame:
+        """A given version of ``name`` (without the merge bookkeeping column)."""
+        df = self.spark.read.parquet(f"{self.root}/{name}/v{version:04d}")
+        return df.drop(MERGE_ACTION) if MERGE_ACTION in df.columns else df
+
     def has(self, name: str) -> bool:
         return name in self._versions
 

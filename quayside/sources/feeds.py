@@ -59,5 +59,6 @@ def raw_path(root: str, feed: str) -> str:
 
 
 def read_raw(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    """Read a feed's raw table with its declared schema."""
-    return spark.read.schema(raw_schema(feed)).parquet(raw_path(root, feed))
+    """Read a feed's raw table with its declared schema, including appended load folders."""
+    return (spark.read.schema(raw_schema(feed)).option("recursiveFileLookup", "true")
+            .parquet(raw_path(root, feed)))
