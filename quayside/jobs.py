@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.plans import build, constraints, history, incremental, quality, reports
+from quayside.plans import acceptance, approx, build, constraints, history, incremental, quality, reports
 from quayside.plans.warehouse import Warehouse
 from quayside.session import apply_settings
 
@@ -420,3 +420,19 @@ def incremental_customers_history(spark: SparkSession, root: str) -> DataFrame:
 def incremental_drift_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines whose incremental and full-rebuild values differ."""
     return incremental.drift(incremental_fct_order_lines(spark, root), fct_order_lines(spark, root))
+
+
+# Approximate aggregates ------------------------------------------------------------------
+def approx_daily_distinct_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct active orders and customers per day."""
+    return approx.approx_daily_distinct_orders(warehouse(spark, root).fct_order_lines)
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate order value quantiles per day."""
+    return approx.approx_order_value_quantiles(warehouse(spark, root).fct_order_lines)
+
+
+def acceptance_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Expected against actual counts and totals of a full build."""
+    return acceptance.acceptance_checks(warehouse(spark, root, cache=True))
