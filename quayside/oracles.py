@@ -35,8 +35,13 @@ def statement(name: str) -> str:
     order: list[str] = []
     _dependencies(name, pieces, order)
     ctes = [f"{n} AS (\n{pieces[n]}\n)" for n in order if n != name]
-    head = ("WITH " + ",\n".join(ctes) + "\n") if ctes else ""
-    return head + pieces[name]
+    if not ctes:
+        return pieces[name]
+    body = pieces[name]
+    code = "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--"))
+    if code.lstrip().upper().startswith("WITH"):
+        body = f"SELECT * FROM (\n{body}\n) AS {name}_result"
+    return "WITH " + ",\n".join(ctes) + "\n" + body
 
 
 def reference_sql() -> dict[str, str]:
