@@ -1,0 +1,10 @@
+-- sales_by_brand_category: daily sales rolled up to brand and category.
+SELECT brand, category, units, net_sales, gross_margin,
+    CAST(CASE WHEN net_sales = 0 THEN 0 ELSE ROUND(gross_margin / net_sales * 100, 1) END AS DECIMAL(38,1)) AS margin_pct
+FROM (
+    SELECT brand, category, SUM(units_sold) AS units, SUM(net_sales_amount) AS net_sales,
+        SUM(gross_margin_amount) AS gross_margin
+    FROM rpt_daily_sales
+    GROUP BY brand, category
+) AS r
+ORDER BY net_sales DESC NULLS LAST
