@@ -208,7 +208,7 @@ def trace_record(spark: SparkSession, root: str, order_ids: list[str] | None = N
 
 def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows received against gold rows kept, per entity."""
-    w = warehouse(spark, root, cache=True)
+    w = warehouse(spark, root, materialize=True)
     feeds = ["customers", "products", "order_headers", "order_lines", "inventory"]
     gold = {n: w.gold(n) for n in ["fct_orders", "fct_order_lines", "fct_inventory_snapshot",
                                    "dim_customer", "dim_product"]}
@@ -225,14 +225,14 @@ def load_history(spark: SparkSession, root: str) -> DataFrame:
 # Data quality ----------------------------------------------------------------------------
 def dq_duplicate_record_received(spark: SparkSession, root: str) -> DataFrame:
     """Records delivered more than once."""
-    w = warehouse(spark, root, cache=True)
+    w = warehouse(spark, root)
     return quality.dq_duplicate_record_received(
         w.stg_order_headers, w.stg_order_lines, w.stg_customers, w.stg_products, w.stg_inventory)
 
 
 def dq_missing_or_invalid_value(spark: SparkSession, root: str) -> DataFrame:
     """Staged rows with blank or unparseable required fields."""
-    w = warehouse(spark, root, cache=True)
+    w = warehouse(spark, root)
     return quality.dq_missing_or_invalid_value(w.stg_order_headers, w.stg_order_lines, w.stg_inventory)
 
 
@@ -263,7 +263,7 @@ def dq_header_subtotal_inconsistent(spark: SparkSession, root: str) -> DataFrame
 
 def dq_unknown_dimension_member(spark: SparkSession, root: str) -> DataFrame:
     """Facts attached to the unknown member."""
-    w = warehouse(spark, root, cache=True)
+    w = warehouse(spark, root)
     return quality.dq_unknown_dimension_member(w.fct_order_lines, w.fct_inventory_snapshot)
 
 
@@ -286,12 +286,12 @@ def dq_deleted_in_source(spark: SparkSession, root: str) -> DataFrame:
 
 def dq_issues(spark: SparkSession, root: str) -> DataFrame:
     """All data-quality issues in one ordered list."""
-    return quality.dq_issues(warehouse(spark, root, cache=True))
+    return quality.dq_issues(warehouse(spark, root))
 
 
 def dq_summary(spark: SparkSession, root: str) -> DataFrame:
     """Issue counts for the eleven checks."""
-    return quality.dq_summary(quality.dq_issues(warehouse(spark, root, cache=True)))
+    return quality.dq_summary(quality.dq_issues(warehouse(spark, root)))
 
 
 # Table constraints -----------------------------------------------------------------------
@@ -307,12 +307,12 @@ def check_valid_period(spark: SparkSession, root: str) -> DataFrame:
 
 def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
     """NULL counts in identifying columns."""
-    return constraints.not_null_violations(warehouse(spark, root, cache=True))
+    return constraints.not_null_violations(warehouse(spark, root))
 
 
 def unique_violations(spark: SparkSession, root: str) -> DataFrame:
     """Repeated key values."""
-    return constraints.unique_violations(warehouse(spark, root, cache=True))
+    return constraints.unique_violations(warehouse(spark, root))
 
 
 def accepted_values_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -322,12 +322,12 @@ def accepted_values_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def relationship_violations(spark: SparkSession, root: str) -> DataFrame:
     """Fact keys without a dimension parent."""
-    return constraints.relationship_violations(warehouse(spark, root, cache=True))
+    return constraints.relationship_violations(warehouse(spark, root))
 
 
 def constraint_report(spark: SparkSession, root: str) -> DataFrame:
     """Violations per declared model test."""
-    return constraints.constraint_report(warehouse(spark, root, cache=True))
+    return constraints.constraint_report(warehouse(spark, root, materialize=True))
 
 
 # Full build and incremental refresh --------------------------------------------------------
@@ -435,4 +435,4 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def acceptance_checks(spark: SparkSession, root: str) -> DataFrame:
     """Expected against actual counts and totals of a full build."""
-    return acceptance.acceptance_checks(warehouse(spark, root, cache=True))
+    return acceptance.acceptance_checks(warehouse(spark, root, materialize=True))

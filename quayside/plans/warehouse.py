@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.plans import current, dimensions, facts, history, staging
+from quayside.session import new_run_dir
 from quayside.sources.feeds import read_raw
 
 GOLD_TABLES = [
@@ -47,11 +48,16 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, raw: dict[str, DataFrame],
                  at: dt.datetime | None = None, loaded_through: dt.date | None = None,
-                 stored: dict[str, DataFrame] | None = None, cache: bool = False):
+                 stored: dict[str, DataFrame] | None = None, cache: bool = False,
+                 materialize: bool = False):
         self.spark = spark
         # Jobs that read the same models many times (quality checks, constraint reports)
         # keep each model in executor memory, spilling to disk, after its first use.
         self.cache = cache
+        # Or write each model once as a table in the shared folder and read it back: later
+        # uses scan stored files, and a lost executor never recomputes upstream models.
+        self.materialize = materialize
+        self._run_dir: str | None = None
         self._kept: list[DataFrame] = []
         self.at = at or utc_now()
         self.loaded_through = loaded_through
@@ -66,6 +72,14 @@ class Warehouse:
         return cls(spark, {f: read_raw(spark, root, f) for f in feeds}, **kwargs)
 
     def _keep(self, df: DataFrame) -> DataFrame:
+        if self.materialize:
+            if self._run_dir is None:
+                self._run_dir = new_run_dir(self.spark, "models")
+            path = f"{self._run_dir}/{len(self._kept):03d}"
+            df.write.parquet(path)
+            stored = self.spark.read.parquet(path)
+            self._kept.append(stored)
+            return stored
         if not self.cache:
             return df
         kept = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -75,13 +89,15 @@ class Warehouse:
     def release(self) -> None:
         """Drop the cached models of this warehouse from executor memory."""
         for df in self._kept:
-            df.unpersist()
+            if not self.materialize:
+                df.unpersist()
         self._kept.clear()
 
     def with_stored(self, stored: dict[str, DataFrame]) -> Warehouse:
         """Same raw feeds and already built upstream models, but these gold tables as stored."""
         other = Warehouse(self.spark, self._raw, at=self.at, loaded_through=self.loaded_through,
-                          stored={**self._stored, **stored}, cache=self.cache)
+                          stored={**self._stored, **stored}, cache=self.cache,
+                          materialize=self.materialize)
         upstream = {k: v for k, v in self.__dict__.items()
                     if k.startswith(("stg_", "orders_current", "order_lines_current",
                                      "inventory_current", "customers_history", "products_history"))}
