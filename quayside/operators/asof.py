@@ -67,6 +67,27 @@ def winning_intervals(
     )
 
 
+SKEW_ROWS_CONF = "spark.quayside.skewRowsPerKey"
+SKEW_ROWS_DEFAULT = 2_000_000
+SKEW_SALTS_CONF = "spark.quayside.skewSalts"
+SKEW_SALTS_DEFAULT = 64
+
+
+def hot_keys(rows: DataFrame, key: str, threshold: int | None = None) -> DataFrame:
+    """Keys of ``rows`` holding more than ``threshold`` rows, as ``__hot_key``.
+
+    The threshold defaults to the session setting ``spark.quayside.skewRowsPerKey``. The
+    count is combined map-side, and at most ``rows / threshold`` keys can qualify, so the
+    result has a proven size bound and may be broadcast. Counting a feed's raw rows bounds
+    its current rows per key from above.
+    """
+    if threshold is None:
+        threshold = int(rows.sparkSession.conf.get(SKEW_ROWS_CONF, str(SKEW_ROWS_DEFAULT)))
+    return (rows.select(key).filter(F.col(key).isNotNull())
+            .groupBy(F.col(key).alias("__hot_key")).agg(F.count(F.lit(1)).alias("__rows"))
+            .filter(F.col("__rows") > threshold).select("__hot_key"))
+
+
 def as_of_join(
     fact: DataFrame,
     dim: DataFrame,
@@ -76,20 +97,54 @@ def as_of_join(
     take: Sequence[str],
     version: str = "version_number",
     prefix: str = "__d_",
+    hot: DataFrame | None = None,
+    salts: int | None = None,
 ) -> DataFrame:
     """Left-join each fact row to the dimension version in effect at ``at``.
 
     ``take`` names dimension columns to bring over, renamed with ``prefix``; they are NULL
     when no version is in effect (or ``at`` / the fact key is NULL). Fact rows are never
     dropped or repeated.
+
+    ``hot`` (one column ``__hot_key``, see ``hot_keys``) lists keys holding so many fact
+    rows that one task should not join them all: their fact rows are spread over
+    ``salts`` buckets by a hash of the row (deterministic, so a retried task sees the same
+    split) and their few intervals are repeated once per bucket.
     """
     resolved = winning_intervals(dim, dim_key, take, version, prefix=prefix)
-    probe = fact.withColumn("__at", at)
+    if hot is None:
+        probe = fact.withColumn("__at", at)
+        joined = probe.join(
+            resolved,
+            (probe[fact_key] == resolved["__k"])
+            & (resolved["__from"] <= probe["__at"])
+            & (probe["__at"] < resolved["__to"]),
+            "left",
+        )
+        return joined.drop("__k", "__from", "__to", "__at")
+
+    spark = fact.sparkSession
+    buckets = salts if salts is not None else int(spark.conf.get(SKEW_SALTS_CONF, str(SKEW_SALTS_DEFAULT)))
+    hot = F.broadcast(hot)
+
+    probe = fact.withColumn("__at", at).join(hot, F.col(fact_key) == F.col("__hot_key"), "left")
+    row_bucket = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(buckets))
+    probe = probe.withColumn(
+        "__salt", F.when(F.col("__hot_key").isNotNull(), row_bucket).otherwise(F.lit(0))
+    ).drop("__hot_key")
+
+    marked = resolved.join(hot, F.col("__k") == F.col("__hot_key"), "left")
+    all_buckets = F.sequence(F.lit(0), F.lit(buckets - 1))
+    spread = marked.withColumn(
+        "__salt", F.explode(F.when(F.col("__hot_key").isNotNull(), all_buckets).otherwise(F.array(F.lit(0))))
+    ).drop("__hot_key")
+
     joined = probe.join(
-        resolved,
-        (probe[fact_key] == resolved["__k"])
-        & (resolved["__from"] <= probe["__at"])
-        & (probe["__at"] < resolved["__to"]),
+        spread,
+        (probe[fact_key] == spread["__k"])
+        & (probe["__salt"] == spread["__salt"])
+        & (spread["__from"] <= probe["__at"])
+        & (probe["__at"] < spread["__to"]),
         "left",
     )
-    return joined.drop("__k", "__from", "__to", "__at")
+    return joined.drop("__k", "__from", "__to", "__at", "__salt")

@@ -50,8 +50,14 @@ def fct_order_lines(
     dim_customer: DataFrame,
     dim_product: DataFrame,
     at: dt.datetime,
+    hot_customers: DataFrame | None = None,
+    hot_products: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per current order line, with its header and the versions at order time."""
+    """One row per current order line, with its header and the versions at order time.
+
+    ``hot_customers`` / ``hot_products`` (from ``operators.asof.hot_keys``) name keys whose
+    lines are split across tasks in the as-of joins.
+    """
     headers = orders_current.select(
         F.col("order_id").alias("__h_order_id"),
         F.col("customer_id"),
@@ -70,11 +76,11 @@ def fct_order_lines(
     order_time = F.col("ordered_at")
     with_customer = as_of_join(
         with_header, _known_versions(dim_customer), "customer_id", order_time, "customer_id",
-        ["customer_key"],
+        ["customer_key"], hot=hot_customers,
     )
     with_product = as_of_join(
         with_customer, _known_versions(dim_product), "product_id", order_time, "product_id",
-        ["product_key", "unit_cost"],
+        ["product_key", "unit_cost"], hot=hot_products,
     )
     cost = F.col("quantity") * F.col("__d_unit_cost")
     net = F.col("line_total_amount")
@@ -125,6 +131,7 @@ def fct_orders(
     lines_current: DataFrame,
     dim_customer: DataFrame,
     at: dt.datetime,
+    hot_customers: DataFrame | None = None,
 ) -> DataFrame:
     """One row per current order header, with line roll-ups and the customer version at order time."""
     rollups = line_rollups(lines_current)
@@ -133,7 +140,7 @@ def fct_orders(
     ).drop("__r_order_id")
     with_customer = as_of_join(
         joined, _known_versions(dim_customer), "customer_id", F.col("ordered_at"), "customer_id",
-        ["customer_key"],
+        ["customer_key"], hot=hot_customers,
     )
     reconciled = F.coalesce(
         (F.col("subtotal_amount") - F.col("discount_amount")) == F.col("lines_net_amount"),
@@ -174,12 +181,13 @@ def stock_time() -> F.Column:
 
 
 def fct_inventory_snapshot(
-    inventory_current: DataFrame, dim_product: DataFrame, at: dt.datetime
+    inventory_current: DataFrame, dim_product: DataFrame, at: dt.datetime,
+    hot_products: DataFrame | None = None,
 ) -> DataFrame:
     """One row per current stock row, with the product version in effect and value at cost."""
     with_product = as_of_join(
         inventory_current, _known_versions(dim_product), "product_id", stock_time(), "product_id",
-        ["product_key", "unit_cost"],
+        ["product_key", "unit_cost"], hot=hot_products,
     )
     out = with_product.select(
         "inventory_snapshot_id",

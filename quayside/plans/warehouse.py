@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.operators.asof import hot_keys
 from quayside.plans import current, dimensions, facts, history, staging
 from quayside.session import new_run_dir
 from quayside.sources.feeds import read_raw
@@ -181,18 +182,22 @@ class Warehouse:
     def fct_order_lines(self) -> DataFrame:
         return self._keep(self._stored["fct_order_lines"] if "fct_order_lines" in self._stored else facts.fct_order_lines(
             self.order_lines_current, self.orders_current, self.dim_customer, self.dim_product,
-            self.at,
+            self.at, hot_customers=hot_keys(self.stg_order_headers, "customer_id"),
+            hot_products=hot_keys(self.stg_order_lines, "product_id"),
         ))
 
     @cached_property
     def fct_orders(self) -> DataFrame:
         return self._keep(self._stored["fct_orders"] if "fct_orders" in self._stored else facts.fct_orders(
-            self.orders_current, self.order_lines_current, self.dim_customer, self.at
+            self.orders_current, self.order_lines_current, self.dim_customer, self.at,
+            hot_customers=hot_keys(self.stg_order_headers, "customer_id"),
         ))
 
     @cached_property
     def fct_inventory_snapshot(self) -> DataFrame:
-        return self._keep(self._stored["fct_inventory_snapshot"] if "fct_inventory_snapshot" in self._stored else facts.fct_inventory_snapshot(self.inventory_current, self.dim_product, self.at))
+        return self._keep(self._stored["fct_inventory_snapshot"] if "fct_inventory_snapshot" in self._stored else facts.fct_inventory_snapshot(
+            self.inventory_current, self.dim_product, self.at,
+            hot_products=hot_keys(self.stg_inventory, "product_id")))
 
     def gold(self, name: str) -> DataFrame:
         return getattr(self, name)

@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from quayside.operators.asof import as_of_join
+from quayside.operators.asof import as_of_join, hot_keys
 from quayside.operators.dedup import latest, latest_by_key, latest_nulls_first
 from quayside.operators.merge import changed_rows, high_water_delta, merge_upsert
 
@@ -51,9 +51,12 @@ def test_as_of_join_matches_brute_force(spark):
         facts.append((i, key, at))
     dim = spark.createDataFrame(versions, "k string, version_number int, effective_from timestamp, effective_to timestamp, label string")
     fact = spark.createDataFrame(facts, "id int, key string, at timestamp")
-    got = {r["id"]: r["__d_label"] for r in as_of_join(fact, dim, "key", F.col("at"), "k", ["label"]).collect()}
-    assert len(got) == len(facts)
-    assert got == _brute_as_of(facts, versions)
+    expected = _brute_as_of(facts, versions)
+    for hot in (None, hot_keys(fact, "key", 10)):
+        rows = as_of_join(fact, dim, "key", F.col("at"), "k", ["label"], hot=hot, salts=4).collect()
+        got = {r["id"]: r["__d_label"] for r in rows}
+        assert len(rows) == len(facts)
+        assert got == expected
 
 
 def test_merge_upsert_keeps_inserted_at(spark):
