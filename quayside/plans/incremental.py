@@ -23,12 +23,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.operators.asof import hot_keys
 from quayside.operators.history import scd2_from_snapshots
 from quayside.operators.merge import changed_rows, high_water_mark, merge_upsert
+from quayside.plans import facts, staging
+from quayside.plans.current import inventory_snapshot_id
 from quayside.plans.dimensions import UNKNOWN_KEY
 from quayside.plans.history import CUSTOMER_HISTORY_COLUMNS
 from quayside.plans.store import MERGE_ACTION, TableStore
 from quayside.plans.warehouse import GOLD_KEYS, Warehouse, utc_now
+from quayside.streaming.current_state import (
+    INVENTORY, ORDER_LINES, ORDERS, EpochTable, fold_state, state_aggregation, state_rows,
+)
 
 DIMENSIONS = ["dim_customer", "dim_product", "dim_location"]
 FACTS = ["fct_order_lines", "fct_orders", "fct_inventory_snapshot"]
@@ -52,19 +58,40 @@ def refresh_points(raw: dict[str, DataFrame], feeds: Sequence[str] = FEEDS) -> l
 
 @dataclass
 class MergeCount:
+    """What one merge wrote. ``actions`` reads the merged version lazily: counting runs only
+    when a report asks for it, and all merges of a run are counted in one job."""
+
     refresh_date: dt.date
     table_name: str
-    rows_inserted: int
-    rows_updated: int
+    actions: DataFrame | None = None
+
+    def counted(self) -> DataFrame:
+        if self.actions is None:
+            spark = SparkSession.getActiveSession()
+            return spark.createDataFrame([(self.refresh_date, self.table_name, 0, 0)], REPORT_SCHEMA)
+        return self.actions.agg(
+            F.count_if(F.col(MERGE_ACTION) == "insert").alias("rows_inserted"),
+            F.count_if(F.col(MERGE_ACTION) == "update").alias("rows_updated"),
+        ).select(F.lit(self.refresh_date).alias("refresh_date"), F.lit(self.table_name).alias("table_name"),
+                 "rows_inserted", "rows_updated")
+
+    @property
+    def rows_inserted(self) -> int:
+        return self.counted().collect()[0].rows_inserted
+
+    @property
+    def rows_updated(self) -> int:
+        return self.counted().collect()[0].rows_updated
+
+
+REPORT_SCHEMA = "refresh_date date, table_name string, rows_inserted bigint, rows_updated bigint"
 
 
 def _merge_and_store(store: TableStore, name: str, delta: DataFrame, at: dt.datetime,
                      point: dt.date) -> MergeCount:
     merged = merge_upsert(store.read(name), delta, GOLD_KEYS[name], at)
     store.write(name, merged)
-    counts = {r[0]: r[1] for r in store.read(name, with_action=True)
-              .groupBy(MERGE_ACTION).count().collect()}
-    return MergeCount(point, name, counts.get("insert", 0), counts.get("update", 0))
+    return MergeCount(point, name, store.read(name, with_action=True).select(MERGE_ACTION))
 
 
 def _fact_delta(name: str, computed: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -96,9 +123,15 @@ def refresh_dimensions(w: Warehouse, store: TableStore, point: dt.date,
 
 
 def refresh_calendar(spark: SparkSession, store: TableStore, point: dt.date, at: dt.datetime) -> MergeCount:
-    """Append calendar days after the stored maximum."""
+    """Append calendar days after the stored maximum.
+
+    The calendar's range is fixed, so once this store holds it a refresh adds nothing.
+    """
+    if store.has("dim_date") and store.holds_fixed_calendar:
+        return MergeCount(point, "dim_date")
     computed = Warehouse(spark, {}, at=at).dim_date
     stored = store.read("dim_date")
+    store.holds_fixed_calendar = True
     if stored is not None:
         newest = stored.agg(F.max("date_day").alias("__max_day"))
         computed = computed.crossJoin(F.broadcast(newest)).filter(
@@ -117,37 +150,139 @@ def refresh_facts(w: Warehouse, store: TableStore, point: dt.date) -> list[Merge
     return out
 
 
+STATE_SPECS = {"order_headers": ORDERS, "order_lines": ORDER_LINES, "inventory": INVENTORY}
+
+
+def fold_feed_states(spark: SparkSession, raw: dict[str, DataFrame], store: TableStore,
+                     point: dt.date) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Fold the change-feed rows loaded on ``point`` into stored per-key state.
+
+    State is versioned by refresh point: the version for ``point`` is the newest earlier
+    version plus that day's rows, so replaying a point rebuilds the same version. Without
+    an earlier version, the rows loaded before ``point`` seed it. Returns the current state
+    rows per feed and the staged rows that arrived on ``point``.
+    """
+    day = F.to_date("_loaded_at")
+    current, arrived = {}, {}
+    for feed, spec in STATE_SPECS.items():
+        stage = staging.STAGING[feed]
+        table = EpochTable(spark, f"{store.root}/state_{feed}")
+        previous = table.latest(before=point.toordinal())
+        if previous is None:
+            previous = state_aggregation(stage(raw[feed].filter(day < F.lit(point))), spec)
+        new_rows = stage(raw[feed].filter(day == F.lit(point)))
+        table.write(point.toordinal(), fold_state(previous, state_aggregation(new_rows, spec), spec))
+        stored = spark.read.parquet(f"{table.root}/epoch-{point.toordinal():010d}")
+        current[feed] = state_rows(stored, spec, new_rows.columns)
+        arrived[feed] = new_rows
+    return current, arrived
+
+
+def _retry_keys(stored: DataFrame | None, name: str) -> DataFrame | None:
+    if stored is None:
+        return None
+    unknown = F.lit(False)
+    for c in UNKNOWN_COLUMNS[name]:
+        unknown = unknown | (F.col(c) == UNKNOWN_KEY)
+    return stored.filter(unknown).select(GOLD_KEYS[name][0])
+
+
+def _keys(*parts: DataFrame | None) -> DataFrame:
+    present = [p for p in parts if p is not None]
+    out = present[0]
+    for p in present[1:]:
+        out = out.union(p)
+    return out.filter(F.col(out.columns[0]).isNotNull()).distinct()
+
+
+def refresh_facts_from_state(spark: SparkSession, store: TableStore, point: dt.date, at: dt.datetime,
+                             current: dict[str, DataFrame], arrived: dict[str, DataFrame]) -> list[MergeCount]:
+    """Merge the facts of keys touched on ``point`` (or stored on the unknown member).
+
+    Candidates are the lines, orders and stock rows whose own rows or whose header rows
+    arrived on ``point``, plus retries; the high-water and retry filter then selects exactly
+    the rows a full recomputation would merge. Only candidates are joined to dimensions.
+    """
+    dims = {n: store.read(n) for n in DIMENSIONS}
+    orders_now, lines_now, stock_now = current["order_headers"], current["order_lines"], current["inventory"]
+    new_headers, new_lines, new_stock = arrived["order_headers"], arrived["order_lines"], arrived["inventory"]
+    changed_orders = new_headers.select("order_id")
+    changed_lines = new_lines.select("order_line_id")
+    out = []
+
+    stored = store.read("fct_order_lines")
+    line_keys = _keys(changed_lines,
+                      lines_now.join(changed_orders.distinct(), "order_id", "left_semi").select("order_line_id"),
+                      _retry_keys(stored, "fct_order_lines"))
+    lines = lines_now.join(line_keys, "order_line_id", "left_semi")
+    headers = orders_now.join(lines.select("order_id").distinct(), "order_id", "left_semi")
+    computed = facts.fct_order_lines(
+        lines, headers, dims["dim_customer"], dims["dim_product"], at,
+        hot_customers=hot_keys(new_headers, "customer_id"), hot_products=hot_keys(new_lines, "product_id"))
+    out.append(_merge_and_store(store, "fct_order_lines", _fact_delta("fct_order_lines", computed, stored), at, point))
+
+    stored = store.read("fct_orders")
+    order_keys = _keys(changed_orders,
+                       lines_now.join(changed_lines.distinct(), "order_line_id", "left_semi").select("order_id"),
+                       _retry_keys(stored, "fct_orders"))
+    computed = facts.fct_orders(
+        orders_now.join(order_keys, "order_id", "left_semi"),
+        lines_now.join(order_keys, "order_id", "left_semi"), dims["dim_customer"], at,
+        hot_customers=hot_keys(new_headers, "customer_id"))
+    out.append(_merge_and_store(store, "fct_orders", _fact_delta("fct_orders", computed, stored), at, point))
+
+    stored = store.read("fct_inventory_snapshot")
+    stock_keys = _keys(new_stock.select(inventory_snapshot_id().alias("inventory_snapshot_id")),
+                       _retry_keys(stored, "fct_inventory_snapshot"))
+    computed = facts.fct_inventory_snapshot(
+        stock_now.join(stock_keys, "inventory_snapshot_id", "left_semi"), dims["dim_product"], at,
+        hot_products=hot_keys(new_stock, "product_id"))
+    out.append(_merge_and_store(store, "fct_inventory_snapshot",
+                                _fact_delta("fct_inventory_snapshot", computed, stored), at, point))
+    return out
+
+
 def apply_refresh(spark: SparkSession, raw: dict[str, DataFrame], store: TableStore,
-                  point: dt.date, at: dt.datetime | None = None) -> list[MergeCount]:
-    """One refresh: dimensions, calendar, then facts against the stored dimensions."""
+                  point: dt.date, at: dt.datetime | None = None, from_state: bool = True) -> list[MergeCount]:
+    """One refresh: dimensions, calendar, then facts against the stored dimensions.
+
+    By default the change feeds are folded into stored per-key state and only touched keys
+    are recomputed (``from_state``); otherwise every model is recomputed from all rows
+    loaded by ``point``. Both merge the same rows.
+    """
     at = at or utc_now()
     w = Warehouse(spark, raw, at=at, loaded_through=point)
-    try:
-        counts = refresh_dimensions(w, store, point)
-        counts.append(refresh_calendar(spark, store, point, at))
+    counts = refresh_dimensions(w, store, point)
+    counts.append(refresh_calendar(spark, store, point, at))
+    if from_state:
+        current, arrived = fold_feed_states(spark, raw, store, point)
+        counts.extend(refresh_facts_from_state(spark, store, point, at, current, arrived))
+    else:
         counts.extend(refresh_facts(w, store, point))
-    finally:
-        w.release()
     return counts
 
 
 def run_refreshes(spark: SparkSession, raw: dict[str, DataFrame], store: TableStore | None = None,
-                  points: Sequence[dt.date] | None = None) -> tuple[TableStore, list[MergeCount]]:
+                  points: Sequence[dt.date] | None = None,
+                  from_state: bool = True) -> tuple[TableStore, list[MergeCount]]:
     """Apply every refresh point in order; return the store and what each merge wrote."""
     store = store or TableStore(spark, label="incremental")
     points = refresh_points(raw) if points is None else points
     counts: list[MergeCount] = []
     for point in points:
-        counts.extend(apply_refresh(spark, raw, store, point))
+        counts.extend(apply_refresh(spark, raw, store, point, from_state=from_state))
     return store, counts
 
 
 def merge_report(spark: SparkSession, counts: Sequence[MergeCount]) -> DataFrame:
     """``(refresh_date, table_name, rows_inserted, rows_updated)`` per refresh and table."""
-    rows = [(c.refresh_date, c.table_name, int(c.rows_inserted), int(c.rows_updated)) for c in counts]
-    return spark.createDataFrame(
-        rows, "refresh_date date, table_name string, rows_inserted bigint, rows_updated bigint"
-    ).orderBy("refresh_date", "table_name")
+    parts = [c.counted() for c in counts]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(F.col("refresh_date").cast("date"), "table_name",
+                      F.col("rows_inserted").cast("bigint"), F.col("rows_updated").cast("bigint")
+                      ).orderBy("refresh_date", "table_name")
 
 
 def run_dimension_refreshes(spark: SparkSession, raw: dict[str, DataFrame], name: str, feed: str) -> DataFrame:

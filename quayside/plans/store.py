@@ -22,6 +22,8 @@ class TableStore:
         self.spark = spark
         self.root = root or new_run_dir(spark, label)
         self._versions: dict[str, int] = {}
+        # Set once the fixed-range calendar has been merged into this store.
+        self.holds_fixed_calendar = False
 
     def path(self, name: str) -> str | None:
         version = self._versions.get(name)
