@@ -1,6 +1,6 @@
 """Keep one row per key: the latest version by an explicit ordering.
 
-Implemented as a grouped aggregate (``max`` of a struct) rather than a ranking window.
+Implemented as a grouped aggregate (``max_by`` per column) rather than a ranking window.
 The aggregate is combined map-side before the shuffle, so a key that holds a large share
 of all rows (a hot order, a product resent in every file) costs one partial row per map
 task instead of one task sorting all of that key's rows.
@@ -60,16 +60,19 @@ def latest_by_key(
     input order. ``extra_aggs`` are aggregates over all rows of the key (row counts,
     distinct version counts) added as columns.
     """
-    payload = [c for c in df.columns]
-    ranked = F.struct(*_rank_fields(order), F.struct(*[F.col(c) for c in payload]).alias("__row"))
+    rank = F.struct(*_rank_fields(order))
+    payload = [c for c in df.columns if c not in keys]
     not_null = F.lit(True)
     for k in keys if required is None else required:
-        cond = F.col(k).isNotNull()
-        not_null = not_null & cond
+        not_null = not_null & F.col(k).isNotNull()
+    # One max_by per column rather than one max over a struct of the whole row: consumers
+    # that read a few columns let Catalyst drop the other aggregates, so the shuffle
+    # carries only what is used. The ordering identifies a row, so every column comes from
+    # the same winning row.
     grouped = (
         df.filter(not_null)
         .groupBy(*keys)
-        .agg(F.max(ranked).alias("__best"), *extra_aggs)
+        .agg(*[F.max_by(F.col(c), rank).alias(c) for c in payload], *extra_aggs)
     )
-    extra_names = [c for c in grouped.columns if c not in set(keys) | {"__best"}]
-    return grouped.select(*[F.col(f"__best.__row.{c}").alias(c) for c in payload], *extra_names)
+    extra_names = [c for c in grouped.columns if c not in set(df.columns)]
+    return grouped.select(*df.columns, *extra_names)
