@@ -436,3 +436,15 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def acceptance_checks(spark: SparkSession, root: str) -> DataFrame:
     """Expected against actual counts and totals of a full build."""
     return acceptance.acceptance_checks(warehouse(spark, root, materialize=True))
+
+
+# Further reports -------------------------------------------------------------------------
+def sales_by_source_system(spark: SparkSession, root: str) -> DataFrame:
+    """Daily active orders and line net sales per source system."""
+    return reports.sales_by_source_system(warehouse(spark, root).fct_orders)
+
+
+def late_arriving_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders first delivered after their order date, with the delay in days."""
+    w = warehouse(spark, root)
+    return reports.late_arriving_orders(w.stg_order_headers, w.orders_current)

@@ -373,3 +373,36 @@ def customers_as_of(dim_customer: DataFrame, at: Column) -> DataFrame:
         ).alias("v")
     )
     return best.select("customer_id", "v.*")
+
+
+def sales_by_source_system(fct_orders: DataFrame) -> DataFrame:
+    """Per order date and source system: active orders, units, line net sales, average order value.
+
+    Revenue is the net of the order's lines, never the header subtotal.
+    """
+    active = fct_orders.filter(~F.col("is_cancelled"))
+    grouped = active.groupBy("order_date", "source_system").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("units").alias("units"),
+        F.sum("lines_net_amount").alias("net_sales"),
+    )
+    average = F.when(F.col("orders") == 0, F.lit(0)).otherwise(F.round(F.col("net_sales") / F.col("orders"), 2))
+    return grouped.select(
+        "order_date", "source_system", "orders", "units", "net_sales",
+        average.cast("decimal(38,2)").alias("avg_order_value"),
+    ).orderBy(F.col("order_date").asc_nulls_last(), F.col("source_system").asc_nulls_last())
+
+
+def late_arriving_orders(stg_order_headers: DataFrame, orders_current: DataFrame) -> DataFrame:
+    """Orders whose header first arrived in a delivery after their order date, with the delay.
+
+    The first arrival is the earliest delivery date of any row received for the order; the
+    order date is that of its current version. Measures how late the order feed runs.
+    """
+    first = stg_order_headers.filter(F.col("order_id").isNotNull() & F.col("delivery_date").isNotNull()) \
+        .groupBy("order_id").agg(F.min("delivery_date").alias("first_delivery_date"))
+    current = orders_current.select("order_id", F.to_date("ordered_at").alias("order_date"))
+    joined = current.join(first, "order_id", "inner")
+    delay = F.datediff("first_delivery_date", "order_date")
+    return joined.select("order_id", "order_date", "first_delivery_date", delay.alias("delay_days")) \
+        .filter(F.col("delay_days") >= 1)
