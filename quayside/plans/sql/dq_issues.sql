@@ -1,0 +1,15 @@
+-- dq_issues: all data-quality issues, ordered by severity, check and record key.
+SELECT * FROM (
+    SELECT * FROM dq_duplicate_record_received
+    UNION ALL SELECT * FROM dq_missing_or_invalid_value
+    UNION ALL SELECT * FROM dq_order_total_mismatch
+    UNION ALL SELECT * FROM dq_line_total_mismatch
+    UNION ALL SELECT * FROM dq_inventory_available_mismatch
+    UNION ALL SELECT * FROM dq_header_lines_mismatch
+    UNION ALL SELECT * FROM dq_header_subtotal_inconsistent
+    UNION ALL SELECT * FROM dq_unknown_dimension_member
+    UNION ALL SELECT * FROM dq_order_before_customer_created
+    UNION ALL SELECT * FROM dq_cancelled_order_with_amount
+    UNION ALL SELECT * FROM dq_deleted_in_source
+) AS issues
+ORDER BY CASE severity WHEN 'error' THEN 0 WHEN 'warn' THEN 1 WHEN 'info' THEN 2 ELSE 3 END, check_name, record_key NULLS LAST

@@ -1,0 +1,18 @@
+-- dq_summary: the eleven checks with severity, description and issue count, zeros included.
+SELECT c.check_name, c.severity, c.description, COALESCE(i.issue_count, 0) AS issue_count
+FROM (VALUES
+    ('duplicate_record_received', 'warn', 'The same record arrived more than once: identical change-feed versions, or a snapshot key twice in one file.'),
+    ('missing_or_invalid_value', 'error', 'A required header, line or inventory field is blank or failed to parse.'),
+    ('order_total_mismatch', 'error', 'Order total differs from subtotal minus discount plus tax plus shipping.'),
+    ('line_total_mismatch', 'error', 'Line total differs from quantity times unit price minus line discount.'),
+    ('inventory_available_mismatch', 'error', 'Available quantity differs from on hand minus reserved.'),
+    ('header_lines_mismatch', 'warn', 'Header subtotal minus discount does not equal the net of the order''s lines, or the order has no lines.'),
+    ('header_subtotal_inconsistent', 'warn', 'Header subtotal equals neither the gross nor the net sum of the order''s lines.'),
+    ('unknown_dimension_member', 'warn', 'A line or inventory fact points at the unknown member because no customer or product version matched.'),
+    ('order_before_customer_created', 'warn', 'The order was placed before the customer''s first version says the customer was created.'),
+    ('cancelled_order_with_amount', 'info', 'A cancelled order still carries a non-zero total; it is excluded from net sales.'),
+    ('deleted_in_source', 'info', 'A current customer or product version is missing from the latest snapshot delivery.')
+) AS c(check_name, severity, description)
+LEFT JOIN (SELECT check_name, COUNT(*) AS issue_count FROM dq_issues GROUP BY check_name) AS i
+    ON i.check_name = c.check_name
+ORDER BY CASE c.severity WHEN 'error' THEN 0 WHEN 'warn' THEN 1 WHEN 'info' THEN 2 ELSE 3 END, c.check_name
