@@ -93,7 +93,7 @@ def changed_rows(
     """Source rows whose key is new to the target or whose row hash differs."""
     if target is None:
         return source
-    return source.join(target.select(*keys, hash_col), [*keys, hash_col], "left_anti")
+    return source.join(target.select(*keys, hash_col), [*keys, hash_col], "left_anti").select(*source.columns)
 
 
 def high_water_mark(target: DataFrame | None, column: str = "_source_loaded_at") -> DataFrame:

@@ -1,0 +1,2 @@
+-- streaming_daily_sales: once every row has arrived, the per-day sales summary over all rows.
+SELECT * FROM daily_sales_summary

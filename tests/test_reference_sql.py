@@ -18,3 +18,10 @@ def test_query_matches_reference_sql(spark, data_dir, name, scale):
     root = os.path.join(data_dir, scale)
     only_spark, only_sql = compare(getattr(jobs, name)(spark, root), reference_sql()[name], root)
     assert not only_spark and not only_sql, (list(only_spark.items())[:3], list(only_sql.items())[:3])
+
+
+def test_incremental_history_matches_full_history_sql(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    only_spark, only_sql = compare(jobs.incremental_customers_history(spark, root),
+                                   reference_sql()["incremental_customers_history"], root)
+    assert not only_spark and not only_sql
