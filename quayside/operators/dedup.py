@@ -51,6 +51,7 @@ def latest_by_key(
     order: Sequence[OrderKey],
     extra_aggs: Sequence[Column] = (),
     required: Sequence[str] | None = None,
+    per_column: bool = True,
 ) -> DataFrame:
     """One row per distinct ``keys`` value: the row greatest under ``order``.
 
@@ -59,6 +60,10 @@ def latest_by_key(
     identify a row (such as file name and row number) so the choice does not depend on
     input order. ``extra_aggs`` are aggregates over all rows of the key (row counts,
     distinct version counts) added as columns.
+
+    With ``per_column`` each column is its own ``max_by`` (unused columns are pruned when
+    a consumer reads only some); otherwise the whole row is one ``max`` over a struct,
+    which is cheaper when every column is used.
     """
     rank = F.struct(*_rank_fields(order))
     payload = [c for c in df.columns if c not in keys]
@@ -69,10 +74,14 @@ def latest_by_key(
     # that read a few columns let Catalyst drop the other aggregates, so the shuffle
     # carries only what is used. The ordering identifies a row, so every column comes from
     # the same winning row.
-    grouped = (
-        df.filter(not_null)
-        .groupBy(*keys)
-        .agg(*[F.max_by(F.col(c), rank).alias(c) for c in payload], *extra_aggs)
-    )
+    if per_column:
+        picks = [F.max_by(F.col(c), rank).alias(c) for c in payload]
+    else:
+        whole = F.struct(*_rank_fields(order), F.struct(*[F.col(c) for c in payload]).alias("__row"))
+        picks = [F.max(whole).alias("__best")]
+    grouped = df.filter(not_null).groupBy(*keys).agg(*picks, *extra_aggs)
+    if not per_column:
+        grouped = grouped.select(*keys, *[F.col(f"__best.__row.{c}").alias(c) for c in payload],
+                                 *[c for c in grouped.columns if c not in set(keys) | {"__best"}])
     extra_names = [c for c in grouped.columns if c not in set(df.columns)]
     return grouped.select(*df.columns, *extra_names)
