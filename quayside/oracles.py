@@ -44,6 +44,28 @@ def statement(name: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n" + body
 
 
+def load_day(column: str = "_loaded_at") -> str:
+    """UTC calendar day of a load instant, independent of the session time zone."""
+    return f"CAST(make_timestamp(epoch_us({column})) AS DATE)"
+
+
+def relations_through(names: list[str], cutoff: str, suffix: str) -> list[str]:
+    """CTEs computing ``names`` (and what they need) over raw rows loaded by ``cutoff``.
+
+    Every relation is renamed with ``suffix``; the raw tables are filtered to rows whose
+    UTC load day is on or before the SQL expression ``cutoff``.
+    """
+    pieces = _pieces()
+    order: list[str] = []
+    for name in names:
+        _dependencies(name, pieces, order)
+    renames = {n: n + suffix for n in order} | {t: t + suffix for t in RAW_TABLES}
+    pattern = re.compile(r"\b(" + "|".join(sorted(renames, key=len, reverse=True)) + r")\b")
+    ctes = [f"{t}{suffix} AS (SELECT * FROM {t} WHERE {load_day()} <= ({cutoff}))" for t in sorted(RAW_TABLES)]
+    ctes += [f"{n}{suffix} AS (\n{pattern.sub(lambda m: renames[m.group(1)], pieces[n])}\n)" for n in order]
+    return ctes
+
+
 def reference_sql() -> dict[str, str]:
     """Statement per relation that has a SQL file."""
     return {name: statement(name) for name in _pieces()}

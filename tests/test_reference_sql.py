@@ -6,6 +6,7 @@ import pytest
 
 from quayside import jobs
 from quayside.oracles import reference_sql
+from quayside.plans.refresh_sql import REFRESH_SQL
 
 from reference_compare import compare
 
@@ -25,3 +26,11 @@ def test_incremental_history_matches_full_history_sql(spark, data_dir):
     only_spark, only_sql = compare(jobs.incremental_customers_history(spark, root),
                                    reference_sql()["incremental_customers_history"], root)
     assert not only_spark and not only_sql
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(REFRESH_SQL))
+def test_refresh_point_query_matches_reference_sql(spark, data_dir, name, scale):
+    root = os.path.join(data_dir, scale)
+    only_spark, only_sql = compare(getattr(jobs, name)(spark, root), REFRESH_SQL[name], root)
+    assert not only_spark and not only_sql, (list(only_spark.items())[:3], list(only_sql.items())[:3])
