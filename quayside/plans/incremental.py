@@ -17,7 +17,8 @@ a new version, so replaying a refresh point changes nothing.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,6 +96,14 @@ def _merge_and_store(store: TableStore, name: str, delta: DataFrame, at: dt.date
     return MergeCount(point, name, store.read(name, with_action=True).select(MERGE_ACTION))
 
 
+def concurrently(tasks: Sequence[Callable[[], object]]) -> list:
+    """Run independent Spark jobs from separate threads so the scheduler can overlap them."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def _fact_delta(name: str, computed: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Fact rows loaded after the stored high-water mark, or stored on the unknown member."""
     if stored is None:
@@ -116,11 +125,10 @@ def refresh_dimensions(w: Warehouse, store: TableStore, point: dt.date,
                        names: Sequence[str] = DIMENSIONS) -> list[MergeCount]:
     """Merge the dimensions computed by ``w`` (the models at ``point``) into the store."""
     at = w.at
-    out = []
-    for name in names:
-        delta = changed_rows(w.gold(name), store.read(name), GOLD_KEYS[name])
-        out.append(_merge_and_store(store, name, delta, at, point))
-    return out
+    deltas = {name: changed_rows(w.gold(name), store.read(name), GOLD_KEYS[name]) for name in names}
+    return concurrently([
+        (lambda n=name: _merge_and_store(store, n, deltas[n], at, point)) for name in names
+    ])
 
 
 def refresh_calendar(spark: SparkSession, store: TableStore, point: dt.date, at: dt.datetime) -> MergeCount:
@@ -164,8 +172,9 @@ def fold_feed_states(spark: SparkSession, raw: dict[str, DataFrame], store: Tabl
     rows per feed and the staged rows that arrived on ``point``.
     """
     day = F.to_date("_loaded_at")
-    current, arrived = {}, {}
-    for feed, spec in STATE_SPECS.items():
+
+    def fold(feed: str) -> tuple[DataFrame, DataFrame]:
+        spec = STATE_SPECS[feed]
         stage = staging.STAGING[feed]
         table = EpochTable(spark, f"{store.root}/state_{feed}")
         previous = table.latest(before=point.toordinal())
@@ -174,8 +183,12 @@ def fold_feed_states(spark: SparkSession, raw: dict[str, DataFrame], store: Tabl
         new_rows = stage(raw[feed].filter(day == F.lit(point)))
         table.write(point.toordinal(), fold_state(previous, state_aggregation(new_rows, spec), spec))
         stored = spark.read.parquet(f"{table.root}/epoch-{point.toordinal():010d}")
-        current[feed] = state_rows(stored, spec, new_rows.columns)
-        arrived[feed] = new_rows
+        return state_rows(stored, spec, new_rows.columns), new_rows
+
+    feeds = list(STATE_SPECS)
+    results = concurrently([(lambda f=feed: fold(f)) for feed in feeds])
+    current = {f: r[0] for f, r in zip(feeds, results)}
+    arrived = {f: r[1] for f, r in zip(feeds, results)}
     return current, arrived
 
 
@@ -209,7 +222,6 @@ def refresh_facts_from_state(spark: SparkSession, store: TableStore, point: dt.d
     new_headers, new_lines, new_stock = arrived["order_headers"], arrived["order_lines"], arrived["inventory"]
     changed_orders = new_headers.select("order_id")
     changed_lines = new_lines.select("order_line_id")
-    out = []
 
     stored = store.read("fct_order_lines")
     line_keys = _keys(changed_lines,
@@ -220,7 +232,7 @@ def refresh_facts_from_state(spark: SparkSession, store: TableStore, point: dt.d
     computed = facts.fct_order_lines(
         lines, headers, dims["dim_customer"], dims["dim_product"], at,
         hot_customers=hot_keys(new_headers, "customer_id"), hot_products=hot_keys(new_lines, "product_id"))
-    out.append(_merge_and_store(store, "fct_order_lines", _fact_delta("fct_order_lines", computed, stored), at, point))
+    deltas = {"fct_order_lines": _fact_delta("fct_order_lines", computed, stored)}
 
     stored = store.read("fct_orders")
     order_keys = _keys(changed_orders,
@@ -230,7 +242,7 @@ def refresh_facts_from_state(spark: SparkSession, store: TableStore, point: dt.d
         orders_now.join(order_keys, "order_id", "left_semi"),
         lines_now.join(order_keys, "order_id", "left_semi"), dims["dim_customer"], at,
         hot_customers=hot_keys(new_headers, "customer_id"))
-    out.append(_merge_and_store(store, "fct_orders", _fact_delta("fct_orders", computed, stored), at, point))
+    deltas["fct_orders"] = _fact_delta("fct_orders", computed, stored)
 
     stored = store.read("fct_inventory_snapshot")
     stock_keys = _keys(new_stock.select(inventory_snapshot_id().alias("inventory_snapshot_id")),
@@ -238,9 +250,10 @@ def refresh_facts_from_state(spark: SparkSession, store: TableStore, point: dt.d
     computed = facts.fct_inventory_snapshot(
         stock_now.join(stock_keys, "inventory_snapshot_id", "left_semi"), dims["dim_product"], at,
         hot_products=hot_keys(new_stock, "product_id"))
-    out.append(_merge_and_store(store, "fct_inventory_snapshot",
-                                _fact_delta("fct_inventory_snapshot", computed, stored), at, point))
-    return out
+    deltas["fct_inventory_snapshot"] = _fact_delta("fct_inventory_snapshot", computed, stored)
+    return concurrently([
+        (lambda n=name: _merge_and_store(store, n, deltas[n], at, point)) for name in FACTS
+    ])
 
 
 def apply_refresh(spark: SparkSession, raw: dict[str, DataFrame], store: TableStore,
