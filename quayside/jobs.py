@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.plans import acceptance, approx, build, constraints, history, incremental, quality, reports
-from quayside.plans.warehouse import Warehouse
+from quayside.plans.warehouse import DERIVED_MODELS, Warehouse
 from quayside.session import apply_settings
 
 
@@ -208,7 +208,7 @@ def trace_record(spark: SparkSession, root: str, order_ids: list[str] | None = N
 
 def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows received against gold rows kept, per entity."""
-    w = warehouse(spark, root, materialize=True)
+    w = warehouse(spark, root, materialize=DERIVED_MODELS)
     feeds = ["customers", "products", "order_headers", "order_lines", "inventory"]
     gold = {n: w.gold(n) for n in ["fct_orders", "fct_order_lines", "fct_inventory_snapshot",
                                    "dim_customer", "dim_product"]}
@@ -327,7 +327,7 @@ def relationship_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def constraint_report(spark: SparkSession, root: str) -> DataFrame:
     """Violations per declared model test."""
-    return constraints.constraint_report(warehouse(spark, root, materialize=True))
+    return constraints.constraint_report(warehouse(spark, root, materialize=DERIVED_MODELS))
 
 
 # Full build and incremental refresh --------------------------------------------------------
@@ -435,7 +435,7 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def acceptance_checks(spark: SparkSession, root: str) -> DataFrame:
     """Expected against actual counts and totals of a full build."""
-    return acceptance.acceptance_checks(warehouse(spark, root, materialize=True))
+    return acceptance.acceptance_checks(warehouse(spark, root, materialize=DERIVED_MODELS))
 
 
 # Further reports -------------------------------------------------------------------------

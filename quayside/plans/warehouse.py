@@ -24,6 +24,13 @@ GOLD_TABLES = [
     "dim_customer", "dim_product", "dim_location", "dim_date", "fct_order_lines",
     "fct_orders", "fct_inventory_snapshot",
 ]
+# Models built by joins, windows or aggregations: worth writing once when a job reads them
+# many times. Staging models are typed projections of the raw scans; writing them would
+# copy the whole input, so jobs recompute them with only the columns each use needs.
+DERIVED_MODELS = frozenset([
+    "orders_current", "order_lines_current", "inventory_current", "customers_history",
+    "products_history", *GOLD_TABLES,
+])
 GOLD_KEYS = {
     "dim_customer": ["customer_key"],
     "dim_product": ["product_key"],
@@ -50,13 +57,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, raw: dict[str, DataFrame],
                  at: dt.datetime | None = None, loaded_through: dt.date | None = None,
                  stored: dict[str, DataFrame] | None = None, cache: bool = False,
-                 materialize: bool = False):
+                 materialize: bool | frozenset[str] = False):
         self.spark = spark
         # Jobs that read the same models many times (quality checks, constraint reports)
         # keep each model in executor memory, spilling to disk, after its first use.
         self.cache = cache
         # Or write each model once as a table in the shared folder and read it back: later
         # uses scan stored files, and a lost executor never recomputes upstream models.
+        # A set of model names writes only those models; the others are recomputed per use.
         self.materialize = materialize
         self._run_dir: str | None = None
         self._kept: list[DataFrame] = []
@@ -72,8 +80,8 @@ class Warehouse:
         feeds = ["customers", "products", "order_headers", "order_lines", "inventory"]
         return cls(spark, {f: read_raw(spark, root, f) for f in feeds}, **kwargs)
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        if self.materialize:
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        if self.materialize is True or (self.materialize and name in self.materialize):
             if self._run_dir is None:
                 self._run_dir = new_run_dir(self.spark, "models")
             path = f"{self._run_dir}/{len(self._kept):03d}"
@@ -115,67 +123,67 @@ class Warehouse:
     # Staging -------------------------------------------------------------------------
     @cached_property
     def stg_customers(self) -> DataFrame:
-        return self._keep(staging.stg_customers(self.raw("customers")))
+        return self._keep(staging.stg_customers(self.raw("customers")), "stg_customers")
 
     @cached_property
     def stg_products(self) -> DataFrame:
-        return self._keep(staging.stg_products(self.raw("products")))
+        return self._keep(staging.stg_products(self.raw("products")), "stg_products")
 
     @cached_property
     def stg_order_headers(self) -> DataFrame:
-        return self._keep(staging.stg_order_headers(self.raw("order_headers")))
+        return self._keep(staging.stg_order_headers(self.raw("order_headers")), "stg_order_headers")
 
     @cached_property
     def stg_order_lines(self) -> DataFrame:
-        return self._keep(staging.stg_order_lines(self.raw("order_lines")))
+        return self._keep(staging.stg_order_lines(self.raw("order_lines")), "stg_order_lines")
 
     @cached_property
     def stg_inventory(self) -> DataFrame:
-        return self._keep(staging.stg_inventory(self.raw("inventory")))
+        return self._keep(staging.stg_inventory(self.raw("inventory")), "stg_inventory")
 
     # Current state and history ---------------------------------------------------------
     @cached_property
     def orders_current(self) -> DataFrame:
-        return self._keep(current.orders_current(self.stg_order_headers))
+        return self._keep(current.orders_current(self.stg_order_headers), "orders_current")
 
     @cached_property
     def order_lines_current(self) -> DataFrame:
-        return self._keep(current.order_lines_current(self.stg_order_lines))
+        return self._keep(current.order_lines_current(self.stg_order_lines), "order_lines_current")
 
     @cached_property
     def inventory_current(self) -> DataFrame:
-        return self._keep(current.inventory_current(self.stg_inventory))
+        return self._keep(current.inventory_current(self.stg_inventory), "inventory_current")
 
     @cached_property
     def customers_history(self) -> DataFrame:
-        return self._keep(history.customers_history(self.stg_customers))
+        return self._keep(history.customers_history(self.stg_customers), "customers_history")
 
     @cached_property
     def products_history(self) -> DataFrame:
-        return self._keep(history.products_history(self.stg_products))
+        return self._keep(history.products_history(self.stg_products), "products_history")
 
     # Dimensions --------------------------------------------------------------------------
     @cached_property
     def dim_customer(self) -> DataFrame:
         return self._keep(self._stored["dim_customer"] if "dim_customer" in self._stored else dimensions.dim_customer(
             self.customers_history, self.at
-        ))
+        ), "dim_customer")
 
     @cached_property
     def dim_product(self) -> DataFrame:
         return self._keep(self._stored["dim_product"] if "dim_product" in self._stored else dimensions.dim_product(
             self.products_history, self.at
-        ))
+        ), "dim_product")
 
     @cached_property
     def dim_location(self) -> DataFrame:
         return self._keep(self._stored["dim_location"] if "dim_location" in self._stored else dimensions.dim_location(
             self.inventory_current, self.at
-        ))
+        ), "dim_location")
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return self._keep(self._stored["dim_date"] if "dim_date" in self._stored else dimensions.dim_date(self.spark))
+        return self._keep(self._stored["dim_date"] if "dim_date" in self._stored else dimensions.dim_date(self.spark), "dim_date")
 
     # Facts -------------------------------------------------------------------------------
     @cached_property
@@ -184,20 +192,20 @@ class Warehouse:
             self.order_lines_current, self.orders_current, self.dim_customer, self.dim_product,
             self.at, hot_customers=hot_keys(self.stg_order_headers, "customer_id"),
             hot_products=hot_keys(self.stg_order_lines, "product_id"),
-        ))
+        ), "fct_order_lines")
 
     @cached_property
     def fct_orders(self) -> DataFrame:
         return self._keep(self._stored["fct_orders"] if "fct_orders" in self._stored else facts.fct_orders(
             self.orders_current, self.order_lines_current, self.dim_customer, self.at,
             hot_customers=hot_keys(self.stg_order_headers, "customer_id"),
-        ))
+        ), "fct_orders")
 
     @cached_property
     def fct_inventory_snapshot(self) -> DataFrame:
         return self._keep(self._stored["fct_inventory_snapshot"] if "fct_inventory_snapshot" in self._stored else facts.fct_inventory_snapshot(
             self.inventory_current, self.dim_product, self.at,
-            hot_products=hot_keys(self.stg_inventory, "product_id")))
+            hot_products=hot_keys(self.stg_inventory, "product_id")), "fct_inventory_snapshot")
 
     def gold(self, name: str) -> DataFrame:
         return getattr(self, name)
