@@ -17,8 +17,7 @@ a new version, so replaying a refresh point changes nothing.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +30,7 @@ from quayside.plans import facts, staging
 from quayside.plans.current import inventory_snapshot_id
 from quayside.plans.dimensions import UNKNOWN_KEY
 from quayside.plans.history import CUSTOMER_HISTORY_COLUMNS
-from quayside.plans.store import MERGE_ACTION, TableStore
+from quayside.plans.store import MERGE_ACTION, TableStore, concurrently
 from quayside.plans.warehouse import GOLD_KEYS, Warehouse, utc_now
 from quayside.streaming.current_state import (
     INVENTORY, ORDER_LINES, ORDERS, EpochTable, fold_state, state_aggregation, state_rows,
@@ -96,14 +95,6 @@ def _merge_and_store(store: TableStore, name: str, delta: DataFrame, at: dt.date
     return MergeCount(point, name, store.read(name, with_action=True).select(MERGE_ACTION))
 
 
-def concurrently(tasks: Sequence[Callable[[], object]]) -> list:
-    """Run independent Spark jobs from separate threads so the scheduler can overlap them."""
-    if len(tasks) <= 1:
-        return [t() for t in tasks]
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        return [f.result() for f in [pool.submit(t) for t in tasks]]
-
-
 def _fact_delta(name: str, computed: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Fact rows loaded after the stored high-water mark, or stored on the unknown member."""
     if stored is None:

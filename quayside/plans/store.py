@@ -8,6 +8,9 @@ refresh from stored files, never the whole chain.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.session import new_run_dir
@@ -15,6 +18,14 @@ from quayside.session import new_run_dir
 MERGE_ACTION = "__merge_action"
 
 
+def concurrently(tasks: Sequence[Callable[[], object]]) -> list:
+    """Run independent Spark jobs from separate threads so the scheduler can overlap them."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 class TableStore:
     """Versioned Parquet tables under one folder (by default a new folder in the shared one)."""
 
@@ -58,3 +69,13 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         self._versions[name] = version
         return self.read(name)
+
+    def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write independent tables as overlapping jobs; returns the stored tables by name.
+
+        The DataFrames are built by the caller beforehand, so only the writes run in
+        separate threads.
+        """
+        names = list(tables)
+        stored = concurrently([(lambda n=name: self.write(n, tables[n])) for name in names])
+        return dict(zip(names, stored))
