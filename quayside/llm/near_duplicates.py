@@ -8,7 +8,7 @@ link stands only if the full sets are similar enough.
 Copies of one set count as one. In each band bucket the others are first compared with one member
 only, so a group of thousands costs thousands of comparisons. Once those links have joined most of
 a bucket, members that are still apart are compared with each other and with the rest, unless
-their one-bit sketches already rule a link out.
+parity bits of their full sets or one-bit sketches of their signatures already rule a link out.
 
 The chance to miss a link at exactly the least similarity of 0.8 is 6 in 100,000 (32 bands of 6
 coordinates), and less above it. Shingles are compared as 64-bit hashes.
@@ -38,6 +38,7 @@ BANDS, ROWS = 32, 6
 COORDINATES = BANDS * ROWS
 # Sketches of sets with a similarity of 0.8 differ in 19 of 192 bits on average; 37 is 4.3 deviations more.
 MOST_DIFFERING_BITS = 37
+PARITY_BITS = 1024
 # Keys that may be sent to every executor: 8 bytes each.
 BROADCAST_KEYS = 1_000_000
 
@@ -109,41 +110,43 @@ def sign(docs: DataFrame, words: int) -> DataFrame:
     return stored(rows.select("doc_id", "text_key", "s.*"), "signatures")
 
 
-def similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of shingle sets whose full sets are at least ``percent`` similar.
+def full_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """Store the shingles (full) of the wanted shingle sets.
 
-    ``sets`` names a text for every shingle set; the sets are made anew from those texts.
+    ``sets`` names a text for every shingle set; the shingles are made anew from those texts.
     """
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("shingle_set")).distinct()
-    keys = needed.join(sets.select("shingle_set", "text_key"), "shingle_set").checkpoint()
+    keys = wanted.join(sets.select("shingle_set", "text_key"), "shingle_set").checkpoint()
     if keys.count() <= BROADCAST_KEYS:
         keys = F.broadcast(keys)
 
-    @pandas_udf("binary")
-    def packed(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: shingles(text, words).tobytes())
+    @pandas_udf("array<long>")
+    def made(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: shingles(text, words).view(np.int64))
+
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    full = texts.join(keys, "text_key").select("shingle_set", made("text").alias("full"))
+    return stored(full.dropDuplicates(["shingle_set"]), "shingle-sets")
+
+
+def similar(full: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of shingle sets whose full sets are at least ``percent`` similar."""
 
     @pandas_udf("boolean")
     def linked(left: pd.Series, right: pd.Series) -> pd.Series:
-        def close(x: bytes, y: bytes) -> bool:
-            a, b = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
+        def close(a: np.ndarray, b: np.ndarray) -> bool:
             both = len(np.intersect1d(a, b, assume_unique=True))
             return 100 * both >= percent * (len(a) + len(b) - both)
 
         return pd.Series([close(x, y) for x, y in zip(left, right)], dtype=bool)
 
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    full = stored(
-        texts.join(keys, "text_key").select("shingle_set", packed("text").alias("full")).dropDuplicates(["shingle_set"]),
-        "shingle-sets",
-    )
     left = full.select(F.col("shingle_set").alias("a"), F.col("full").alias("full_a"))
     right = full.select(F.col("shingle_set").alias("b"), F.col("full").alias("full_b"))
     return pairs.join(left, "a").join(right, "b").where(linked("full_a", "full_b")).select("a", "b")
 
 
-def _differing_bits(x: str, y: str) -> Column:
-    return sum(F.bit_count(F.col(x)[i].bitwiseXOR(F.col(y)[i])) for i in range(COORDINATES // 64))
+def _differing_bits(name: str, bits: int) -> Column:
+    """Bits in which the packed field ``name`` of the structs a and b differs."""
+    return sum(F.bit_count(F.col(f"a.{name}")[i].bitwiseXOR(F.col(f"b.{name}")[i])) for i in range(bits // 64))
 
 
 def hub_pairs(members: DataFrame) -> DataFrame:
@@ -153,33 +156,58 @@ def hub_pairs(members: DataFrame) -> DataFrame:
     return met.groupBy(F.col("shingle_set").alias("a")).agg(F.max_by("b", F.struct("count", "b")).alias("b"))
 
 
-def pairs_apart(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but no component yet, and whose sketches allow a link.
-
-    In a bucket the members of its largest component are never paired with each other.
-    """
+def members_apart(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Store the members of buckets that still hold several components: each with its own (in)
+    and the bucket's largest one (main)."""
     sizes = found.groupBy("component").agg(F.count("*").alias("size"))
+    component = F.struct(
+        F.coalesce("size", F.lit(1)).alias("size"), F.coalesce("component", "shingle_set").alias("id")
+    )
     grouped = (
         members.join(found.withColumnRenamed("node", "shingle_set"), "shingle_set", "left")
         .join(sizes, "component", "left")
-        .select(
-            "bucket",
-            "shingle_set",
-            "sketch",
-            F.struct(F.coalesce("size", F.lit(1)).alias("size"), F.coalesce("component", "shingle_set").alias("id")).alias("in"),
-        )
+        .select("bucket", "shingle_set", component.alias("in"))
     )
     split = grouped.groupBy("bucket").agg(F.max("in").alias("main"), F.min("in").alias("other")).where("main <> other")
-    open_members = stored(grouped.join(split.drop("other"), "bucket"), "open-buckets")
-    left = open_members.where("in <> main").select(
-        "bucket", F.col("shingle_set").alias("a"), F.col("in").alias("in_a"), F.col("sketch").alias("sketch_a")
+    return stored(grouped.join(split.drop("other"), "bucket"), "open-buckets")
+
+
+def parity(hashes: np.ndarray) -> np.ndarray:
+    """Which of ``PARITY_BITS`` remainders an odd number of the set's shingles has, as packed bits.
+
+    Combining the bits of two sets by exclusive or leaves those of the shingles that only one of the
+    two has. So the bits that differ are never more than these shingles.
+    """
+    odd = np.bincount((hashes % PARITY_BITS).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def pairs_apart(apart: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a bucket but no component yet, and that could be similar enough.
+
+    In a bucket the members of its largest component are never paired with each other. Parity bits
+    bound the similarity of a pair from above, exactly, so a copy that was edited too much for its
+    group is not compared in full with all of it.
+    """
+
+    @pandas_udf("array<long>")
+    def odd(hashes: pd.Series) -> pd.Series:
+        return hashes.map(lambda x: parity(x.view(np.uint64)))
+
+    known = full.select("shingle_set", F.size("full").alias("size"), odd("full").alias("odd"))
+    known = stored(known.join(sets.select("shingle_set", "sketch"), "shingle_set"), "sets-apart")
+    members = apart.join(known, "shingle_set").select(
+        "bucket", "main", F.struct("in", F.col("shingle_set").alias("id"), "size", "sketch", "odd").alias("a")
     )
-    right = open_members.select(
-        "bucket", F.col("shingle_set").alias("b"), F.col("in").alias("in_b"), F.col("sketch").alias("sketch_b")
+    left = members.where("a.in <> main").drop("main")
+    right = members.select(F.col("bucket").alias("_bucket"), F.col("a").alias("b"))
+    # With d shingles on one side only, sets of x and y shingles are (x + y - d) / (x + y + d) similar.
+    possible = (100 + percent) * _differing_bits("odd", PARITY_BITS) <= (100 - percent) * (
+        F.col("a.size") + F.col("b.size")
     )
-    close = _differing_bits("sketch_a", "sketch_b") <= MOST_DIFFERING_BITS
-    met = left.join(right, (left["bucket"] == right["bucket"]) & (F.col("in_a") < F.col("in_b")) & close)
-    return met.select("a", "b").distinct()
+    close = _differing_bits("sketch", COORDINATES) <= MOST_DIFFERING_BITS
+    met = left.join(right, (F.col("bucket") == F.col("_bucket")) & (F.col("a.in") < F.col("b.in")) & close & possible)
+    return met.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
 
 
 def groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -193,10 +221,13 @@ def groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(banded.join(shared, "bucket"), "shared-buckets")
 
-    links = similar(docs, sets, hub_pairs(members).checkpoint(), words, percent).checkpoint()
-    found = components(links).checkpoint()
-    apart = pairs_apart(members.join(sets.select("shingle_set", "sketch"), "shingle_set"), found).checkpoint()
-    found = components(links.union(similar(docs, sets, apart, words, percent)))
+    pairs = hub_pairs(members).checkpoint()
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("shingle_set")).distinct()
+    links = similar(full_sets(docs, sets, ends, words), pairs, percent).checkpoint()
+    apart = members_apart(members, components(links))
+    full = full_sets(docs, sets, apart.select("shingle_set").distinct(), words)
+    pairs = pairs_apart(apart, sets, full, percent).checkpoint()
+    found = components(links.union(similar(full, pairs, percent)))
 
     grouped = signed_docs.select("doc_id", "text_key", "n_shingles", "shingle_set").join(
         found.withColumnRenamed("node", "shingle_set"), "shingle_set", "left"
