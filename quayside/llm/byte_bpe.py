@@ -27,8 +27,8 @@ from pyspark.sql.functions import pandas_udf
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Characters encoded together, and encoded pieces remembered by a task. Both bound memory only.
-CHUNK_CHARS = 2_000_000
-REMEMBERED_PIECES = 400_000
+CHUNK_CHARS = 500_000
+REMEMBERED_PIECES = 150_000
 # Bytes merged side by side: few enough to stay in a processor's cache.
 MERGED_BYTES = 1 << 15
 

@@ -131,17 +131,11 @@ def full_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame, words: int) -
 def similar(full: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of shingle sets whose full sets are at least ``percent`` similar."""
 
-    @pandas_udf("boolean")
-    def linked(left: pd.Series, right: pd.Series) -> pd.Series:
-        def close(a: np.ndarray, b: np.ndarray) -> bool:
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            return 100 * both >= percent * (len(a) + len(b) - both)
-
-        return pd.Series([close(x, y) for x, y in zip(left, right)], dtype=bool)
-
     left = full.select(F.col("shingle_set").alias("a"), F.col("full").alias("full_a"))
     right = full.select(F.col("shingle_set").alias("b"), F.col("full").alias("full_b"))
-    return pairs.join(left, "a").join(right, "b").where(linked("full_a", "full_b")).select("a", "b")
+    both = F.size(F.array_intersect("full_a", "full_b"))
+    linked = 100 * both >= percent * (F.size("full_a") + F.size("full_b") - both)
+    return pairs.join(left, "a").join(right, "b").where(linked).select("a", "b")
 
 
 def _differing_bits(name: str, bits: int) -> Column:

@@ -66,17 +66,19 @@ def telling_terms(found: list[np.ndarray], label: np.ndarray, most: int, least_z
     A common word is a little more frequent in whichever class has the longer texts, so the
     shares must also differ by the factor ``ratio``.
     """
-    held = {value: np.zeros(TERM_RANGE) for value in (0, 1)}
+    held = {value: np.zeros(TERM_RANGE, dtype=np.int32) for value in (0, 1)}
     for row, value in zip(found, label):
         held[int(value)][np.unique(row)] += 1
     n = {value: max(1, (label == value).sum()) for value in (0, 1)}
+    often = np.flatnonzero(held[0] + held[1] >= 3)
+    held = {value: count[often] for value, count in held.items()}
     share = (held[0] + held[1]) / (n[0] + n[1])
     spread = np.sqrt(np.maximum(share * (1 - share) * (1 / n[0] + 1 / n[1]), 1e-12))
     a, b = held[0] / n[0], held[1] / n[1]
-    telling = (held[0] + held[1] >= 3) & (np.maximum(a, b) >= ratio * np.minimum(a, b))
+    telling = np.maximum(a, b) >= ratio * np.minimum(a, b)
     z = np.where(telling, np.abs(a - b) / spread, 0)
     best = np.argsort(-z, kind="stable")[:most]
-    return best[z[best] >= least_z]
+    return often[best[z[best] >= least_z]]
 
 
 def train(
