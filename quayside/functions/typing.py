@@ -11,20 +11,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain decimal text: optional sign, digits, optional point and fraction.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # ISO date-time: 'T' or space, optional fraction, optional 'Z' or +hh:mm / -hh:mm offset.
-ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 FIRST_DATE_IN_TEXT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # Boolean spellings, compared case-insensitively after trimming.
 TRUE_WORDS = ["true", "t", "yes", "y", "on", "1"]
 FALSE_WORDS = ["false", "f", "no", "n", "off", "0"]
 
-# Text stand-in for NULL inside record hashes, and the separator between hashed fields.
-HASH_NULL = "<null>"
-HASH_SEPARATOR = "||"
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -81,10 +77,11 @@ def delivery_date_from_name(c: str | Column = "_source_file_name") -> Column:
 
 
 def record_hash(*cols: str | Column) -> Column:
-    """MD5 of the columns as text, NULL written as ``<null>``, joined by ``||``.
+    """MD5 of the columns as text, each behind its length; NULL is a mark without a length.
 
-    Two rows get the same hash exactly when all the columns are equal, NULL equal to NULL
-    (barring a value that itself contains the separator or the NULL stand-in).
+    So two rows hash the same text exactly when all the columns are equal, NULL equal to NULL.
     """
-    parts = [F.coalesce(_col(c).cast("string"), F.lit(HASH_NULL)) for c in cols]
-    return F.md5(F.concat_ws(HASH_SEPARATOR, *parts))
+    texts = [_col(c).cast("string") for c in cols]
+    return F.md5(F.concat(*[
+        F.coalesce(F.concat(F.char_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts
+    ]))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.plans import acceptance, approx, build, constraints, history, incremental, quality, reports
+from quayside.plans.store import TableStore
 from quayside.plans.warehouse import DERIVED_MODELS, Warehouse
 from quayside.session import apply_settings
 
@@ -95,20 +96,25 @@ def customers_as_of(spark: SparkSession, root: str, at: dt.datetime | None = Non
     return reports.customers_as_of(w.dim_customer, F.lit(at).cast("timestamp_ntz"))
 
 
+def _published(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
+    """Write a table to a new store and return it as stored."""
+    return TableStore(spark, label=name).write(name, table)
+
+
 # Dimensions and facts --------------------------------------------------------------------
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
     """Customer dimension with join windows and the unknown member."""
-    return warehouse(spark, root).dim_customer
+    return _published(spark, "dim_customer", warehouse(spark, root).dim_customer)
 
 
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
     """Product dimension with join windows and the unknown member."""
-    return warehouse(spark, root).dim_product
+    return _published(spark, "dim_product", warehouse(spark, root).dim_product)
 
 
 def dim_location(spark: SparkSession, root: str) -> DataFrame:
     """Locations seen in inventory with their first snapshot date."""
-    return warehouse(spark, root).dim_location
+    return _published(spark, "dim_location", warehouse(spark, root).dim_location)
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
@@ -118,17 +124,17 @@ def dim_date(spark: SparkSession, root: str) -> DataFrame:
 
 def fct_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Sales line fact."""
-    return warehouse(spark, root).fct_order_lines
+    return _published(spark, "fct_order_lines", warehouse(spark, root).fct_order_lines)
 
 
 def fct_orders(spark: SparkSession, root: str) -> DataFrame:
     """Order fact."""
-    return warehouse(spark, root).fct_orders
+    return _published(spark, "fct_orders", warehouse(spark, root).fct_orders)
 
 
 def fct_inventory_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Inventory snapshot fact."""
-    return warehouse(spark, root).fct_inventory_snapshot
+    return _published(spark, "fct_inventory_snapshot", warehouse(spark, root).fct_inventory_snapshot)
 
 
 # Reports ---------------------------------------------------------------------------------
@@ -286,7 +292,8 @@ def dq_deleted_in_source(spark: SparkSession, root: str) -> DataFrame:
 
 def dq_issues(spark: SparkSession, root: str) -> DataFrame:
     """All data-quality issues in one ordered list."""
-    return quality.dq_issues(warehouse(spark, root))
+    issues = quality.dq_issues(warehouse(spark, root))
+    return quality.in_order(_published(spark, "dq_issues", issues))
 
 
 def dq_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -340,13 +347,13 @@ def _raw_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def _refresh_run(spark: SparkSession, root: str):
-    """All refresh points applied in order, once per session and set of raw files.
+    """All refresh points applied in order, once per session and state of the raw files.
 
-    The key includes the raw tables' file lists, so appended files start a new run.
+    Files that were appended or written anew start a new run.
     """
     raw = _raw_feeds(spark, root)
-    key = (spark.sparkContext.applicationId, root,
-           tuple(tuple(sorted(df.inputFiles())) for df in raw.values()))
+    newest = F.max("_metadata.file_modification_time"), F.count("*")
+    key = (spark.sparkContext.applicationId, root, *[tuple(df.agg(*newest).first()) for df in raw.values()])
     if key not in _REFRESH_RUNS:
         _REFRESH_RUNS[key] = incremental.run_refreshes(spark, raw)
     return _REFRESH_RUNS[key]

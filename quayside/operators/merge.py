@@ -40,13 +40,14 @@ def merge_upsert(
 ) -> DataFrame:
     """Update matched keys, insert new ones, delete nothing.
 
-    Delta rows take the business columns from the delta. A matched key keeps the
-    target's ``keep`` columns (``_inserted_at``); ``_updated_at`` is restamped to ``at``.
+    Delta rows take the business columns from the delta; of rows that repeat a key one is
+    merged. A matched key keeps the target's ``keep`` columns (``_inserted_at``); ``_updated_at`` is restamped to ``at``.
     New delta columns are added to the table; target rows the delta does not touch get
     NULL in them. Adds ``__merge_action`` ('insert', 'update' or NULL for untouched rows)
     so callers can count what a merge wrote; drop it before storing.
     """
     instant = F.lit(at).cast("timestamp")
+    delta = delta.dropDuplicates(list(keys))
     delta_cols = [c for c in delta.columns if c not in (INSERTED_AT, UPDATED_AT)]
     if target is None:
         out = delta.select(*delta_cols).withColumn(INSERTED_AT, instant).withColumn(UPDATED_AT, instant)
@@ -66,7 +67,8 @@ def merge_upsert(
     def pick(c: str) -> Column:
         from_delta = F.col(f"d.{c}") if c in delta_cols else F.lit(None)
         from_target = F.col(f"t.{c}") if c in target_cols else F.lit(None)
-        return F.when(in_delta, from_delta).otherwise(from_target)
+        kept = in_target if c in keep and c in target_cols else F.lit(False)
+        return F.when(in_delta & ~kept, from_delta).otherwise(from_target)
 
     selected = [pick(c) for c in business]
     kept_inserted = F.when(in_delta & in_target, F.col(f"t.{INSERTED_AT}")).when(

@@ -207,6 +207,7 @@ def refresh_facts_from_state(spark: SparkSession, store: TableStore, point: dt.d
     Candidates are the lines, orders and stock rows whose own rows or whose header rows
     arrived on ``point``, plus retries; the high-water and retry filter then selects exactly
     the rows a full recomputation would merge. Only candidates are joined to dimensions.
+    A fact that isn't stored yet is computed for all keys.
     """
     dims = {n: store.read(n) for n in DIMENSIONS}
     orders_now, lines_now, stock_now = current["order_headers"], current["order_lines"], current["inventory"]
@@ -218,7 +219,7 @@ def refresh_facts_from_state(spark: SparkSession, store: TableStore, point: dt.d
     line_keys = _keys(changed_lines,
                       lines_now.join(changed_orders.distinct(), "order_id", "left_semi").select("order_line_id"),
                       _retry_keys(stored, "fct_order_lines"))
-    lines = lines_now.join(line_keys, "order_line_id", "left_semi")
+    lines = lines_now if stored is None else lines_now.join(line_keys, "order_line_id", "left_semi")
     headers = orders_now.join(lines.select("order_id").distinct(), "order_id", "left_semi")
     computed = facts.fct_order_lines(
         lines, headers, dims["dim_customer"], dims["dim_product"], at,
@@ -230,8 +231,8 @@ def refresh_facts_from_state(spark: SparkSession, store: TableStore, point: dt.d
                        lines_now.join(changed_lines.distinct(), "order_line_id", "left_semi").select("order_id"),
                        _retry_keys(stored, "fct_orders"))
     computed = facts.fct_orders(
-        orders_now.join(order_keys, "order_id", "left_semi"),
-        lines_now.join(order_keys, "order_id", "left_semi"), dims["dim_customer"], at,
+        orders_now if stored is None else orders_now.join(order_keys, "order_id", "left_semi"),
+        lines_now if stored is None else lines_now.join(order_keys, "order_id", "left_semi"), dims["dim_customer"], at,
         hot_customers=hot_keys(new_headers, "customer_id"))
     deltas["fct_orders"] = _fact_delta("fct_orders", computed, stored)
 
@@ -239,7 +240,7 @@ def refresh_facts_from_state(spark: SparkSession, store: TableStore, point: dt.d
     stock_keys = _keys(new_stock.select(inventory_snapshot_id().alias("inventory_snapshot_id")),
                        _retry_keys(stored, "fct_inventory_snapshot"))
     computed = facts.fct_inventory_snapshot(
-        stock_now.join(stock_keys, "inventory_snapshot_id", "left_semi"), dims["dim_product"], at,
+        stock_now if stored is None else stock_now.join(stock_keys, "inventory_snapshot_id", "left_semi"), dims["dim_product"], at,
         hot_products=hot_keys(new_stock, "product_id"))
     deltas["fct_inventory_snapshot"] = _fact_delta("fct_inventory_snapshot", computed, stored)
     return concurrently([

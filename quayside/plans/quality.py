@@ -376,9 +376,12 @@ def dq_issues(layers) -> DataFrame:
         dq_order_before_customer_created(w.fct_orders, w.dim_customer),
         dq_deleted_in_source(w.dim_customer, w.dim_product),
     ]
-    return _union([p.select(*ISSUE_COLUMNS) for p in parts]).orderBy(
-        severity_rank(), F.col("check_name"), F.col("record_key").asc_nulls_last()
-    )
+    return in_order(_union([p.select(*ISSUE_COLUMNS) for p in parts]))
+
+
+def in_order(issues: DataFrame) -> DataFrame:
+    """Issues by severity, check and record key."""
+    return issues.orderBy(severity_rank(), F.col("check_name"), F.col("record_key").asc_nulls_last())
 
 
 def dq_summary(issues: DataFrame) -> DataFrame:

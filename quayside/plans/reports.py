@@ -136,7 +136,7 @@ def sales_by_brand_category(daily: DataFrame) -> DataFrame:
         F.sum("gross_margin_amount").alias("gross_margin"),
     )
     pct = F.when(F.col("net_sales") == 0, F.lit(0)).otherwise(
-        F.round(F.col("gross_margin") / F.col("net_sales") * 100, 1)
+        F.round(F.col("gross_margin") * 100 / F.col("net_sales"), 1)
     )
     return grouped.select(
         "brand", "category", "units", "net_sales", "gross_margin",

@@ -1,14 +1,14 @@
 -- stg_customers: raw rows typed, trimmed and hashed, one row per raw row.
-SELECT customer_id, email, first_name, last_name, state_code, country_code, created_at, updated_at, loyalty_tier, is_active, delivery_date, md5(concat_ws('||',
-        COALESCE(CAST(customer_id AS VARCHAR), '<null>'),
-        COALESCE(CAST(email AS VARCHAR), '<null>'),
-        COALESCE(CAST(first_name AS VARCHAR), '<null>'),
-        COALESCE(CAST(last_name AS VARCHAR), '<null>'),
-        COALESCE(CAST(state_code AS VARCHAR), '<null>'),
-        COALESCE(CAST(country_code AS VARCHAR), '<null>'),
-        COALESCE(CAST(loyalty_tier AS VARCHAR), '<null>'),
-        COALESCE(CAST(is_active AS VARCHAR), '<null>'),
-        COALESCE(CAST(created_at AS VARCHAR), '<null>'))) AS _record_hash,
+SELECT customer_id, email, first_name, last_name, state_code, country_code, created_at, updated_at, loyalty_tier, is_active, delivery_date, md5(concat(
+        COALESCE(length(CAST(customer_id AS VARCHAR)) || ':' || CAST(customer_id AS VARCHAR), '-'),
+        COALESCE(length(CAST(email AS VARCHAR)) || ':' || CAST(email AS VARCHAR), '-'),
+        COALESCE(length(CAST(first_name AS VARCHAR)) || ':' || CAST(first_name AS VARCHAR), '-'),
+        COALESCE(length(CAST(last_name AS VARCHAR)) || ':' || CAST(last_name AS VARCHAR), '-'),
+        COALESCE(length(CAST(state_code AS VARCHAR)) || ':' || CAST(state_code AS VARCHAR), '-'),
+        COALESCE(length(CAST(country_code AS VARCHAR)) || ':' || CAST(country_code AS VARCHAR), '-'),
+        COALESCE(length(CAST(loyalty_tier AS VARCHAR)) || ':' || CAST(loyalty_tier AS VARCHAR), '-'),
+        COALESCE(length(CAST(is_active AS VARCHAR)) || ':' || CAST(is_active AS VARCHAR), '-'),
+        COALESCE(length(CAST(created_at AS VARCHAR)) || ':' || CAST(created_at AS VARCHAR), '-'))) AS _record_hash,
     _source_file_name, _source_file_row_number, _loaded_at
 FROM (
     SELECT

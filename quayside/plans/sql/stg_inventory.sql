@@ -1,11 +1,11 @@
 -- stg_inventory: raw rows typed, trimmed and hashed, one row per raw row.
-SELECT snapshot_date, location_id, product_id, on_hand_qty, reserved_qty, available_qty, source_updated_at, delivery_date, md5(concat_ws('||',
-        COALESCE(CAST(snapshot_date AS VARCHAR), '<null>'),
-        COALESCE(CAST(location_id AS VARCHAR), '<null>'),
-        COALESCE(CAST(product_id AS VARCHAR), '<null>'),
-        COALESCE(CAST(on_hand_qty AS VARCHAR), '<null>'),
-        COALESCE(CAST(reserved_qty AS VARCHAR), '<null>'),
-        COALESCE(CAST(available_qty AS VARCHAR), '<null>'))) AS _record_hash,
+SELECT snapshot_date, location_id, product_id, on_hand_qty, reserved_qty, available_qty, source_updated_at, delivery_date, md5(concat(
+        COALESCE(length(CAST(snapshot_date AS VARCHAR)) || ':' || CAST(snapshot_date AS VARCHAR), '-'),
+        COALESCE(length(CAST(location_id AS VARCHAR)) || ':' || CAST(location_id AS VARCHAR), '-'),
+        COALESCE(length(CAST(product_id AS VARCHAR)) || ':' || CAST(product_id AS VARCHAR), '-'),
+        COALESCE(length(CAST(on_hand_qty AS VARCHAR)) || ':' || CAST(on_hand_qty AS VARCHAR), '-'),
+        COALESCE(length(CAST(reserved_qty AS VARCHAR)) || ':' || CAST(reserved_qty AS VARCHAR), '-'),
+        COALESCE(length(CAST(available_qty AS VARCHAR)) || ':' || CAST(available_qty AS VARCHAR), '-'))) AS _record_hash,
     _source_file_name, _source_file_row_number, _loaded_at
 FROM (
     SELECT

@@ -1,16 +1,16 @@
 -- stg_order_headers: raw rows typed, trimmed and hashed, one row per raw row.
-SELECT order_id, customer_id, ordered_at, order_status, currency_code, subtotal_amount, discount_amount, tax_amount, shipping_amount, total_amount, updated_at, source_system, delivery_date, md5(concat_ws('||',
-        COALESCE(CAST(order_id AS VARCHAR), '<null>'),
-        COALESCE(CAST(customer_id AS VARCHAR), '<null>'),
-        COALESCE(CAST(order_status AS VARCHAR), '<null>'),
-        COALESCE(CAST(currency_code AS VARCHAR), '<null>'),
-        COALESCE(CAST(source_system AS VARCHAR), '<null>'),
-        COALESCE(CAST(subtotal_amount AS VARCHAR), '<null>'),
-        COALESCE(CAST(discount_amount AS VARCHAR), '<null>'),
-        COALESCE(CAST(tax_amount AS VARCHAR), '<null>'),
-        COALESCE(CAST(shipping_amount AS VARCHAR), '<null>'),
-        COALESCE(CAST(total_amount AS VARCHAR), '<null>'),
-        COALESCE(CAST(ordered_at AS VARCHAR), '<null>'))) AS _record_hash,
+SELECT order_id, customer_id, ordered_at, order_status, currency_code, subtotal_amount, discount_amount, tax_amount, shipping_amount, total_amount, updated_at, source_system, delivery_date, md5(concat(
+        COALESCE(length(CAST(order_id AS VARCHAR)) || ':' || CAST(order_id AS VARCHAR), '-'),
+        COALESCE(length(CAST(customer_id AS VARCHAR)) || ':' || CAST(customer_id AS VARCHAR), '-'),
+        COALESCE(length(CAST(order_status AS VARCHAR)) || ':' || CAST(order_status AS VARCHAR), '-'),
+        COALESCE(length(CAST(currency_code AS VARCHAR)) || ':' || CAST(currency_code AS VARCHAR), '-'),
+        COALESCE(length(CAST(source_system AS VARCHAR)) || ':' || CAST(source_system AS VARCHAR), '-'),
+        COALESCE(length(CAST(subtotal_amount AS VARCHAR)) || ':' || CAST(subtotal_amount AS VARCHAR), '-'),
+        COALESCE(length(CAST(discount_amount AS VARCHAR)) || ':' || CAST(discount_amount AS VARCHAR), '-'),
+        COALESCE(length(CAST(tax_amount AS VARCHAR)) || ':' || CAST(tax_amount AS VARCHAR), '-'),
+        COALESCE(length(CAST(shipping_amount AS VARCHAR)) || ':' || CAST(shipping_amount AS VARCHAR), '-'),
+        COALESCE(length(CAST(total_amount AS VARCHAR)) || ':' || CAST(total_amount AS VARCHAR), '-'),
+        COALESCE(length(CAST(ordered_at AS VARCHAR)) || ':' || CAST(ordered_at AS VARCHAR), '-'))) AS _record_hash,
     _source_file_name, _source_file_row_number, _loaded_at
 FROM (
     SELECT

@@ -1,12 +1,12 @@
 -- stg_order_lines: raw rows typed, trimmed and hashed, one row per raw row.
-SELECT order_line_id, order_id, product_id, quantity, unit_price, line_discount_amount, line_total_amount, updated_at, delivery_date, md5(concat_ws('||',
-        COALESCE(CAST(order_line_id AS VARCHAR), '<null>'),
-        COALESCE(CAST(order_id AS VARCHAR), '<null>'),
-        COALESCE(CAST(product_id AS VARCHAR), '<null>'),
-        COALESCE(CAST(quantity AS VARCHAR), '<null>'),
-        COALESCE(CAST(unit_price AS VARCHAR), '<null>'),
-        COALESCE(CAST(line_discount_amount AS VARCHAR), '<null>'),
-        COALESCE(CAST(line_total_amount AS VARCHAR), '<null>'))) AS _record_hash,
+SELECT order_line_id, order_id, product_id, quantity, unit_price, line_discount_amount, line_total_amount, updated_at, delivery_date, md5(concat(
+        COALESCE(length(CAST(order_line_id AS VARCHAR)) || ':' || CAST(order_line_id AS VARCHAR), '-'),
+        COALESCE(length(CAST(order_id AS VARCHAR)) || ':' || CAST(order_id AS VARCHAR), '-'),
+        COALESCE(length(CAST(product_id AS VARCHAR)) || ':' || CAST(product_id AS VARCHAR), '-'),
+        COALESCE(length(CAST(quantity AS VARCHAR)) || ':' || CAST(quantity AS VARCHAR), '-'),
+        COALESCE(length(CAST(unit_price AS VARCHAR)) || ':' || CAST(unit_price AS VARCHAR), '-'),
+        COALESCE(length(CAST(line_discount_amount AS VARCHAR)) || ':' || CAST(line_discount_amount AS VARCHAR), '-'),
+        COALESCE(length(CAST(line_total_amount AS VARCHAR)) || ':' || CAST(line_total_amount AS VARCHAR), '-'))) AS _record_hash,
     _source_file_name, _source_file_row_number, _loaded_at
 FROM (
     SELECT

@@ -1,13 +1,13 @@
 -- stg_products: raw rows typed, trimmed and hashed, one row per raw row.
-SELECT product_id, sku, product_name, category, brand, list_price, unit_cost, is_active, updated_at, delivery_date, md5(concat_ws('||',
-        COALESCE(CAST(product_id AS VARCHAR), '<null>'),
-        COALESCE(CAST(sku AS VARCHAR), '<null>'),
-        COALESCE(CAST(product_name AS VARCHAR), '<null>'),
-        COALESCE(CAST(category AS VARCHAR), '<null>'),
-        COALESCE(CAST(brand AS VARCHAR), '<null>'),
-        COALESCE(CAST(list_price AS VARCHAR), '<null>'),
-        COALESCE(CAST(unit_cost AS VARCHAR), '<null>'),
-        COALESCE(CAST(is_active AS VARCHAR), '<null>'))) AS _record_hash,
+SELECT product_id, sku, product_name, category, brand, list_price, unit_cost, is_active, updated_at, delivery_date, md5(concat(
+        COALESCE(length(CAST(product_id AS VARCHAR)) || ':' || CAST(product_id AS VARCHAR), '-'),
+        COALESCE(length(CAST(sku AS VARCHAR)) || ':' || CAST(sku AS VARCHAR), '-'),
+        COALESCE(length(CAST(product_name AS VARCHAR)) || ':' || CAST(product_name AS VARCHAR), '-'),
+        COALESCE(length(CAST(category AS VARCHAR)) || ':' || CAST(category AS VARCHAR), '-'),
+        COALESCE(length(CAST(brand AS VARCHAR)) || ':' || CAST(brand AS VARCHAR), '-'),
+        COALESCE(length(CAST(list_price AS VARCHAR)) || ':' || CAST(list_price AS VARCHAR), '-'),
+        COALESCE(length(CAST(unit_cost AS VARCHAR)) || ':' || CAST(unit_cost AS VARCHAR), '-'),
+        COALESCE(length(CAST(is_active AS VARCHAR)) || ':' || CAST(is_active AS VARCHAR), '-'))) AS _record_hash,
     _source_file_name, _source_file_row_number, _loaded_at
 FROM (
     SELECT

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -48,7 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this setting names storage every executor can reach, and all stored
     tables and stream checkpoints go beneath it. Only when it is unset (a laptop or a
-    test) is a fresh local folder created and registered as the checkpoint folder.
+    test) is a fresh local folder created and registered as the checkpoint folder; on a
+    cluster that is an error, since executors wouldn't see each other's files.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -58,6 +60,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     local = tempfile.mkdtemp(prefix="quayside-")
     sc.setCheckpointDir(local)
     return local

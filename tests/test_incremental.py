@@ -52,3 +52,14 @@ def test_merge_report_counts(spark):
     first = {r.table_name: r for r in report.filter(F.col("refresh_date") == dt.date(2025, 6, 2)).collect()}
     assert first["fct_order_lines"].rows_inserted == 1 and first["dim_customer"].rows_inserted == 2
     assert report.count() == 3 * 7
+
+
+def test_late_first_refresh_holds_every_fact(spark):
+    raw = made_up_raw(spark)
+    store = TableStore(spark, label="test-late-start")
+    incremental.apply_refresh(spark, raw, store, incremental.refresh_points(raw)[-1])
+    full = Warehouse(spark, raw)
+    for name in ["fct_order_lines", "fct_orders", "fct_inventory_snapshot"]:
+        stamps = ["_inserted_at", "_updated_at"]
+        stored, expected = store.read(name).drop(*stamps), full.gold(name).drop(*stamps)
+        assert sorted(map(str, stored.collect())) == sorted(map(str, expected.select(stored.columns).collect())), name
