@@ -43,7 +43,8 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with their token ids, token count, and whether the ids decode to the text."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    tokens = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    # Stored in between, so that encoders and decoders don't hold memory at the same time.
+    tokens = byte_bpe.decode(stored(byte_bpe.encode(docs, ranks), "token-ids"), ranks)
     return tokens.select(
         *docs.columns,
         "token_ids",

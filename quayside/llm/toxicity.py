@@ -140,7 +140,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int
         return texts.map(terms)
 
     rows = labelled_texts(docs, labels, label, max_rows).select(hashed("text").alias("terms"), "label").toPandas()
-    return train([np.asarray(x, dtype=np.int64) for x in rows["terms"]], rows["label"].to_numpy(dtype=float))
+    return train([np.asarray(x, dtype=np.int32) for x in rows["terms"]], rows["label"].to_numpy(dtype=float))
 
 
 def score(docs: DataFrame, model: FactorizationMachine, to: str = "score") -> DataFrame:
