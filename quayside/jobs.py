@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.plans import acceptance, approx, build, constraints, history, incremental, quality, reports
+from quayside.plans import acceptance, approx, build, constraints, facts, history, incremental, quality, reports
 from quayside.plans.store import TableStore
 from quayside.plans.warehouse import DERIVED_MODELS, Warehouse
 from quayside.session import apply_settings
@@ -141,18 +141,19 @@ def fct_inventory_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def rpt_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     """Daily sales by brand and category."""
     w = warehouse(spark, root)
-    return reports.rpt_daily_sales(w.fct_order_lines, w.dim_product, w.dim_date)
+    return reports.rpt_daily_sales(w.lines_with(products=True), w.dim_product, w.dim_date)
 
 
 def rpt_inventory_position(spark: SparkSession, root: str) -> DataFrame:
     """Stock rows at the latest snapshot date with product attributes."""
     w = warehouse(spark, root)
-    return reports.rpt_inventory_position(w.fct_inventory_snapshot, w.dim_product)
+    latest = reports.latest_snapshot(w.inventory_current)
+    return reports.stock_position(facts.fct_inventory_snapshot(latest, w.dim_product, w.at), w.dim_product)
 
 
 def daily_sales_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per order date sales summary."""
-    return reports.daily_sales_summary(warehouse(spark, root).fct_order_lines)
+    return reports.daily_sales_summary(warehouse(spark, root).lines_with(products=True))
 
 
 def sales_by_brand_category(spark: SparkSession, root: str) -> DataFrame:
@@ -162,19 +163,19 @@ def sales_by_brand_category(spark: SparkSession, root: str) -> DataFrame:
 
 def orders_by_status(spark: SparkSession, root: str) -> DataFrame:
     """Orders, money and reconciliation per order status."""
-    return reports.orders_by_status(warehouse(spark, root).fct_orders)
+    return reports.orders_by_status(warehouse(spark, root).orders_with_lines())
 
 
 def customer_tier_then_vs_now(spark: SparkSession, root: str) -> DataFrame:
     """Loyalty tiers when ordering against the tier today."""
     w = warehouse(spark, root)
-    return reports.customer_tier_then_vs_now(w.fct_order_lines, w.dim_customer)
+    return reports.customer_tier_then_vs_now(w.lines_with(customers=True), w.dim_customer)
 
 
 def top_products(spark: SparkSession, root: str, n: int = reports.TOP_N) -> DataFrame:
     """Top products by active net sales."""
     w = warehouse(spark, root)
-    return reports.top_products(w.fct_order_lines, w.dim_product, n)
+    return reports.top_products(w.lines_with(products=True), w.dim_product, n)
 
 
 def inventory_by_location(spark: SparkSession, root: str) -> DataFrame:
@@ -189,7 +190,7 @@ def inventory_by_brand_category(spark: SparkSession, root: str) -> DataFrame:
 
 def inventory_movement(spark: SparkSession, root: str) -> DataFrame:
     """Stock rows that moved since their previous snapshot."""
-    return reports.inventory_movement(warehouse(spark, root).fct_inventory_snapshot)
+    return reports.inventory_movement(warehouse(spark, root).inventory_current)
 
 
 def stock_attention(spark: SparkSession, root: str,
@@ -200,7 +201,7 @@ def stock_attention(spark: SparkSession, root: str,
 
 def subtotal_convention(spark: SparkSession, root: str) -> DataFrame:
     """Subtotal convention of each discounted order."""
-    return reports.subtotal_convention(warehouse(spark, root).fct_orders)
+    return reports.subtotal_convention(warehouse(spark, root).orders_with_lines())
 
 
 def trace_record(spark: SparkSession, root: str, order_ids: list[str] | None = None) -> DataFrame:
@@ -259,12 +260,12 @@ def dq_inventory_available_mismatch(spark: SparkSession, root: str) -> DataFrame
 
 def dq_header_lines_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Orders not reconciled to their lines."""
-    return quality.dq_header_lines_mismatch(warehouse(spark, root).fct_orders)
+    return quality.dq_header_lines_mismatch(warehouse(spark, root).orders_with_lines())
 
 
 def dq_header_subtotal_inconsistent(spark: SparkSession, root: str) -> DataFrame:
     """Orders whose subtotal matches neither line gross nor line net."""
-    return quality.dq_header_subtotal_inconsistent(warehouse(spark, root).fct_orders)
+    return quality.dq_header_subtotal_inconsistent(warehouse(spark, root).orders_with_lines())
 
 
 def dq_unknown_dimension_member(spark: SparkSession, root: str) -> DataFrame:
@@ -276,12 +277,12 @@ def dq_unknown_dimension_member(spark: SparkSession, root: str) -> DataFrame:
 def dq_order_before_customer_created(spark: SparkSession, root: str) -> DataFrame:
     """Orders placed before their customer was created."""
     w = warehouse(spark, root)
-    return quality.dq_order_before_customer_created(w.fct_orders, w.dim_customer)
+    return quality.dq_order_before_customer_created(w.order_headers(), w.dim_customer)
 
 
 def dq_cancelled_order_with_amount(spark: SparkSession, root: str) -> DataFrame:
     """Cancelled orders that keep a non-zero total."""
-    return quality.dq_cancelled_order_with_amount(warehouse(spark, root).fct_orders)
+    return quality.dq_cancelled_order_with_amount(warehouse(spark, root).order_headers())
 
 
 def dq_deleted_in_source(spark: SparkSession, root: str) -> DataFrame:
@@ -432,12 +433,12 @@ def incremental_drift_order_lines(spark: SparkSession, root: str) -> DataFrame:
 # Approximate aggregates ------------------------------------------------------------------
 def approx_daily_distinct_orders(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct active orders and customers per day."""
-    return approx.approx_daily_distinct_orders(warehouse(spark, root).fct_order_lines)
+    return approx.approx_daily_distinct_orders(warehouse(spark, root).lines_with())
 
 
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate order value quantiles per day."""
-    return approx.approx_order_value_quantiles(warehouse(spark, root).fct_order_lines)
+    return approx.approx_order_value_quantiles(warehouse(spark, root).lines_with())
 
 
 def acceptance_checks(spark: SparkSession, root: str) -> DataFrame:
@@ -448,7 +449,7 @@ def acceptance_checks(spark: SparkSession, root: str) -> DataFrame:
 # Further reports -------------------------------------------------------------------------
 def sales_by_source_system(spark: SparkSession, root: str) -> DataFrame:
     """Daily active orders and line net sales per source system."""
-    return reports.sales_by_source_system(warehouse(spark, root).fct_orders)
+    return reports.sales_by_source_system(warehouse(spark, root).orders_with_lines())
 
 
 def late_arriving_orders(spark: SparkSession, root: str) -> DataFrame:

@@ -109,7 +109,8 @@ def as_of_join(
     ``hot`` (one column ``__hot_key``, see ``hot_keys``) lists keys holding so many fact
     rows that one task should not join them all: their fact rows are spread over
     ``salts`` buckets by a hash of the row (deterministic, so a retried task sees the same
-    split) and their few intervals are repeated once per bucket.
+    split) and their few intervals are repeated once per bucket. Rows without a key, which match
+    nothing, are spread the same way.
     """
     resolved = winning_intervals(dim, dim_key, take, version, prefix=prefix)
     if hot is None:
@@ -130,7 +131,8 @@ def as_of_join(
     probe = fact.withColumn("__at", at).join(hot, F.col(fact_key) == F.col("__hot_key"), "left")
     row_bucket = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(buckets))
     probe = probe.withColumn(
-        "__salt", F.when(F.col("__hot_key").isNotNull(), row_bucket).otherwise(F.lit(0))
+        "__salt",
+        F.when(F.col("__hot_key").isNotNull() | F.col(fact_key).isNull(), row_bucket).otherwise(F.lit(0)),
     ).drop("__hot_key")
 
     marked = resolved.join(hot, F.col("__k") == F.col("__hot_key"), "left")

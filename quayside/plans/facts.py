@@ -40,6 +40,14 @@ def _known_versions(dim: DataFrame) -> DataFrame:
     return dim.filter(F.col(dim.columns[0]) != UNKNOWN_KEY)
 
 
+def _version_in_effect(rows: DataFrame, dim: DataFrame | None, key: str, at: F.Column, take: list[str],
+                       hot: DataFrame | None) -> DataFrame:
+    """Join the version in effect at ``at``, or fill its columns with NULL when ``dim`` is None."""
+    if dim is None:
+        return rows.withColumns({f"__d_{c}": F.lit(None).cast("string") for c in take})
+    return as_of_join(rows, _known_versions(dim), key, at, key, take, hot=hot)
+
+
 def _is_cancelled(status: F.Column) -> F.Column:
     return F.coalesce(status == "CANCELLED", F.lit(False))
 
@@ -47,8 +55,8 @@ def _is_cancelled(status: F.Column) -> F.Column:
 def fct_order_lines(
     lines_current: DataFrame,
     orders_current: DataFrame,
-    dim_customer: DataFrame,
-    dim_product: DataFrame,
+    dim_customer: DataFrame | None,
+    dim_product: DataFrame | None,
     at: dt.datetime,
     hot_customers: DataFrame | None = None,
     hot_products: DataFrame | None = None,
@@ -56,7 +64,8 @@ def fct_order_lines(
     """One row per current order line, with its header and the versions at order time.
 
     ``hot_customers`` / ``hot_products`` (from ``operators.asof.hot_keys``) name keys whose
-    lines are split across tasks in the as-of joins.
+    lines are split across tasks in the as-of joins. A dimension that is None is not joined, and
+    the columns that need it are absent.
     """
     headers = orders_current.select(
         F.col("order_id").alias("__h_order_id"),
@@ -74,13 +83,11 @@ def fct_order_lines(
         "__h_order_id"
     )
     order_time = F.col("ordered_at")
-    with_customer = as_of_join(
-        with_header, _known_versions(dim_customer), "customer_id", order_time, "customer_id",
-        ["customer_key"], hot=hot_customers,
+    with_customer = _version_in_effect(
+        with_header, dim_customer, "customer_id", order_time, ["customer_key"], hot_customers
     )
-    with_product = as_of_join(
-        with_customer, _known_versions(dim_product), "product_id", order_time, "product_id",
-        ["product_key", "unit_cost"], hot=hot_products,
+    with_product = _version_in_effect(
+        with_customer, dim_product, "product_id", order_time, ["product_key", "unit_cost"], hot_products
     )
     cost = F.col("quantity") * F.col("__d_unit_cost")
     net = F.col("line_total_amount")
@@ -105,7 +112,10 @@ def fct_order_lines(
         (net - cost).alias("margin_amount"),
         F.greatest("__l_loaded_at", "__h_loaded_at").alias("_source_loaded_at"),
     )
-    return stamp(out, at)
+    absent = ["customer_key"] if dim_customer is None else []
+    if dim_product is None:
+        absent += ["product_key", "cost_amount", "margin_amount"]
+    return stamp(out.drop(*absent), at)
 
 
 def line_rollups(lines_current: DataFrame) -> DataFrame:
@@ -129,18 +139,20 @@ def line_rollups(lines_current: DataFrame) -> DataFrame:
 def fct_orders(
     orders_current: DataFrame,
     lines_current: DataFrame,
-    dim_customer: DataFrame,
+    dim_customer: DataFrame | None,
     at: dt.datetime,
     hot_customers: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per current order header, with line roll-ups and the customer version at order time."""
+    """One row per current order header, with line roll-ups and the customer version at order time.
+
+    Without ``dim_customer`` no customer is joined, and ``customer_key`` is absent.
+    """
     rollups = line_rollups(lines_current)
     joined = orders_current.join(
         rollups, orders_current["order_id"] == rollups["__r_order_id"], "left"
     ).drop("__r_order_id")
-    with_customer = as_of_join(
-        joined, _known_versions(dim_customer), "customer_id", F.col("ordered_at"), "customer_id",
-        ["customer_key"], hot=hot_customers,
+    with_customer = _version_in_effect(
+        joined, dim_customer, "customer_id", F.col("ordered_at"), ["customer_key"], hot_customers
     )
     reconciled = F.coalesce(
         (F.col("subtotal_amount") - F.col("discount_amount")) == F.col("lines_net_amount"),
@@ -169,7 +181,14 @@ def fct_orders(
         reconciled.alias("is_reconciled"),
         F.greatest("_loaded_at", "__lines_loaded_at").alias("_source_loaded_at"),
     )
-    return stamp(out, at)
+    return stamp(out if dim_customer is not None else out.drop("customer_key"), at)
+
+
+def order_headers(orders_current: DataFrame) -> DataFrame:
+    """The columns of the order fact that its header alone gives."""
+    return orders_current.withColumns({
+        "order_date": F.to_date("ordered_at"), "is_cancelled": _is_cancelled(F.col("order_status")),
+    })
 
 
 def stock_time() -> F.Column:
@@ -185,9 +204,8 @@ def fct_inventory_snapshot(
     hot_products: DataFrame | None = None,
 ) -> DataFrame:
     """One row per current stock row, with the product version in effect and value at cost."""
-    with_product = as_of_join(
-        inventory_current, _known_versions(dim_product), "product_id", stock_time(), "product_id",
-        ["product_key", "unit_cost"], hot=hot_products,
+    with_product = _version_in_effect(
+        inventory_current, dim_product, "product_id", stock_time(), ["product_key", "unit_cost"], hot_products
     )
     out = with_product.select(
         "inventory_snapshot_id",

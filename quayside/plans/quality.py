@@ -371,9 +371,9 @@ def dq_issues(layers) -> DataFrame:
         dq_order_total_mismatch(w.orders_current),
         dq_line_total_mismatch(w.order_lines_current),
         dq_inventory_available_mismatch(w.inventory_current),
-        raise_issues(w.fct_orders, order_fact_issues()),
+        raise_issues(w.orders_with_lines(), order_fact_issues()),
         dq_unknown_dimension_member(w.fct_order_lines, w.fct_inventory_snapshot),
-        dq_order_before_customer_created(w.fct_orders, w.dim_customer),
+        dq_order_before_customer_created(w.order_headers(), w.dim_customer),
         dq_deleted_in_source(w.dim_customer, w.dim_product),
     ]
     return in_order(_union([p.select(*ISSUE_COLUMNS) for p in parts]))

@@ -78,21 +78,25 @@ def rpt_daily_sales(fct_order_lines: DataFrame, dim_product: DataFrame, dim_date
     )
 
 
-def latest_snapshot(fct_inventory_snapshot: DataFrame) -> DataFrame:
-    """Fact rows on the greatest snapshot date of the whole fact.
+def latest_snapshot(stock: DataFrame) -> DataFrame:
+    """Stock rows on the greatest snapshot date of the whole table.
 
     The maximum is a one-row aggregate broadcast as a constant. A location that skipped
     that date is absent.
     """
-    newest = fct_inventory_snapshot.agg(F.max("snapshot_date").alias("__latest"))
-    return fct_inventory_snapshot.join(
+    newest = stock.agg(F.max("snapshot_date").alias("__latest"))
+    return stock.join(
         F.broadcast(newest), F.col("snapshot_date") == F.col("__latest"), "inner"
     ).drop("__latest")
 
 
 def rpt_inventory_position(fct_inventory_snapshot: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Every stock row at the latest snapshot date with its product version's attributes."""
-    rows = latest_snapshot(fct_inventory_snapshot)
+    return stock_position(latest_snapshot(fct_inventory_snapshot), dim_product)
+
+
+def stock_position(rows: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Rows of the stock fact with their product version's attributes."""
     products = dim_product.select(
         F.col("product_key").alias("__p_key"),
         F.col("product_id").alias("__p_id"),
@@ -230,14 +234,14 @@ def inventory_by_brand_category(position: DataFrame) -> DataFrame:
     ).orderBy(F.col("value_at_cost").desc_nulls_last())
 
 
-def inventory_movement(fct_inventory_snapshot: DataFrame) -> DataFrame:
+def inventory_movement(stock: DataFrame) -> DataFrame:
     """Rows at the latest snapshot that are new or whose on-hand changed since the previous one.
 
     The previous on-hand of each (location, product) is its row with the next earlier
     snapshot date, found with a grouped ``max_by`` over earlier rows (combined map-side)
     instead of a window over every date.
     """
-    fact = fct_inventory_snapshot.select("snapshot_date", "location_id", "product_id", "on_hand_qty")
+    fact = stock.select("snapshot_date", "location_id", "product_id", "on_hand_qty")
     newest = fact.agg(F.max("snapshot_date").alias("__latest"))
     tagged = fact.crossJoin(F.broadcast(newest))
     current_rows = tagged.filter(F.col("snapshot_date") == F.col("__latest"))

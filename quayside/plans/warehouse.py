@@ -207,5 +207,30 @@ class Warehouse:
             self.inventory_current, self.dim_product, self.at,
             hot_products=hot_keys(self.stg_inventory, "product_id")), "fct_inventory_snapshot")
 
+    # Facts for reports that read few of their columns -------------------------------------
+    def _is_kept(self, name: str) -> bool:
+        return bool(name in self._stored or self.cache or self.materialize)
+
+    def lines_with(self, customers: bool = False, products: bool = False) -> DataFrame:
+        """The line fact, computed without the dimensions that aren't asked for."""
+        if self._is_kept("fct_order_lines"):
+            return self.fct_order_lines
+        return facts.fct_order_lines(
+            self.order_lines_current, self.orders_current, self.dim_customer if customers else None,
+            self.dim_product if products else None, self.at,
+            hot_customers=hot_keys(self.stg_order_headers, "customer_id") if customers else None,
+            hot_products=hot_keys(self.stg_order_lines, "product_id") if products else None,
+        )
+
+    def orders_with_lines(self) -> DataFrame:
+        """The order fact, computed without its customers."""
+        if self._is_kept("fct_orders"):
+            return self.fct_orders
+        return facts.fct_orders(self.orders_current, self.order_lines_current, None, self.at)
+
+    def order_headers(self) -> DataFrame:
+        """The order fact, computed without its lines and customers."""
+        return self.fct_orders if self._is_kept("fct_orders") else facts.order_headers(self.orders_current)
+
     def gold(self, name: str) -> DataFrame:
         return getattr(self, name)
