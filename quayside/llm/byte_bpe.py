@@ -146,9 +146,9 @@ def _chunks(texts: list[str], chars: int) -> Iterator[list[str]]:
 class Encoder:
     """Encodes texts, remembering the pieces that it has met."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, merger: Merger):
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.merger = Merger(ranks)
+        self.merger = merger
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -168,7 +168,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", to: str
 
     ``ranks`` is a published vocabulary of fixed size, sent once to each executor.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(Merger(ranks))
 
     @pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -181,11 +181,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", to: str
 
 def decode(tokens: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", to: str = "decoded") -> DataFrame:
     """Add ``to``: the bytes that the packed ids stand for."""
-    shared = tokens.sparkSession.sparkContext.broadcast(ranks)
+    shared = tokens.sparkSession.sparkContext.broadcast({rank: piece for piece, rank in ranks.items()})
 
     @pandas_udf("binary")
     def joined(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = {rank: piece for piece, rank in shared.value.items()}.__getitem__
+        token = shared.value.__getitem__
         for batch in batches:
             yield pd.Series([b"".join(map(token, np.frombuffer(x, "<u4").tolist())) for x in batch], dtype=object)
 

@@ -22,7 +22,7 @@ def test_ids_equal_those_of_tiktoken(ranks):
     texts = [t or "" for t in TEXTS] + ["".join(random.choices("ab cé's1!\n‍ ", k=40)) for _ in range(500)]
     known = tiktoken.Encoding("t", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     expected = [np.array(known.encode_ordinary(text), "<u4").tobytes() for text in texts]
-    assert byte_bpe.Encoder(ranks).encode(texts) == expected
+    assert byte_bpe.Encoder(byte_bpe.Merger(ranks)).encode(texts) == expected
 
 
 def test_round_trip_keeps_every_row_and_column(spark, ranks):
