@@ -29,6 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Characters encoded together, and encoded pieces remembered by a task. Both bound memory only.
 CHUNK_CHARS = 500_000
 REMEMBERED_PIECES = 150_000
+# Rows handed back to Spark together.
+ROWS_RETURNED = 1000
 # Bytes merged side by side: few enough to stay in a processor's cache.
 MERGED_BYTES = 1 << 15
 
@@ -179,19 +181,47 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", to: str
     return docs.withColumn(to, ids(F.coalesce(docs[f"`{text}`"].cast("string"), F.lit(""))))
 
 
+def decoder(ranks: dict[bytes, int]) -> dict[int, bytes]:
+    """Token bytes by id."""
+    return {rank: piece for piece, rank in ranks.items()}
+
+
+def decoded(ids: bytes, token: dict[int, bytes]) -> bytes:
+    """The bytes that packed ids stand for."""
+    return b"".join(map(token.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 def decode(tokens: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", to: str = "decoded") -> DataFrame:
     """Add ``to``: the bytes that the packed ids stand for."""
-    shared = tokens.sparkSession.sparkContext.broadcast({rank: piece for piece, rank in ranks.items()})
+    shared = tokens.sparkSession.sparkContext.broadcast(decoder(ranks))
 
     @pandas_udf("binary")
-    def joined(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = shared.value.__getitem__
-        for batch in batches:
-            yield pd.Series([b"".join(map(token, np.frombuffer(x, "<u4").tolist())) for x in batch], dtype=object)
+    def joined(packed: pd.Series) -> pd.Series:
+        return pd.Series([decoded(x, shared.value) for x in packed], dtype=object)
 
     return tokens.withColumn(to, joined(F.coalesce(tokens[f"`{ids}`"], F.lit(b""))))
 
 
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", to: str = "tokens") -> DataFrame:
+    """Add ``to``: a struct of the packed ids of each whole text (ids) and what they decode to (decoded).
+
+    Equal to ``encode`` and then ``decode``, but one Python process for each task does both, so an
+    executor needs half the memory.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((Merger(ranks), decoder(ranks)))
+
+    @pandas_udf("struct<ids:binary,decoded:binary>")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        merger, token = shared.value
+        encoder = Encoder(merger)
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_RETURNED):
+                packed = encoder.encode(batch.iloc[start : start + ROWS_RETURNED].tolist())
+                yield pd.DataFrame({"ids": packed, "decoded": [decoded(x, token) for x in packed]}, dtype=object)
+
+    return docs.withColumn(to, both(F.coalesce(docs[f"`{text}`"].cast("string"), F.lit(""))))
+
+
 def token_count(ids: Column) -> Column:
     """Number of packed ids."""
     return (F.octet_length(ids) / 4).cast("long")

@@ -78,12 +78,11 @@ def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token count of every document, and digests of its token ids and of the text they decode to."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
-    tokens = byte_bpe.encode(docs, ranks).select("doc_id", "token_ids")
-    return byte_bpe.decode(tokens, ranks).select(
+    return byte_bpe.round_trip(docs, ranks).select(
         "doc_id",
-        byte_bpe.token_count(F.col("token_ids")).alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        byte_bpe.token_count(F.col("tokens.ids")).alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -32,6 +32,13 @@ def test_round_trip_keeps_every_row_and_column(spark, ranks):
     assert all(bytes(r.decoded).decode() == (r.text or "") and r.decoded_by == "kept" for r in rows)
 
 
+def test_one_pass_equals_encoding_then_decoding(spark, ranks):
+    docs = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(TEXTS * 2)], "doc_id int, text string, ids string")
+    apart = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).select("doc_id", "ids", "token_ids", "decoded")
+    together = byte_bpe.round_trip(docs, ranks).select("doc_id", "ids", "tokens.ids", "tokens.decoded")
+    assert sorted(map(tuple, together.collect())) == sorted(map(tuple, apart.collect()))
+
+
 def test_empty_table_has_no_tokens(spark, ranks):
     assert byte_bpe.encode(spark.createDataFrame([], "text string"), ranks).count() == 0
 
