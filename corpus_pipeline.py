@@ -43,13 +43,11 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with their token ids, token count, and whether the ids decode to the text."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    # Stored in between, so that encoders and decoders don't hold memory at the same time.
-    tokens = byte_bpe.decode(stored(byte_bpe.encode(docs, ranks), "token-ids"), ranks)
-    return tokens.select(
+    return byte_bpe.round_trip(docs, ranks, to="_tokens").select(
         *docs.columns,
-        "token_ids",
-        byte_bpe.token_count(F.col("token_ids")).alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trip"),
+        F.col("_tokens.ids").alias("token_ids"),
+        byte_bpe.token_count(F.col("_tokens.ids")).alias("n_tokens"),
+        (F.col("_tokens.decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trip"),
     )
 
 
