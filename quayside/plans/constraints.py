@@ -114,6 +114,8 @@ DECLARED_TESTS: list[Test] = [
 
 GOLD_MODELS = {"dim_customer", "dim_product", "dim_location", "dim_date", "fct_order_lines",
                "fct_orders", "fct_inventory_snapshot"}
+# What the gold tables must pass before a refresh publishes them.
+REQUIRED_TESTS = [t for t in DECLARED_TESTS if t.severity == ERROR and t.model in GOLD_MODELS]
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -8,7 +8,8 @@ loaded by the end of ``p``. Each refresh:
 2. computes the facts against the *stored* dimensions and merges only rows loaded after
    the stored high-water mark, plus rows stored on the unknown member, which are retried
    so that a late dimension repairs them;
-3. appends calendar days after the stored maximum.
+3. appends calendar days after the stored maximum;
+4. runs the error-severity tests of the new tables and publishes them only if all pass.
 
 Merges keep ``_inserted_at`` and restamp ``_updated_at``. Each merged table is written as
 a new version, so replaying a refresh point changes nothing.
@@ -26,12 +27,12 @@ from pyspark.sql import functions as F
 from quayside.operators.asof import hot_keys
 from quayside.operators.history import scd2_from_snapshots
 from quayside.operators.merge import changed_rows, high_water_mark, merge_upsert
-from quayside.plans import facts, staging
+from quayside.plans import constraints, facts, staging
 from quayside.plans.current import inventory_snapshot_id
 from quayside.plans.dimensions import UNKNOWN_KEY
 from quayside.plans.history import CUSTOMER_HISTORY_COLUMNS
 from quayside.plans.store import MERGE_ACTION, TableStore, concurrently
-from quayside.plans.warehouse import GOLD_KEYS, Warehouse, utc_now
+from quayside.plans.warehouse import GOLD_KEYS, GOLD_TABLES, Warehouse, utc_now
 from quayside.streaming.current_state import (
     INVENTORY, ORDER_LINES, ORDERS, EpochTable, fold_state, state_aggregation, state_rows,
 )
@@ -249,22 +250,32 @@ def refresh_facts_from_state(spark: SparkSession, store: TableStore, point: dt.d
 
 
 def apply_refresh(spark: SparkSession, raw: dict[str, DataFrame], store: TableStore,
-                  point: dt.date, at: dt.datetime | None = None, from_state: bool = True) -> list[MergeCount]:
+                  point: dt.date, at: dt.datetime | None = None, from_state: bool = True,
+                  enforce: bool = True) -> list[MergeCount]:
     """One refresh: dimensions, calendar, then facts against the stored dimensions.
 
     By default the change feeds are folded into stored per-key state and only touched keys
     are recomputed (``from_state``); otherwise every model is recomputed from all rows
     loaded by ``point``. Both merge the same rows.
+
+    The new tables stay unpublished until they pass their error-severity tests. If one
+    fails, ``ConstraintFailure`` is raised and the store keeps the tables it had; apply the
+    corrected ``point`` again before any later one. ``enforce=False`` skips the tests.
     """
     at = at or utc_now()
     w = Warehouse(spark, raw, at=at, loaded_through=point)
-    counts = refresh_dimensions(w, store, point)
-    counts.append(refresh_calendar(spark, store, point, at))
+    draft = store.draft()
+    counts = refresh_dimensions(w, draft, point)
+    counts.append(refresh_calendar(spark, draft, point, at))
     if from_state:
-        current, arrived = fold_feed_states(spark, raw, store, point)
-        counts.extend(refresh_facts_from_state(spark, store, point, at, current, arrived))
+        current, arrived = fold_feed_states(spark, raw, draft, point)
+        counts.extend(refresh_facts_from_state(spark, draft, point, at, current, arrived))
     else:
-        counts.extend(refresh_facts(w, store, point))
+        counts.extend(refresh_facts(w, draft, point))
+    if enforce:
+        models = Warehouse(spark, raw, at=at, stored={name: draft.read(name) for name in GOLD_TABLES})
+        constraints.enforce(constraints.constraint_report(models, constraints.REQUIRED_TESTS))
+    store.publish(draft)
     return counts
 
 

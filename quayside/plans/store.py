@@ -8,6 +8,7 @@ refresh from stored files, never the whole chain.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -33,9 +34,22 @@ class TableStore:
         self.spark = spark
         self.root = root or new_run_dir(spark, label)
         self._versions: dict[str, int] = {}
+        # Newest number written per table, published or not. Drafts share it.
+        self._written: dict[str, int] = {}
         # Set once the fixed-range calendar has been merged into this store.
         self.holds_fixed_calendar = False
 
+    def draft(self) -> TableStore:
+        """The same tables, with writes that readers of this store don't see until ``publish``."""
+        draft = copy.copy(self)
+        draft._versions = dict(self._versions)
+        return draft
+
+    def publish(self, draft: TableStore) -> None:
+        """Make the versions that ``draft`` wrote the newest ones."""
+        self._versions = dict(draft._versions)
+        self.holds_fixed_calendar = draft.holds_fixed_calendar
+
     def path(self, name: str) -> str | None:
         version = self._versions.get(name)
         return None if version is None else f"{self.root}/{name}/v{version:04d}"
@@ -64,7 +78,7 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return the stored table."""
-        version = self._versions.get(name, -1) + 1
+        version = self._written[name] = self._written.get(name, -1) + 1
         path = f"{self.root}/{name}/v{version:04d}"
         df.write.mode("errorifexists").parquet(path)
         self._versions[name] = version

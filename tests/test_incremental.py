@@ -1,12 +1,14 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from quayside.plans import incremental
+from quayside.plans.constraints import ConstraintFailure
 from quayside.plans.store import TableStore
 from quayside.plans.warehouse import Warehouse
 
-from feeds_fixture import made_up_raw
+from feeds_fixture import load, made_up_raw
 
 
 def _by_key(df, key):
@@ -63,3 +65,25 @@ def test_late_first_refresh_holds_every_fact(spark):
         stamps = ["_inserted_at", "_updated_at"]
         stored, expected = store.read(name).drop(*stamps), full.gold(name).drop(*stamps)
         assert sorted(map(str, stored.collect())) == sorted(map(str, expected.select(stored.columns).collect())), name
+
+
+def test_bad_delivery_leaves_the_old_tables_until_it_is_corrected(spark):
+    raw = made_up_raw(spark)
+    store = TableStore(spark, label="test-bad-delivery")
+    incremental.apply_refresh(spark, raw, store, incremental.refresh_points(raw)[-1])
+    versions = {name: store.version(name) for name in ["dim_customer", "fct_orders", "fct_order_lines"]}
+
+    def delivered(ordered_at):  # a made-up order
+        row = ("O7", "C1", ordered_at, "PAID", "USD", "5.00", "0.00", "0.00", "0.00", "5.00", "2025-06-04T10:00:00Z",
+               "WEB", "order_headers/order_headers_2025-06-04_s000.csv", 1, load(4))
+        headers = raw["order_headers"]
+        return {**raw, "order_headers": headers.union(spark.createDataFrame([row], headers.schema))}
+
+    day = load(4).date()
+    with pytest.raises(ConstraintFailure, match="order_date"):
+        incremental.apply_refresh(spark, delivered("2925-06-04T10:00:00Z"), store, day)
+    assert {name: store.version(name) for name in versions} == versions
+    assert store.read("fct_orders").where("order_id = 'O7'").count() == 0
+
+    incremental.apply_refresh(spark, delivered("2025-06-04T10:00:00Z"), store, day)
+    assert store.read("fct_orders").where("order_id = 'O7'").count() == 1
