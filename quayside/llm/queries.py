@@ -34,11 +34,15 @@ URL_RULES = (
     url_rules.Rule("allow", "com", "/fr/"),
     url_rules.Rule("block", "com", "/de/"),
 )
-# Sites that are blocked wherever no rule above says otherwise.
+# Well-known advertising, tracking, adult and gambling sites, blocked where no rule above fits.
 BLOCKED_SITES = tuple(
-    url_rules.Rule("block", f"{name}.example.{top}", "", reported=False)
-    for name in ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
-    for top in ("com", "net", "org")
+    url_rules.Rule("block", host, "", reported=False)
+    for host in (
+        "2mdn.net", "adnxs.com", "adsrvr.org", "criteo.com", "doubleclick.net", "googlesyndication.com",
+        "outbrain.com", "popads.net", "pubmatic.com", "rubiconproject.com", "scorecardresearch.com", "taboola.com",
+        "chaturbate.com", "pornhub.com", "redtube.com", "xhamster.com", "xnxx.com", "xvideos.com", "youporn.com",
+        "888casino.com", "bet365.com", "betfair.com", "bwin.com", "pokerstars.com", "williamhill.com",
+    )
 )
 
 

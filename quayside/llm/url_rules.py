@@ -4,7 +4,8 @@ A rule names a host and the beginning of a path; it fits the host, its subdomain
 that begins so. The 64-bit xxHash of each rule is kept in one sorted file that every task maps
 into memory. A batch of addresses is cut into all host endings and path beginnings that a rule
 could have, and these are probed together by binary search; a hit counts only if the stored rule
-is the same text. The longest rule that fits decides, the longer host on ties.
+is the same text. The longest rule that fits decides, the longer host on ties. A block list can
+stand behind the rules: it is asked only about addresses that no rule fits, however long its entries.
 
 Defined results: an address that is NULL or has no ``://`` has an empty host and path, fits no
 rule and gets the default verdict; repeated rows are judged alike; result columns replace columns
@@ -31,7 +32,10 @@ VERDICT = "struct<host:string,path:string,rule:string,verdict:string>"
 
 
 class Rule(NamedTuple):
-    """``reported`` rules are named in the result; the others only give their verdict."""
+    """``reported`` rules are named in the result and decide first.
+
+    The others only give their verdict, and only where no reported rule fits.
+    """
 
     verdict: str
     host: str
@@ -42,6 +46,11 @@ class Rule(NamedTuple):
     def text(self) -> str:
         return self.host + self.path
 
+    @property
+    def rank(self) -> tuple[bool, int, int]:
+        """Of the rules that fit an address, the one with the highest rank decides."""
+        return self.reported, len(self.text), len(self.host)
+
 
 class DigestIndex:
     """Rules sorted by digest. The digests are mapped from a file, the rules' texts confirm them."""
@@ -54,7 +63,7 @@ class DigestIndex:
     @classmethod
     def build(cls, spark: SparkSession, rules: Sequence[Rule]) -> DigestIndex:
         """Write the sorted digests and let Spark hand the file to every executor, also later ones."""
-        first = {(rule.host, rule.path): rule for rule in reversed(rules)}
+        first = {(rule.host, rule.path): rule for rule in sorted(reversed(rules), key=lambda rule: rule.reported)}
         ordered = sorted(first.values(), key=lambda rule: xxhash.xxh64_intdigest(rule.text))
         digests = np.array([xxhash.xxh64_intdigest(rule.text) for rule in ordered], dtype=np.uint64)
         name = f"url-rules-{uuid.uuid4().hex}.npy"
@@ -97,10 +106,7 @@ def decide(addresses: Sequence[str | None], index: DigestIndex, digests: np.ndar
             place = int(at[k])
             while place < len(digests) and digests[place] == keys[k]:  # rules may share a digest
                 rule = index.rules[place]
-                rank = (len(rule.text), len(rule.host))
-                if (rule.host, rule.path) == (host, path) and (
-                    i not in best or rank > (len(best[i].text), len(best[i].host))
-                ):
+                if (rule.host, rule.path) == (host, path) and (i not in best or rule.rank > best[i].rank):
                     best[i] = rule
                 place += 1
     out = []

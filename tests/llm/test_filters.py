@@ -77,6 +77,19 @@ def test_longest_fitting_url_rule_decides(spark):
     assert {r.verdict for r in url_rules.judge(pages, []).collect()} == {"allow"}
 
 
+def test_block_list_decides_only_where_no_rule_fits(spark):
+    blocked = [url_rules.Rule("block", "long-name.shop.com", path, False) for path in ("", "/fr/")]
+    rules = [*blocked, url_rules.Rule("allow", "com", "/fr/"), url_rules.Rule("allow", "long-name.shop.com", "/fr/")]
+    urls = {
+        "https://www.long-name.shop.com/fr/1": ("long-name.shop.com/fr/", "allow"),
+        "https://www.long-name.shop.com/de/1": (None, "block"),
+    }
+    pages = spark.createDataFrame([(url,) for url in urls], "url string")
+    assert {r.url: (r.rule, r.verdict) for r in url_rules.judge(pages, rules).collect()} == urls
+    urls["https://www.long-name.shop.com/fr/1"] = ("com/fr/", "allow")
+    assert {r.url: (r.rule, r.verdict) for r in url_rules.judge(pages, rules[:3]).collect()} == urls
+
+
 @pytest.mark.parametrize(
     ("model", "label", "good", "bad"), [(quality, "quality", "calm words here", "A ## B ## | |"), (toxicity, "toxic", "you idiot there", "you there")]
 )
