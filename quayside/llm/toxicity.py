@@ -3,8 +3,9 @@
 A document is the set of its lower-cased words and of the first letters of its longer words,
 hashed to a fixed range. The model adds a weight for each term and, for each pair of terms,
 the product of their latent vectors, so that a pair such as an insult beside the mention of a
-group can weigh more than both terms alone. Terms whose presence says little about the label
-in the training rows get no weight.
+group can weigh more than both terms alone. All terms that occur in a few training rows are
+learned together under penalties, so a term may count by its pairs even if it is as common in
+both classes; those that the penalties bring to nothing are left out of a second, freer fit.
 
 Defined results: NULL and empty texts have no terms and get the score of the bias alone; a
 text counts whole; repeated rows get equal scores; a column that is already named as the
@@ -60,76 +61,71 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def telling_terms(found: list[np.ndarray], label: np.ndarray, most: int, least_z: float, ratio: float) -> np.ndarray:
-    """Hashed terms whose share of documents differs most between the classes, in standard errors.
+def descend(
+    rows: list[np.ndarray], label: np.ndarray, n_terms: int, factors: int, lasso: float, ridge: float, steps: int
+) -> np.ndarray:
+    """Weight (first column) and latent vector of each term, by logistic loss with Adam over shuffled batches.
 
-    A common word is a little more frequent in whichever class has the longer texts, so the
-    shares must also differ by the factor ``ratio``.
+    Term 0 is the bias and stands in every row. The penalties, ``lasso`` on weights and ``ridge`` on
+    latent vectors, are in standard errors of a term's slope, so that rare and common terms are held
+    to the same evidence.
     """
-    held = {value: np.zeros(TERM_RANGE, dtype=np.int32) for value in (0, 1)}
-    for row, value in zip(found, label):
-        held[int(value)][np.unique(row)] += 1
-    n = {value: max(1, (label == value).sum()) for value in (0, 1)}
-    often = np.flatnonzero(held[0] + held[1] >= 3)
-    held = {value: count[often] for value, count in held.items()}
-    share = (held[0] + held[1]) / (n[0] + n[1])
-    spread = np.sqrt(np.maximum(share * (1 - share) * (1 / n[0] + 1 / n[1]), 1e-12))
-    a, b = held[0] / n[0], held[1] / n[1]
-    telling = np.maximum(a, b) >= ratio * np.minimum(a, b)
-    z = np.where(telling, np.abs(a - b) / spread, 0)
-    best = np.argsort(-z, kind="stable")[:most]
-    return often[best[z[best] >= least_z]]
-
-
-def train(
-    found: list[np.ndarray],
-    label: np.ndarray,
-    factors: int = 4,
-    most_terms: int = 200,
-    least_z: float = 4.0,
-    ratio: float = 2.0,
-    passes: int = 40,
-    rate: float = 0.05,
-    shrink: float = 1e-4,
-) -> FactorizationMachine:
-    """Fit by logistic loss with Adam over shuffled batches of the rows."""
+    rng = np.random.default_rng(0)
+    values = rng.normal(0, 0.01, (n_terms, factors + 1)).astype(np.float32)
+    values[:, 0] = values[0] = 0
+    mean, square = np.zeros_like(values), np.zeros_like(values)
+    positive = label.sum()
+    share = np.bincount(np.concatenate(rows), minlength=n_terms) / len(rows)
+    error_size = (0.25 * np.sqrt(share * (1 / positive + 1 / (len(label) - positive)))).astype(np.float32)
+    error_size[0] = 0
+    # Both classes weigh the same in sum, so that a score of 0.5 doesn't depend on their sizes.
+    balance = np.where(label == 1, 0.5 / label.mean(), 0.5 / (1 - label.mean()))
+    batches = max(1, len(rows) // 500)
+    for step in range(steps):
+        if step % batches == 0:
+            dealt = np.array_split(rng.permutation(len(rows)), batches)
+        batch = dealt[step % batches]
+        size = np.array([len(rows[i]) for i in batch])
+        term = np.concatenate([rows[i] for i in batch])
+        start = np.cumsum(size) - size
+        held = values[term]
+        summed = np.add.reduceat(held, start, axis=0)
+        squares = np.add.reduceat(held[:, 1:] ** 2, start, axis=0)
+        raw = summed[:, 0] + (summed[:, 1:] ** 2 - squares).sum(axis=1) / 2
+        error = (_sigmoid(raw) - label[batch]) * balance[batch] / len(batch)
+        by_row = error[:, None] * np.column_stack([np.ones(len(batch)), summed[:, 1:]])
+        slope = np.stack([np.bincount(term, np.repeat(column, size), n_terms) for column in by_row.T], axis=1)
+        slope[:, 1:] += (ridge * error_size[:, None] - slope[:, :1]) * values[:, 1:]
+        slope[0, 1:] = 0
+        mean += 0.1 * (slope - mean)
+        square += 0.001 * (slope**2 - square)
+        pace = 0.05 * (1 - step / steps) / (np.sqrt(square / (1 - 0.999 ** (step + 1))) + 1e-4)
+        values -= pace * mean / (1 - 0.9 ** (step + 1))
+        weight = values[:, 0]
+        values[:, 0] = np.sign(weight) * np.maximum(np.abs(weight) - lasso * error_size * pace[:, 0], 0)
+    return values
+
+
+def train(found: list[np.ndarray], label: np.ndarray, factors: int = 4, least_rows: int = 5) -> FactorizationMachine:
+    """Fit all terms of at least ``least_rows`` rows under strong penalties, then what is left of them under weak ones."""
     slot = np.zeros(TERM_RANGE, dtype=np.int32)
     if len(set(label.tolist())) < 2:
         return FactorizationMachine(slot, -np.inf, np.zeros(1), np.zeros((1, factors)))
-    kept = telling_terms(found, label, most_terms, least_z, ratio)
-    slot[kept] = np.arange(1, len(kept) + 1)
-    present = np.zeros((len(found), len(kept) + 1), dtype=np.float32)
-    for i, row in enumerate(found):
-        present[i, slot[row]] = 1
-    present[:, 0] = 1  # the bias
-
-    rng = np.random.default_rng(0)
-    weight = np.zeros(len(kept) + 1, dtype=np.float32)
-    latent = rng.normal(0, 0.01, (len(kept) + 1, factors)).astype(np.float32)
-    latent[0] = 0
-    moments = [[np.zeros_like(p), np.zeros_like(p)] for p in (weight, latent)]
-    # Both classes weigh the same in sum, so that a score of 0.5 doesn't depend on their sizes.
-    share = np.where(label == 1, 0.5 / label.mean(), 0.5 / (1 - label.mean()))
-    step = 0
-    for _ in range(passes):
-        for rows in np.array_split(rng.permutation(len(found)), max(1, len(found) // 500)):
-            x, step = present[rows], step + 1
-            summed = x @ latent
-            raw = x @ weight + (summed**2 - x @ latent**2).sum(axis=1) / 2
-            error = ((_sigmoid(raw) - label[rows]) * share[rows] / len(rows)).astype(np.float32)
-            by_term = x.T @ error
-            slopes = (
-                by_term + shrink * weight,
-                x.T @ (error[:, None] * summed) - by_term[:, None] * latent + shrink * latent,
-            )
-            slopes[1][0] = 0
-            for values, slope, (mean, square) in zip((weight, latent), slopes, moments):
-                mean += 0.1 * (slope - mean)
-                square += 0.001 * (slope**2 - square)
-                values -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    bias = float(weight[0])
-    weight[0] = 0
-    return FactorizationMachine(slot, bias, weight, latent)
+    found = [np.unique(row) for row in found]
+    kept = np.flatnonzero(np.bincount(np.concatenate(found), minlength=TERM_RANGE) >= least_rows)
+
+    def fitted(lasso: float, ridge: float, steps: int) -> np.ndarray:
+        slot[:] = 0
+        slot[kept] = np.arange(1, len(kept) + 1)
+        rows = [np.concatenate(([0], terms[terms > 0])) for terms in (slot[row] for row in found)]
+        return descend(rows, label, len(kept) + 1, factors, lasso, ridge, steps)
+
+    values = fitted(lasso=1.5, ridge=60, steps=700)[1:]
+    kept = kept[(values[:, 0] != 0) | (np.abs(values[:, 1:]).max(axis=1) > 0.05)]
+    values = fitted(lasso=0.1, ridge=1, steps=900)
+    bias = float(values[0, 0])
+    values[0] = 0
+    return FactorizationMachine(slot, bias, values[:, 0], values[:, 1:])
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = 12_000) -> FactorizationMachine:

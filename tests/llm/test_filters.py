@@ -1,5 +1,6 @@
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,3 +104,13 @@ def test_classifiers_learn_and_take_odd_rows(spark, model, label, good, bad):
     assert all((r.score >= 0.5) == bool(r.doc_id % 2) for r in scored if r.doc_id < 120)
     untrained = model.score(docs, model.fit(docs, labels.limit(0))).agg(F.min("score"), F.max("score")).first()
     assert untrained[0] == pytest.approx(untrained[1])
+
+
+def test_a_pair_of_words_can_be_toxic_where_neither_word_is():
+    # Made-up rows: 35 % of clean ones hold the insult, 55 % the group, and only toxic ones both.
+    rng = np.random.default_rng(3)
+    said = [["insult", "group"]] * 10 + [["insult"]] * 7 + [["group"]] * 11 + [[]] * 2
+    rows = [(said[i % 30], ["".join(rng.choice(list("abcdefgh"), 3)) for _ in range(15)]) for i in range(2400)]
+    found = [np.array(toxicity.terms(" ".join(words + filler))) for words, filler in rows]
+    model = toxicity.train(found, np.array([float(len(words) == 2) for words, _ in rows]))
+    assert model.score("insult group") > 0.5 > max(model.score("insult"), model.score("group"))
