@@ -10,6 +10,10 @@ Items are handled in blocks, so the vocabulary that a task holds stays bounded h
 benchmark is. A posting is left out only if no phrase could contain it: the unbroken stretch of
 benchmark terms around it is shorter than every window with that term.
 
+Edited passages are found by proximity: most terms of an item, in any order, within a span not much
+longer than the item. Every such span holds one of the item's rarest terms, so only the words
+around those are looked at.
+
 Defined results: NULL and empty texts have no words and match nothing, as document or item; an
 item shorter than a window is a window by itself; repeated documents are judged each by itself,
 and repeated items count once for each id; other columns are ignored.
@@ -17,6 +21,7 @@ and repeated items count once for each id; other columns are ignored.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -139,29 +144,31 @@ def _matches(docs: DataFrame, block: list, window: int) -> tuple[DataFrame, Data
     return index, found.select("row", "item_id", "first", "last")
 
 
+def _blocks(items: DataFrame) -> Iterator[list[tuple[str, list[bytes]]]]:
+    """(item_id, words) of all items that have words, in lists of bounded size; one empty list if there are none."""
+    block, chars, given = [], 0, False
+    for item in items.select(F.col("item_id").cast("string").alias("item_id"), "text").toLocalIterator():
+        if found := words(item["text"]):
+            block.append((item["item_id"], found))
+            chars += len(item["text"])
+            if chars >= BLOCK_CHARS:
+                yield block
+                block, chars, given = [], 0, True
+    if block or not given:
+        yield block
+
+
 def phrase_matches(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """One row per document: doc_id, n_words, n_hit (words inside a match) and items (ids, sorted as text).
 
     ``items`` has the columns item_id and text. The test set passes through the memory of the
     submitting process, a block at a time.
     """
-    totals, matches, block, chars = None, [], [], 0
-
-    def search() -> None:
-        nonlocal totals, block, chars
+    totals, matches = None, []
+    for block in _blocks(items):
         index, found = _matches(docs, block, window)
         totals = totals or index.select("row", "doc_id", "n_words")
         matches.append(found)
-        block, chars = [], 0
-
-    for item in items.select(F.col("item_id").cast("string").alias("item_id"), "text").toLocalIterator():
-        if found := words(item["text"]):
-            block.append((item["item_id"], found))
-            chars += len(item["text"])
-            if chars >= BLOCK_CHARS:
-                search()
-    if block or totals is None:
-        search()
     return _per_document(totals, matches)
 
 
@@ -185,3 +192,87 @@ def _per_document(totals: DataFrame, matches: list[DataFrame]) -> DataFrame:
         .withColumn("items", F.coalesce("items", F.array().cast("array<string>")))
         .drop("row")
     )
+
+
+class NearbyTerms:
+    """Items to be found by proximity; ``by_key`` lists under each key term the items that it leads to.
+
+    An item may lack ``missing`` of its distinct terms, so one of its ``missing + 1`` rarest is in every match.
+    """
+
+    def __init__(self, block: list[tuple[str, list[bytes]]], frequency: dict[bytes, int], share: float, stretch: float):
+        self.items = []
+        self.by_key: dict[bytes, list[int]] = {}
+        for number, (item_id, item) in enumerate(block):
+            terms = frozenset(item)
+            least = math.ceil(share * len(terms))
+            self.items.append((item_id, terms, least, math.ceil(stretch * len(item))))
+            for key in sorted(terms, key=lambda term: (frequency.get(term, 0), term))[: len(terms) - least + 1]:
+                self.by_key.setdefault(key, []).append(number)
+
+    def find(self, text: str) -> list[str]:
+        """Ids of the items whose terms stand near each other in the text."""
+        doc, found = words(text), set()
+        for at in [at for at, word in enumerate(doc) if word in self.by_key]:
+            for number in self.by_key[doc[at]]:
+                item_id, terms, least, span = self.items[number]
+                if item_id not in found:
+                    around = doc[max(0, at - span + 1) : at + span]
+                    if len(terms.intersection(around)) >= least and most_within(around, terms, span) >= least:
+                        found.add(item_id)
+        return sorted(found)
+
+
+def most_within(doc: list[bytes], terms: frozenset[bytes], span: int) -> int:
+    """The most distinct terms that any ``span`` consecutive words hold."""
+    held, most = Counter(), 0
+    for at, word in enumerate(doc):
+        if word in terms:
+            held[word] += 1
+        if at >= span and (gone := doc[at - span]) in terms:
+            held[gone] -= 1
+            if not held[gone]:
+                del held[gone]
+        most = max(most, len(held))
+    return most
+
+
+def _frequency(docs: DataFrame, block: list[tuple[str, list[bytes]]]) -> dict[bytes, int]:
+    """How often each term of the block occurs in the documents."""
+    shared = docs.sparkSession.sparkContext.broadcast(frozenset(word for _, item in block for word in item))
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                held.update(filter(shared.value.__contains__, words(text)))
+        yield pd.DataFrame({"term": list(held.keys()), "n": list(held.values())})
+
+    counts = docs.select("text").mapInPandas(counted, "term binary, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    return {bytes(row["term"]): row["n"] for row in counts.toLocalIterator()}
+
+
+def add_nearby_items(
+    docs: DataFrame, items: DataFrame, to: str = "nearby", share: float = 0.8, stretch: float = 1.25, least_words: int = 10
+) -> DataFrame:
+    """Add ``to``: ids of the items of which a ``share`` of the distinct terms stands within ``stretch`` item lengths.
+
+    Items with fewer than ``least_words`` distinct words are left to the phrase search, as so few stand
+    together by chance.
+    """
+    out = docs.withColumn(to, F.array().cast("array<string>"))
+    for block in _blocks(items):
+        if block := [(item_id, item) for item_id, item in block if len(set(item)) >= least_words]:
+            nearby = NearbyTerms(block, _frequency(docs, block), share, stretch)
+            out = out.withColumn(to, F.array_union(to, _finder(docs, nearby)(F.coalesce("text", F.lit("")))))
+    return out
+
+
+def _finder(docs: DataFrame, nearby: NearbyTerms):
+    shared = docs.sparkSession.sparkContext.broadcast(nearby)
+
+    @pandas_udf("array<string>")
+    def found(texts: pd.Series) -> pd.Series:
+        return texts.map(shared.value.find)
+
+    return found

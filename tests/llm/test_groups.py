@@ -94,3 +94,19 @@ def test_archives_store_equal_payloads_once(spark, tmp_path):
     assert bytes(rows[3].payload).decode() == big and rows[1].payload_bytes == len(big.encode())
     files = [gzip.open(io.BytesIO(p.read_bytes())).read() for p in (tmp_path / "warc").glob("part-*.gz")]
     assert sum(f.count("é".encode()) for f in files) == 100
+
+
+def test_edited_passages_are_found_by_proximity(spark):
+    # Made-up passage: every eighth word is changed, or a word is put in after every eighth.
+    item = [f"w{i}" for i in range(40)]
+    changed = [f"x{i}" if i % 8 == 0 else word for i, word in enumerate(item)]
+    longer = [part for i, word in enumerate(item) for part in ([word, "and"] if i % 8 == 0 else [word])]
+    apart = [part for word in item for part in (word, "and", "so")]
+    texts = [" ".join(["before"] * 30 + doc + ["after"] * 30) for doc in (changed, longer, apart, item[:25])] + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item)), (8, "before after"), (9, None)], "item_id long, text string")
+    exact = {r.doc_id: r.n_hit for r in decontamination.phrase_matches(docs, items.where("item_id = 7")).collect()}
+    assert exact[0] == exact[1] == 0
+    nearby = {r.doc_id: r.nearby for r in decontamination.add_nearby_items(docs, items).collect()}
+    assert nearby == {0: ["7"], 1: ["7"], 2: [], 3: [], 4: [], 5: []}
+    assert {r.doc_id for r in decontamination.add_nearby_items(docs, items.limit(0)).where("size(nearby) = 0").collect()} == set(range(6))
