@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from quayside.llm.examples import labelled_texts
+from quayside.llm.examples import labelled_texts, list_values
 
 SYMBOLS = "#*$%&|<>!"
 MEASURES = 7
@@ -88,9 +88,9 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: in
     def measured(texts: pd.Series) -> pd.Series:
         return texts.map(measures)
 
-    rows = labelled_texts(docs, labels, label, max_rows).select(measured("text").alias("x"), "label").toPandas()
-    x = np.array(rows["x"].tolist(), dtype=float).reshape(-1, MEASURES)
-    return train(x, rows["label"].to_numpy(dtype=float))
+    rows = labelled_texts(docs, labels, label, max_rows).select(measured("text").alias("x"), "label").toArrow()
+    x = np.array(list_values(rows["x"]), dtype=float).reshape(-1, MEASURES)
+    return train(x, rows["label"].to_numpy())
 
 
 def score(docs: DataFrame, model: Ranking, to: str = "score") -> DataFrame:

@@ -16,3 +16,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = f"{new_run_dir(df.sparkSession, label)}/table"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front as long as ``df`` has a column of that name."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from quayside.llm.examples import labelled_texts
+from quayside.llm.examples import labelled_texts, list_values
 
 TERM_RANGE = 1 << 20
 PREFIX_LETTERS = 5
@@ -135,8 +135,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int
     def hashed(texts: pd.Series) -> pd.Series:
         return texts.map(terms)
 
-    rows = labelled_texts(docs, labels, label, max_rows).select(hashed("text").alias("terms"), "label").toPandas()
-    return train([np.asarray(x, dtype=np.int32) for x in rows["terms"]], rows["label"].to_numpy(dtype=float))
+    rows = labelled_texts(docs, labels, label, max_rows).select(hashed("text").alias("terms"), "label").toArrow()
+    return train(list_values(rows["terms"]), rows["label"].to_numpy())
 
 
 def score(docs: DataFrame, model: FactorizationMachine, to: str = "score") -> DataFrame:

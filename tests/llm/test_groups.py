@@ -28,31 +28,51 @@ def _texts():
 
 
 def _expected(texts, size, percent):
-    sets = {}
-    for i, text in enumerate(texts):
+    number, sets = {}, []
+    for text in texts:
         w = (text or "").lower().split()
-        sets[i] = {tuple(w[k : k + size]) for k in range(max(1, len(w) - size + 1))} if w else set()
-    group = {i: i for i in sets}
-    for a, b in itertools.combinations(sets, 2):
-        if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0:
-            low, high = sorted((group[a], group[b]))
-            group = {i: low if g == high else g for i, g in group.items()}
-    return {i: (len(sets[i]), group[i]) for i in sets}
+        runs = {tuple(w[k : k + size]) for k in range(max(1, len(w) - size + 1))} if w else set()
+        sets.append(sum(1 << number.setdefault(run, len(number)) for run in runs))
+    group = list(range(len(sets)))
+    for (i, a), (k, b) in itertools.combinations(enumerate(sets), 2):
+        if 100 * (a & b).bit_count() >= percent * (a | b).bit_count() > 0 and group[i] != group[k]:
+            low, high = sorted((group[i], group[k]))
+            group = [low if g == high else g for g in group]
+    return {i: (a.bit_count(), group[i]) for i, a in enumerate(sets)}
+
+
+def _groups(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.groups(docs, words=2).collect()}
 
 
 def test_near_duplicates_equal_all_pairs(spark):
     texts = _texts()
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.groups(docs, words=2).collect()}
-    assert found == _expected(texts, 2, 80)
+    assert _groups(spark, texts) == _expected(texts, 2, 80)
+
+
+def test_a_large_group_of_edited_copies_equals_all_pairs(spark):
+    """Copies of one made-up text, some edited so much that only other copies, or none, are near enough."""
+    random.seed(5)
+    words = ["".join(random.choices("abcdefgh", k=4)) for _ in range(500)]
+    texts = [random.choices(words, k=100)]
+    for _ in range(2000):
+        copy = list(texts[0] if random.random() < 0.8 else random.choice(texts))
+        for _ in range(random.choice([2, 4, 8, 12])):
+            copy[random.randrange(len(copy))] = random.choice(words)
+        texts.append(copy)
+    texts = [" ".join(text) for text in texts]
+    expected = _expected(texts, 2, 80)
+    assert 50 < len({component for _, component in expected.values()}) < 1500
+    assert _groups(spark, texts) == expected
 
 
 def test_one_row_of_each_group_stays(spark):
     rows = [(2, "a b c d e f", 1), (1, "A b c d e f", 2), (1, "A b c d e f", 3), (3, None, 4), (None, "x y", 5), (4, "", 6)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, kept int")
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, kept int, row_key string")
     left = near_duplicates.without_copies(docs)
     assert left.columns == docs.columns
-    assert sorted((r.doc_id or 0) for r in left.collect()) == [0, 1, 3, 4]
+    assert sorted((r.doc_id or 0, r.row_key) for r in left.collect()) == [(0, "x"), (1, "x"), (3, "x"), (4, "x")]
     assert near_duplicates.without_copies(docs.limit(0)).count() == 0
 
 
