@@ -4,6 +4,10 @@ The stages run in order, each over all that the one before kept: toxic documents
 of each group of near-duplicates stays, documents that hold benchmark passages go, secrets are
 blanked out, and the rest is tokenised. Every stage takes and returns the columns of ``documents``;
 the last one adds the tokens.
+
+Defined results: documents with a NULL or empty text are clean, alike with nothing and have no tokens;
+rows that repeat an id but not the text are judged each by itself; of rows that repeat both one
+stays; other columns are passed through, but the token columns replace any of the same name.
 """
 
 from __future__ import annotations
@@ -14,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import byte_bpe, decontamination, near_duplicates, secret_scan, toxicity
-from quayside.llm.storage import stored
+from quayside.llm.storage import stored, unused_name
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below even odds."""
     model = toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score(docs, model, to="_toxicity").where("_toxicity < 0.5").select(docs.columns)
+    name = unused_name(docs, "toxicity")
+    return toxicity.score(docs, model, to=name).where(F.col(name) < 0.5).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,9 +36,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of ten words from the benchmark, and without an edited item of it."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = decontamination.phrase_matches(docs, benchmark)
-    kept = decontamination.add_nearby_items(docs, benchmark, to="_nearby").where(F.size("_nearby") == 0)
-    return kept.join(found.where("n_hit > 0").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    text_key, nearby = unused_name(docs, "text_key"), unused_name(docs, "nearby")
+    # Whether a row holds a passage depends on its text alone, so a hash of the text names it.
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = decontamination.phrase_matches(texts, benchmark).where("n_hit > 0").select(F.col("doc_id").alias(text_key))
+    kept = decontamination.add_nearby_items(docs, benchmark, to=nearby).where(F.size(nearby) == 0)
+    return kept.withColumn(text_key, F.xxhash64("text")).join(found.distinct(), text_key, "left_anti").select(docs.columns)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,12 +53,14 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with their token ids, token count, and whether the ids decode to the text."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return byte_bpe.round_trip(docs, ranks, to="_tokens").select(
-        *docs.columns,
-        F.col("_tokens.ids").alias("token_ids"),
-        byte_bpe.token_count(F.col("_tokens.ids")).alias("n_tokens"),
-        (F.col("_tokens.decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trip"),
-    )
+    pair = unused_name(docs, "tokens")
+    tokens = {
+        "token_ids": F.col(f"{pair}.ids"),
+        "n_tokens": byte_bpe.token_count(F.col(f"{pair}.ids")),
+        "round_trip": F.col(f"{pair}.decoded") == F.coalesce("text", F.lit("")).cast("binary"),
+    }
+    kept = [name for name in docs.columns if name.lower() not in tokens]
+    return byte_bpe.round_trip(docs, ranks, to=pair).select(*kept, *[value.alias(name) for name, value in tokens.items()])
 
 
 STAGES = [

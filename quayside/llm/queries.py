@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from quayside.llm import (
     byte_bpe,
     decontamination,
+    html_text,
     near_duplicates,
     quality,
+    resampling,
     secret_scan,
     text_rules,
     token_counts,
@@ -157,3 +159,15 @@ def page_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group of every document by word-pair similarity, and whether it is the one that stays."""
     return near_duplicates.groups(_table(spark, sf_dir, "documents"), words=2).drop("text_key")
+
+
+def document_resampling(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, those most like the benchmark's texts the likeliest."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return resampling.draw(docs, _table(spark, sf_dir, "benchmark").select("text"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = html_text.add_text(_table(spark, sf_dir, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
