@@ -147,12 +147,12 @@ def shared_lines(ours: Sequence[int], theirs: Sequence[int]) -> set[int]:
     return kept
 
 
-def template(ours: list[int], theirs: list[int] | None, sizes: list[int]) -> set[int]:
-    """Places of the lines that both pages share, unless these are nearly all of our text."""
+def template(ours: list[int], theirs: list[int] | None, sizes: list[int], chars: int) -> set[int]:
+    """Places of the lines that both pages share, unless these are nearly all of our page's ``chars``."""
     if theirs is None or not len(ours):
         return set()
     shared = shared_lines(ours, theirs)
-    return shared if sum(sizes[place] for place in shared) <= SAME_PAGE_SHARE * sum(sizes) else set()
+    return shared if sum(sizes[place] for place in shared) <= SAME_PAGE_SHARE * chars else set()
 
 
 def add_text(pages: DataFrame, to: str = "text") -> DataFrame:
@@ -169,11 +169,13 @@ def add_text(pages: DataFrame, to: str = "text") -> DataFrame:
         return pd.DataFrame(rows, columns=["host", "path", "text", "lines", "at"])
 
     @pandas_udf("array<int>")
-    def deleted(ours: pd.Series, at: pd.Series, sizes: pd.Series, before: pd.Series, after: pd.Series) -> pd.Series:
+    def deleted(
+        ours: pd.Series, at: pd.Series, sizes: pd.Series, chars: pd.Series, before: pd.Series, after: pd.Series
+    ) -> pd.Series:
         return pd.Series(
             [
-                sorted(places[i] for i in template(line, low, size) | template(line, high, size))
-                for line, places, size, low, high in zip(ours, at, sizes, before, after)
+                sorted(places[i] for i in template(line, low, size, n) | template(line, high, size, n))
+                for line, places, size, n, low, high in zip(ours, at, sizes, chars, before, after)
             ],
             dtype=object,
         )
@@ -186,14 +188,15 @@ def add_text(pages: DataFrame, to: str = "text") -> DataFrame:
     )
     sizes = F.transform(F.col(f"{page}.at"), lambda place: F.char_length(F.col(f"{page}.text")[place]))
     outside = parsed.where((F.size(f"{page}.lines") > 0) & (F.col(f"{page}.host") != "")).select(
-        F.col(row).alias("row"), f"{page}.host", f"{page}.path", f"{page}.lines", f"{page}.at", sizes.alias("sizes")
+        F.col(row).alias("row"), f"{page}.host", f"{page}.path", f"{page}.lines", f"{page}.at", sizes.alias("sizes"),
+        F.char_length(F.array_join(f"{page}.text", "")).alias("chars"),
     )
     ordered = numbered(outside, ["host", "path", "row"], "place")
     near = ordered.select("host", "place", "lines")
     before = near.select("host", (F.col("place") + 1).alias("place"), F.col("lines").alias("before"))
     after = near.select("host", (F.col("place") - 1).alias("place"), F.col("lines").alias("after"))
     paired = ordered.join(before, ["host", "place"], "left").join(after, ["host", "place"], "left")
-    gone = paired.select(F.col("row").alias(row), deleted("lines", "at", "sizes", "before", "after").alias("gone"))
+    gone = paired.select(F.col("row").alias(row), deleted("lines", "at", "sizes", "chars", "before", "after").alias("gone"))
     gone = stored(gone.where(F.size("gone") > 0), "template-lines").withColumnRenamed("gone", unused_name(pages, "gone"))
     gone_name = gone.columns[1]
     left = F.filter(F.col(f"{page}.text"), lambda _, place: ~F.array_contains(F.coalesce(gone_name, F.array().cast("array<int>")), place))
