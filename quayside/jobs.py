@@ -98,7 +98,7 @@ def customers_as_of(spark: SparkSession, root: str, at: dt.datetime | None = Non
 
 def _published(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
     """Write a table to a new store and return it as stored."""
-    return TableStore(spark, label=name).write(name, table)
+    return TableStore(spark, label=name, dates={}).write(name, table)
 
 
 # Dimensions and facts --------------------------------------------------------------------

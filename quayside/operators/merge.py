@@ -31,23 +31,34 @@ def _key_match(keys: Sequence[str], left: str, right: str) -> Column:
     return cond
 
 
+def one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Of rows that repeat a key, the one that is greatest in ``order``, then in all other columns (NULL least)."""
+    others = [c for c in rows.columns if c not in keys]
+    if not others:
+        return rows.dropDuplicates(list(keys))
+    ranks = [F.col(c).alias(f"rank{i}") for i, c in enumerate(order)]
+    best = rows.groupBy(*keys).agg(F.max(F.struct(*ranks, F.struct(*others).alias("row"))).alias("best"))
+    return best.select(*[F.col(c) if c in keys else F.col(f"best.row.{c}") for c in rows.columns])
+
+
 def merge_upsert(
     target: DataFrame | None,
     delta: DataFrame,
     keys: Sequence[str],
     at: dt.datetime,
     keep: Sequence[str] = (INSERTED_AT,),
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Update matched keys, insert new ones, delete nothing.
 
-    Delta rows take the business columns from the delta; of rows that repeat a key one is
-    merged. A matched key keeps the target's ``keep`` columns (``_inserted_at``); ``_updated_at`` is restamped to ``at``.
+    Delta rows take the business columns from the delta; of rows that repeat a key the
+    greatest in ``order`` is merged (see ``one_per_key``). A matched key keeps the target's ``keep`` columns (``_inserted_at``); ``_updated_at`` is restamped to ``at``.
     New delta columns are added to the table; target rows the delta does not touch get
     NULL in them. Adds ``__merge_action`` ('insert', 'update' or NULL for untouched rows)
     so callers can count what a merge wrote; drop it before storing.
     """
     instant = F.lit(at).cast("timestamp")
-    delta = delta.dropDuplicates(list(keys))
+    delta = one_per_key(delta, keys, order)
     delta_cols = [c for c in delta.columns if c not in (INSERTED_AT, UPDATED_AT)]
     if target is None:
         out = delta.select(*delta_cols).withColumn(INSERTED_AT, instant).withColumn(UPDATED_AT, instant)

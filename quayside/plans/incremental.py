@@ -11,8 +11,9 @@ loaded by the end of ``p``. Each refresh:
 3. appends calendar days after the stored maximum;
 4. runs the error-severity tests of the new tables and publishes them only if all pass.
 
-Merges keep ``_inserted_at`` and restamp ``_updated_at``. Each merged table is written as
-a new version, so replaying a refresh point changes nothing.
+Merges keep ``_inserted_at`` and restamp ``_updated_at``. Each merged table becomes a new
+version, so replaying a refresh point changes nothing. Facts are stored by date, and only
+the dates that a refresh touches are written.
 """
 
 from __future__ import annotations
@@ -91,9 +92,7 @@ REPORT_SCHEMA = "refresh_date date, table_name string, rows_inserted bigint, row
 
 def _merge_and_store(store: TableStore, name: str, delta: DataFrame, at: dt.datetime,
                      point: dt.date) -> MergeCount:
-    merged = merge_upsert(store.read(name), delta, GOLD_KEYS[name], at)
-    store.write(name, merged)
-    return MergeCount(point, name, store.read(name, with_action=True).select(MERGE_ACTION))
+    return MergeCount(point, name, store.merge(name, delta, GOLD_KEYS[name], at).select(MERGE_ACTION))
 
 
 def _fact_delta(name: str, computed: DataFrame, stored: DataFrame | None) -> DataFrame:

@@ -40,6 +40,8 @@ GOLD_KEYS = {
     "fct_orders": ["order_id"],
     "fct_inventory_snapshot": ["inventory_snapshot_id"],
 }
+# Facts are stored by date, so that a refresh rewrites only the dates it touches.
+FACT_DATES = {"fct_order_lines": "order_date", "fct_orders": "order_date", "fct_inventory_snapshot": "snapshot_date"}
 
 
 def utc_now() -> dt.datetime:
