@@ -4,13 +4,13 @@ Each check compares an expected value, derived independently from the raw or sta
 feeds, with the actual value in the gold tables or reports, both as text. A NULL actual
 fails. The checks cover new and changed records (one gold row per key, latest version
 kept), duplicates (collapsed, and flagged), no double counting (report totals equal fact
-totals), and conventions (cancelled lines excluded from net sales, one current version
-per key).
+totals), conventions (cancelled lines excluded from net sales, one current version per
+key), and replays (a delivery applied again leaves every table as it was).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.plans import quality, reports
@@ -30,6 +30,24 @@ def _check(requirement: str, name: str, expected: DataFrame, actual: DataFrame)
         "expected", "actual", status.alias("status"))
 
 
+# When a row was written, which a replay may change.
+STAMPS = {"_inserted_at", "_updated_at", "_loaded_at"}
+
+
+def fingerprint(table: DataFrame) -> str:
+    """Row count and sum of row hashes of a table, whatever the order of its rows and columns; stamps don't count."""
+    values = [F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in sorted(table.columns) if c not in STAMPS]
+    total = F.coalesce(F.sum(F.xxhash64(*values).cast("decimal(38,0)")), F.lit(0))
+    return table.agg(F.concat(F.count(F.lit(1)), F.lit(" rows, "), total).alias("v")).first()["v"]
+
+
+def replay_checks(spark: SparkSession, before: dict[str, str], after: dict[str, str]) -> DataFrame:
+    """Compare the fingerprints of tables before and after a delivery was applied again."""
+    rows = [("replay", f"{name} is unchanged", was, after.get(name), "PASS" if was == after.get(name) else "FAIL")
+            for name, was in before.items()]
+    return spark.createDataFrame(rows, "requirement string, check_name string, expected string, actual string, status string")
+
+
 def acceptance_checks(w) -> DataFrame:
     """``(requirement, check_name, expected, actual, status)`` for a ``Warehouse``."""
     lines, orders, inv = w.fct_order_lines, w.fct_orders, w.fct_inventory_snapshot
