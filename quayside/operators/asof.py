@@ -5,11 +5,11 @@ A fact row at instant ``t`` takes the version of the same natural key whose wind
 source times do not advance) the highest version number wins; when none holds ``t``
 the fact gets NULLs (callers map that to the unknown member).
 
-Overlaps are resolved once on the dimension side: each key's windows are cut into
-non-overlapping elementary intervals, each carrying its winning version. That takes one
-shuffle of the dimension by key: a window gathers the key's versions (a list bounded by
-the number of deliveries that changed the key), and array functions derive every
-interval and its winner row by row. The fact side then needs a plain equi-join with a
+Overlaps are resolved once on the dimension side. One pass over each key's windows, in
+order of their start, splits them into stretches that don't touch each other; almost all
+hold a single window. Only where windows do overlap are they cut into elementary
+intervals, each carrying its winning version. That takes one shuffle of the dimension by
+key, and each version is held once. The fact side then needs a plain equi-join with a
 range condition that matches at most one row, so the large side is never deduplicated
 after the join.
 """
@@ -37,33 +37,33 @@ def winning_intervals(
     winning version renamed with ``prefix``: one row per elementary interval covered by
     at least one window. Versions with a NULL or empty window cover nothing.
     """
-    entry = F.struct(
-        F.col(version).alias("v"), F.col(start).alias("f"), F.col(end).alias("e"),
-        *[F.col(c).alias(f"a{i}") for i, c in enumerate(take)],
-    )
-    windows = dim.filter(
-        F.col(key).isNotNull() & F.col(start).isNotNull() & F.col(end).isNotNull()
-        & (F.col(start) < F.col(end))
-    )
-    listed = windows.select(
+    windows = dim.filter(F.col(key).isNotNull() & (F.col(start) < F.col(end))).select(
         F.col(key).alias("__k"),
-        F.col(version).alias("__v"),
-        F.array(F.col(start), F.col(end)).alias("__bounds"),
-        F.collect_list(entry).over(Window.partitionBy(key)).alias("__all"),
+        F.struct(
+            F.col(version).alias("v"), F.col(start).alias("f"), F.col(end).alias("e"),
+            *[F.col(c).alias(f"a{i}") for i, c in enumerate(take)],
+        ).alias("__w"),
     )
-    points = listed.select("__k", "__v", "__all", F.explode("__bounds").alias("__from"))
-    p = F.col("__from")
-    # Emit each boundary once: from the lowest version that has it as a bound.
-    owner = ~F.exists("__all", lambda x: (x["v"] < F.col("__v")) & ((x["f"] == p) | (x["e"] == p)))
-    later_bounds = F.filter(
-        F.flatten(F.transform("__all", lambda x: F.array(x["f"], x["e"]))), lambda b: b > p
+    by_start = Window.partitionBy("__k").orderBy("__w.f")
+    latest_end = F.max("__w.e").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(latest_end > F.col("__w.f"), 0).otherwise(1)
+    stretch = F.sum("__opens").over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    stretches = (
+        windows.withColumn("__opens", opens).withColumn("__stretch", stretch)
+        .groupBy("__k", "__stretch").agg(F.collect_list("__w").alias("__all"))
     )
-    covering = F.filter("__all", lambda x: (x["f"] <= p) & (p < x["e"]))
-    cut = points.filter(owner).select(
-        "__k", "__from", F.array_min(later_bounds).alias("__to"), F.array_max(covering).alias("__w")
-    ).filter(F.col("__to").isNotNull() & F.col("__w").isNotNull())
+    bounds = F.array_sort(F.array_distinct(F.concat(F.col("__all.f"), F.col("__all.e"))))
+    cut = stretches.withColumn("__bounds", bounds).select("__k", F.explode(F.zip_with(
+        F.slice("__bounds", F.lit(1), F.size("__bounds") - 1),
+        F.slice("__bounds", F.lit(2), F.size("__bounds") - 1),
+        lambda lower, upper: F.struct(
+            lower.alias("from"), upper.alias("to"),
+            F.array_max(F.filter("__all", lambda w: (w["f"] <= lower) & (lower < w["e"]))).alias("w"),
+        ),
+    )).alias("__i"))
     return cut.select(
-        "__k", "__from", "__to", *[F.col(f"__w.a{i}").alias(prefix + c) for i, c in enumerate(take)]
+        "__k", F.col("__i.from").alias("__from"), F.col("__i.to").alias("__to"),
+        *[F.col(f"__i.w.a{i}").alias(prefix + c) for i, c in enumerate(take)],
     )
 
 
