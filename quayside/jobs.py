@@ -215,7 +215,7 @@ def trace_record(spark: SparkSession, root: str, order_ids: list[str] | None = N
 
 def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows received against gold rows kept, per entity."""
-    w = warehouse(spark, root, materialize=DERIVED_MODELS)
+    w = warehouse(spark, root, materialize=DERIVED_MODELS).prepared()
     feeds = ["customers", "products", "order_headers", "order_lines", "inventory"]
     gold = {n: w.gold(n) for n in ["fct_orders", "fct_order_lines", "fct_inventory_snapshot",
                                    "dim_customer", "dim_product"]}
@@ -320,7 +320,7 @@ def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def unique_violations(spark: SparkSession, root: str) -> DataFrame:
     """Repeated key values."""
-    return constraints.unique_violations(warehouse(spark, root))
+    return constraints.unique_violations(warehouse(spark, root, materialize=DERIVED_MODELS).prepared())
 
 
 def accepted_values_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -330,12 +330,12 @@ def accepted_values_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def relationship_violations(spark: SparkSession, root: str) -> DataFrame:
     """Fact keys without a dimension parent."""
-    return constraints.relationship_violations(warehouse(spark, root))
+    return constraints.relationship_violations(warehouse(spark, root, materialize=DERIVED_MODELS).prepared())
 
 
 def constraint_report(spark: SparkSession, root: str) -> DataFrame:
     """Violations per declared model test."""
-    return constraints.constraint_report(warehouse(spark, root, materialize=DERIVED_MODELS))
+    return constraints.constraint_report(warehouse(spark, root, materialize=DERIVED_MODELS).prepared())
 
 
 # Full build and incremental refresh --------------------------------------------------------

@@ -1,12 +1,15 @@
-"""Declared tests of the warehouse models and the reports built from them.
+"""Tests of the warehouse models and the reports built from them.
 
-Each model declares not-NULL, unique, accepted-values, relationship and history tests
-with a severity. ``constraint_report`` counts violations per declared test; a refresh
-fails on error-severity violations in the tables it writes, and only reports warnings.
+What a table must satisfy follows from what it is. Its key is unique and never NULL, a
+column that refers to another table finds its row there, a history has one current version
+per record, and a delivered value that should be a number, date or flag could be read as one.
+``constraint_report`` counts violations per test; a refresh fails on error-severity
+violations in the tables it writes, and only reports warnings.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,167 +17,141 @@ from pyspark.sql import functions as F
 
 from quayside.operators.constraints import (
     current_version_counts,
-    duplicate_values,
     invalid_periods,
     null_counts,
-    orphans,
+    repeated_keys,
+    rows_without_parent,
     unaccepted_values,
 )
+from quayside.plans.staging import LINEAGE
+from quayside.plans.warehouse import GOLD_KEYS
 
 ERROR, WARN = "error", "warn"
+STAGED = ["stg_customers", "stg_products", "stg_order_headers", "stg_order_lines", "stg_inventory"]
+HISTORIES = {"customers_history": "customer_id", "products_history": "product_id"}
+KEYS = {
+    "orders_current": "order_id", "order_lines_current": "order_line_id",
+    "inventory_current": "inventory_snapshot_id", "customers_history": "customer_version_id",
+    "products_history": "product_version_id", **{table: keys[0] for table, keys in GOLD_KEYS.items()},
+}
+FACTS = [table for table in GOLD_KEYS if table.startswith("fct_")]
+# The table that a column of current state refers to, and the one that a fact's column refers to.
+RECORD_OF = {"customer_id": "customers_history", "product_id": "products_history", "order_id": "orders_current"}
+MEMBER_OF = {"customer_key": "dim_customer", "product_key": "dim_product", "location_id": "dim_location",
+             "order_date": "dim_date", "snapshot_date": "dim_date"}
+
+NOT_NULL_CHECKED = [
+    ("stg_customers", "customer_id"), ("stg_products", "product_id"),
+    ("stg_order_headers", "order_id"), ("stg_order_lines", "order_line_id"),
+    ("stg_inventory", "snapshot_date"), ("stg_inventory", "location_id"),
+    ("stg_inventory", "product_id"), ("fct_order_lines", "customer_key"),
+    ("fct_order_lines", "product_key"), ("fct_orders", "customer_key"),
+    ("fct_inventory_snapshot", "product_key"),
+]
+ACCEPTED_CHECKED = [
+    ("stg_order_headers", "order_status", ("PAID", "CANCELLED")),
+    ("stg_order_headers", "currency_code", ("USD",)),
+    ("stg_customers", "loyalty_tier", ("Bronze", "Silver", "Gold")),
+]
 
 
 @dataclass(frozen=True)
 class Test:
-    """One declared test: ``kind`` is not_null, unique, accepted_values, relationships,
-    one_current_version or valid_period."""
+    """One test of a model's column; ``to`` is the parent table and column of a relationship."""
 
     model: str
     column: str
     kind: str
     severity: str = ERROR
     to: tuple[str, str] | None = None
-    values: tuple[str, ...] = ()
-
-
-def _nn(model: str, *cols: str, severity: str = ERROR) -> list[Test]:
-    return [Test(model, c, "not_null", severity) for c in cols]
-
-
-def _rel(model: str, col: str, parent: str, field: str, severity: str = ERROR) -> Test:
-    return Test(model, col, "relationships", severity, to=(parent, field))
-
-
-# The declared tests of every model, by layer.
-DECLARED_TESTS: list[Test] = [
-    # staging
-    *_nn("stg_customers", "customer_id"),
-    *_nn("stg_customers", "email", "is_active", "created_at", "updated_at", severity=WARN),
-    Test("stg_customers", "loyalty_tier", "accepted_values", WARN, values=("Bronze", "Silver", "Gold")),
-    *_nn("stg_customers", "delivery_date"),
-    *_nn("stg_products", "product_id"),
-    *_nn("stg_products", "list_price", "unit_cost", "is_active", "updated_at", severity=WARN),
-    *_nn("stg_products", "delivery_date"),
-    *_nn("stg_order_headers", "order_id"),
-    *_nn("stg_order_headers", "customer_id", severity=WARN),
-    Test("stg_order_headers", "order_status", "accepted_values", WARN, values=("PAID", "CANCELLED")),
-    Test("stg_order_headers", "currency_code", "accepted_values", WARN, values=("USD",)),
-    *_nn("stg_order_headers", "total_amount", "ordered_at", "updated_at", severity=WARN),
-    *_nn("stg_order_headers", "delivery_date"),
-    *_nn("stg_order_lines", "order_line_id"),
-    *_nn("stg_order_lines", "order_id", "product_id", "quantity", "unit_price", "line_total_amount",
-         "updated_at", severity=WARN),
-    *_nn("stg_order_lines", "delivery_date"),
-    *_nn("stg_inventory", "snapshot_date", "location_id", "product_id"),
-    *_nn("stg_inventory", "on_hand_qty", "reserved_qty", "available_qty", severity=WARN),
-    *_nn("stg_inventory", "delivery_date"),
-    # current state and history
-    Test("orders_current", "order_id", "unique"), *_nn("orders_current", "order_id"),
-    _rel("orders_current", "customer_id", "customers_history", "customer_id", WARN),
-    Test("order_lines_current", "order_line_id", "unique"), *_nn("order_lines_current", "order_line_id"),
-    _rel("order_lines_current", "order_id", "orders_current", "order_id", WARN),
-    _rel("order_lines_current", "product_id", "products_history", "product_id", WARN),
-    Test("inventory_current", "inventory_snapshot_id", "unique"),
-    *_nn("inventory_current", "inventory_snapshot_id"),
-    _rel("inventory_current", "product_id", "products_history", "product_id", WARN),
-    Test("customers_history", "customer_version_id", "unique"),
-    *_nn("customers_history", "customer_version_id", "customer_id"),
-    Test("customers_history", "customer_id", "one_current_version"),
-    *_nn("customers_history", "valid_from"),
-    Test("customers_history", "valid_from", "valid_period"),
-    Test("products_history", "product_version_id", "unique"),
-    *_nn("products_history", "product_version_id", "product_id"),
-    Test("products_history", "product_id", "one_current_version"),
-    *_nn("products_history", "valid_from"),
-    Test("products_history", "valid_from", "valid_period"),
-    # gold
-    Test("dim_customer", "customer_key", "unique"), *_nn("dim_customer", "customer_key", "customer_id"),
-    Test("dim_product", "product_key", "unique"), *_nn("dim_product", "product_key", "product_id"),
-    Test("dim_location", "location_id", "unique"), *_nn("dim_location", "location_id"),
-    Test("dim_date", "date_day", "unique"), *_nn("dim_date", "date_day"),
-    Test("fct_order_lines", "order_line_id", "unique"), *_nn("fct_order_lines", "order_line_id"),
-    _rel("fct_order_lines", "order_id", "fct_orders", "order_id", WARN),
-    _rel("fct_order_lines", "order_date", "dim_date", "date_day"),
-    *_nn("fct_order_lines", "customer_key"),
-    _rel("fct_order_lines", "customer_key", "dim_customer", "customer_key"),
-    *_nn("fct_order_lines", "product_key"),
-    _rel("fct_order_lines", "product_key", "dim_product", "product_key"),
-    Test("fct_orders", "order_id", "unique"), *_nn("fct_orders", "order_id"),
-    _rel("fct_orders", "order_date", "dim_date", "date_day"),
-    *_nn("fct_orders", "customer_key"),
-    _rel("fct_orders", "customer_key", "dim_customer", "customer_key"),
-    Test("fct_inventory_snapshot", "inventory_snapshot_id", "unique"),
-    *_nn("fct_inventory_snapshot", "inventory_snapshot_id", "snapshot_date"),
-    _rel("fct_inventory_snapshot", "snapshot_date", "dim_date", "date_day"),
-    *_nn("fct_inventory_snapshot", "location_id"),
-    _rel("fct_inventory_snapshot", "location_id", "dim_location", "location_id"),
-    *_nn("fct_inventory_snapshot", "product_key"),
-    _rel("fct_inventory_snapshot", "product_key", "dim_product", "product_key"),
-]
 
-GOLD_MODELS = {"dim_customer", "dim_product", "dim_location", "dim_date", "fct_order_lines",
-               "fct_orders", "fct_inventory_snapshot"}
-# What the gold tables must pass before a refresh publishes them.
-REQUIRED_TESTS = [t for t in DECLARED_TESTS if t.severity == ERROR and t.model in GOLD_MODELS]
 
-
-def _union(parts: list[DataFrame]) -> DataFrame:
+def tests_of(models, tables: Iterable[str]) -> list[Test]:
+    """The tests that ``tables`` have to pass, derived from their keys, references and column types."""
+    tests: list[Test] = []
+    for table in tables:
+        types = dict(getattr(models, table).dtypes)
+        if table in STAGED:
+            required = {c for t, c in NOT_NULL_CHECKED if t == table} | {"delivery_date"}
+            readable = {c for c, kind in types.items() if kind != "string" or c in RECORD_OF} - set(LINEAGE)
+            tests += [Test(table, c, "not_null", ERROR if c in required else WARN)
+                      for c in types if c in required | readable]
+            tests += [Test(table, c, "accepted_values", WARN) for t, c, _ in ACCEPTED_CHECKED if t == table]
+            continue
+        key = KEYS[table]
+        tests += [Test(table, key, "unique"), Test(table, key, "not_null")]
+        if table in HISTORIES:
+            tests += [Test(table, HISTORIES[table], "one_current_version"), Test(table, "valid_from", "valid_period"),
+                      Test(table, HISTORIES[table], "not_null"), Test(table, "valid_from", "not_null")]
+        elif table in FACTS:
+            for column in types:
+                if column in MEMBER_OF:
+                    parent = MEMBER_OF[column]
+                    tests.append(Test(table, column, "relationships", to=(parent, KEYS[parent])))
+                    if column.endswith("_key"):
+                        tests.append(Test(table, column, "not_null"))
+        elif table not in GOLD_KEYS:
+            tests += [Test(table, c, "relationships", WARN, to=(RECORD_OF[c], c))
+                      for c in types if c in RECORD_OF and c != key]
+    return tests
+
+
+def _union(parts: Sequence[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def _violations(models, test: Test) -> DataFrame:
-    """One-row DataFrame with the violation count of one non-NULL-kind test."""
-    df = getattr(models, test.model)
-    if test.kind == "unique":
-        v = duplicate_values(df, test.column).agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("n"))
-    elif test.kind == "accepted_values":
-        v = unaccepted_values(df, test.column, test.values).agg(
-            F.coalesce(F.sum("row_count"), F.lit(0)).alias("n"))
-    elif test.kind == "relationships":
-        parent, field = test.to
-        v = orphans(df, test.column, getattr(models, parent), field).agg(F.count(F.lit(1)).alias("n"))
-    elif test.kind == "one_current_version":
-        v = current_version_counts(df, test.column).agg(F.count(F.lit(1)).alias("n"))
-    elif test.kind == "valid_period":
-        v = invalid_periods(df).agg(F.count(F.lit(1)).alias("n"))
-    else:
-        raise ValueError(f"unknown test kind {test.kind}")
-    return v.select(
-        F.lit(test.model).alias("model"), F.lit(test.column).alias("column_name"),
-        F.lit(test.kind).alias("test"), F.lit(test.severity).alias("severity"),
-        F.col("n").cast("bigint").alias("violations"),
-    )
-
-
-def constraint_report(models, tests: list[Test] | None = None) -> DataFrame:
-    """Violation count per declared test, with severity and status.
+def _counts(models, tests: Sequence[Test]) -> list[DataFrame]:
+    """Violations per (model, column, test), only for tests that have any, in as few passes as possible."""
+    by_kind: dict[str, list[Test]] = {}
+    for test in tests:
+        by_kind.setdefault(test.kind, []).append(test)
+
+    def counted(found: DataFrame, kind: str, violations=F.count(F.lit(1))) -> DataFrame:
+        return found.groupBy("table_name", "column_name").agg(violations.cast("bigint").alias("violations")) \
+            .withColumn("test", F.lit(kind))
+
+    def labelled(found: DataFrame, test: Test) -> DataFrame:
+        return found.withColumns({"table_name": F.lit(test.model), "column_name": F.lit(test.column)})
+
+    parts = []
+    if "not_null" in by_kind:
+        columns = [(t.model, t.column) for t in by_kind["not_null"]]
+        parts.append(counted(_null_counts(models, columns), "not_null", F.sum("null_rows")))
+    if "unique" in by_kind:
+        keys = [(getattr(models, t.model), t.model, t.column) for t in by_kind["unique"]]
+        parts.append(counted(repeated_keys(keys), "unique", F.sum("occurrences")))
+    if "relationships" in by_kind:
+        links = [(t.model, t.column, *t.to) for t in by_kind["relationships"]]
+        parts.append(counted(_without_parent(models, links), "relationships"))
+    accepted = {(t, c): values for t, c, values in ACCEPTED_CHECKED}
+    for t in by_kind.get("accepted_values", []):
+        found = unaccepted_values(getattr(models, t.model), t.column, accepted[t.model, t.column])
+        parts.append(counted(labelled(found, t), t.kind, F.sum("row_count")))
+    for t in by_kind.get("one_current_version", []):
+        parts.append(counted(labelled(current_version_counts(getattr(models, t.model), t.column), t), t.kind))
+    for t in by_kind.get("valid_period", []):
+        parts.append(counted(labelled(invalid_periods(getattr(models, t.model)), t), t.kind))
+    return parts
+
+
+def constraint_report(models, tables: Iterable[str] | None = None) -> DataFrame:
+    """Violation count per test of ``tables`` (by default of every model), with severity and status.
 
     ``status`` is 'pass', 'warn' (a warn-severity test with violations) or 'fail' (an
-    error-severity test with violations). NULL counts of one model share one aggregate.
+    error-severity test with violations).
     """
-    tests = DECLARED_TESTS if tests is None else tests
-    parts: list[DataFrame] = []
-    by_model: dict[str, list[Test]] = {}
-    for t in tests:
-        if t.kind == "not_null":
-            by_model.setdefault(t.model, []).append(t)
-        else:
-            parts.append(_violations(models, t))
-    for model, nn in by_model.items():
-        cols = list(dict.fromkeys(t.column for t in nn))
-        counts = null_counts(getattr(models, model), cols)
-        severities = models.spark.createDataFrame(
-            [(t.column, t.severity) for t in nn], "column_name string, severity string")
-        parts.append(
-            counts.join(F.broadcast(severities), "column_name").select(
-                F.lit(model).alias("model"), "column_name", F.lit("not_null").alias("test"),
-                "severity", F.col("null_rows").cast("bigint").alias("violations"),
-            )
-        )
-    report = _union(parts)
+    tests = tests_of(models, [*STAGED, *KEYS] if tables is None else tables)
+    declared = models.spark.createDataFrame(
+        [(t.model, t.column, t.kind, t.severity) for t in tests],
+        "table_name string, column_name string, test string, severity string")
+    # One row per test at most on either side.
+    found = F.broadcast(_union(_counts(models, tests)))
+    report = declared.join(found, ["table_name", "column_name", "test"], "left").select(
+        F.col("table_name").alias("model"), "column_name", "test", "severity",
+        F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
     status = F.when(F.col("violations") == 0, F.lit("pass")).when(
         F.col("severity") == ERROR, F.lit("fail")).otherwise(F.lit("warn"))
     return report.withColumn("status", status).orderBy("model", "test", "column_name")
@@ -184,7 +161,7 @@ class ConstraintFailure(RuntimeError):
     """Raised when error-severity tests of written tables have violations."""
 
 
-def enforce(report: DataFrame, models_written: set[str] = GOLD_MODELS) -> list:
+def enforce(report: DataFrame, models_written: Iterable[str] = tuple(GOLD_KEYS)) -> list:
     """Raise ``ConstraintFailure`` if any error-severity test of a written model fails.
 
     Returns the failing rows of the report (a small result: one row per declared test).
@@ -198,60 +175,25 @@ def enforce(report: DataFrame, models_written: set[str] = GOLD_MODELS) -> list:
     return failing
 
 
-# Query-style checks over selected columns -------------------------------------------------
-NOT_NULL_CHECKED = [
-    ("stg_customers", "customer_id"), ("stg_products", "product_id"),
-    ("stg_order_headers", "order_id"), ("stg_order_lines", "order_line_id"),
-    ("stg_inventory", "snapshot_date"), ("stg_inventory", "location_id"),
-    ("stg_inventory", "product_id"), ("fct_order_lines", "customer_key"),
-    ("fct_order_lines", "product_key"), ("fct_orders", "customer_key"),
-    ("fct_inventory_snapshot", "product_key"),
-]
-
-UNIQUE_CHECKED = [
-    ("orders_current", "order_id"), ("order_lines_current", "order_line_id"),
-    ("inventory_current", "inventory_snapshot_id"), ("customers_history", "customer_version_id"),
-    ("products_history", "product_version_id"), ("dim_customer", "customer_key"),
-    ("dim_product", "product_key"), ("dim_location", "location_id"), ("dim_date", "date_day"),
-    ("fct_order_lines", "order_line_id"), ("fct_orders", "order_id"),
-    ("fct_inventory_snapshot", "inventory_snapshot_id"),
-]
-
-ACCEPTED_CHECKED = [
-    ("stg_order_headers", "order_status", ("PAID", "CANCELLED")),
-    ("stg_order_headers", "currency_code", ("USD",)),
-    ("stg_customers", "loyalty_tier", ("Bronze", "Silver", "Gold")),
-]
-
-RELATIONSHIPS_CHECKED = [
-    ("fct_order_lines", "customer_key", "order_line_id", "dim_customer", "customer_key"),
-    ("fct_order_lines", "product_key", "order_line_id", "dim_product", "product_key"),
-    ("fct_orders", "customer_key", "order_id", "dim_customer", "customer_key"),
-    ("fct_inventory_snapshot", "product_key", "inventory_snapshot_id", "dim_product", "product_key"),
-    ("fct_inventory_snapshot", "location_id", "inventory_snapshot_id", "dim_location", "location_id"),
-]
+def _null_counts(models, columns: Sequence[tuple[str, str]]) -> DataFrame:
+    """``(table_name, column_name, null_rows)`` of each column, from one aggregate per table."""
+    tables: dict[str, list[str]] = {}
+    for table, column in columns:
+        tables.setdefault(table, []).append(column)
+    return _union([
+        null_counts(getattr(models, t), cols).select(F.lit(t).alias("table_name"), "column_name", "null_rows")
+        for t, cols in tables.items()
+    ]).filter(F.col("null_rows") > 0)
 
 
 def not_null_violations(models) -> DataFrame:
     """NULL counts of identifying columns; only columns with at least one NULL."""
-    tables: dict[str, list[str]] = {}
-    for t, c in NOT_NULL_CHECKED:
-        tables.setdefault(t, []).append(c)
-    parts = [
-        null_counts(getattr(models, t), cols).select(F.lit(t).alias("table_name"), "column_name", "null_rows")
-        for t, cols in tables.items()
-    ]
-    return _union(parts).filter(F.col("null_rows") > 0)
+    return _null_counts(models, NOT_NULL_CHECKED)
 
 
 def unique_violations(models) -> DataFrame:
     """Key values seen more than once in current-state, history and gold tables."""
-    parts = [
-        duplicate_values(getattr(models, t), c).select(
-            F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "value", "occurrences")
-        for t, c in UNIQUE_CHECKED
-    ]
-    return _union(parts)
+    return repeated_keys([(getattr(models, table), table, key) for table, key in KEYS.items()])
 
 
 def accepted_values_violations(models) -> DataFrame:
@@ -264,17 +206,25 @@ def accepted_values_violations(models) -> DataFrame:
     return _union(parts)
 
 
+def _without_parent(models, links: Sequence[tuple[str, str, str, str]]) -> DataFrame:
+    """Rows that refer to a missing row, over all ``(table, column, parent, parent column)`` at once."""
+    children: dict[str, dict[str, tuple[str, str]]] = {}
+    for child, column, parent, field in links:
+        children.setdefault(child, {})[column] = (parent, field)
+    parents = dict.fromkeys((parent, field) for _, _, parent, field in links)
+    return rows_without_parent(
+        [(getattr(models, child), child, KEYS[child], columns) for child, columns in children.items()],
+        [(getattr(models, parent), parent, field) for parent, field in parents])
+
+
 def relationship_violations(models) -> DataFrame:
     """Fact rows whose dimension key has no parent row."""
-    parts = [
-        orphans(getattr(models, child), col, getattr(models, parent), field).select(
-            F.lit(f"{child}.{col} → {parent}.{field}").alias("relationship"),
-            F.col(key).cast("string").alias("child_key"),
-            F.col(col).cast("string").alias("missing_value"),
-        )
-        for child, col, key, parent, field in RELATIONSHIPS_CHECKED
-    ]
-    return _union(parts)
+    links = [(fact, column, parent, KEYS[parent]) for fact in FACTS
+             for column, parent in MEMBER_OF.items()
+             if parent != "dim_date" and column in getattr(models, fact).columns]
+    return _without_parent(models, links).select(
+        F.concat("table_name", F.lit("."), "column_name", F.lit(" → "), "parent").alias("relationship"),
+        "child_key", "missing_value")
 
 
 def check_one_current_version(models) -> DataFrame:

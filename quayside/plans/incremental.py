@@ -32,7 +32,7 @@ from quayside.plans import constraints, facts, staging
 from quayside.plans.current import inventory_snapshot_id
 from quayside.plans.dimensions import UNKNOWN_KEY
 from quayside.plans.history import CUSTOMER_HISTORY_COLUMNS
-from quayside.plans.store import MERGE_ACTION, TableStore, concurrently
+from quayside.plans.store import MERGE_ACTION, TableStore
 from quayside.plans.warehouse import GOLD_KEYS, GOLD_TABLES, Warehouse, utc_now
 from quayside.streaming.current_state import (
     INVENTORY, ORDER_LINES, ORDERS, EpochTable, fold_state, state_aggregation, state_rows,
@@ -273,7 +273,7 @@ def apply_refresh(spark: SparkSession, raw: dict[str, DataFrame], store: TableSt
         counts.extend(refresh_facts(w, draft, point))
     if enforce:
         models = Warehouse(spark, raw, at=at, stored={name: draft.read(name) for name in GOLD_TABLES})
-        constraints.enforce(constraints.constraint_report(models, constraints.REQUIRED_TESTS))
+        constraints.enforce(constraints.constraint_report(models, GOLD_TABLES))
     store.publish(draft)
     return counts
 

@@ -141,15 +141,15 @@ def order_total_issues() -> list[Issue]:
     )]
 
 
-def line_total_issues() -> list[Issue]:
+def line_total_issues(total: str = "line_total_amount", discount: str = "line_discount_amount") -> list[Issue]:
     def computed() -> Column:
-        return F.col("quantity") * F.col("unit_price") - F.col("line_discount_amount")
+        return F.col("quantity") * F.col("unit_price") - F.col(discount)
 
     return [Issue(
         "line_total_mismatch", "error", "order_line",
-        lambda: F.col("line_total_amount") != computed(),
+        lambda: F.col(total) != computed(),
         lambda: F.col("order_line_id"),
-        lambda: F.concat(F.lit("line_total "), money_text("line_total_amount"),
+        lambda: F.concat(F.lit("line_total "), money_text(total),
                          F.lit(" <> quantity * unit_price - line_discount = "), money_text(computed())),
     )]
 
@@ -325,22 +325,31 @@ def dq_unknown_dimension_member(fct_order_lines: DataFrame, fct_inventory_snapsh
     ])
 
 
-def dq_order_before_customer_created(fct_orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Orders placed before their customer's first version was created."""
+def with_customer_created(orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Orders with the ``created_at`` of their customer's first version, NULL for unknown customers."""
     first = dim_customer.filter(F.col("version_number") == 1).select(
-        F.col("customer_id").alias("__c_id"), F.col("created_at")
+        F.col("customer_id").alias("__c_id"), "created_at"
     )
-    joined = fct_orders.join(first, fct_orders["customer_id"] == first["__c_id"], "inner")
+    return orders.join(first, orders["customer_id"] == first["__c_id"], "left").drop("__c_id")
 
+
+def early_order_issues() -> list[Issue]:
+    """The check over orders ``with_customer_created``."""
     def ts(c: str) -> Column:
         return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
 
-    return joined.filter(F.col("ordered_at") < F.col("created_at")).select(
-        F.lit("order_before_customer_created").alias("check_name"), F.lit("warn").alias("severity"),
-        F.lit("order").alias("entity"), F.col("order_id").alias("record_key"),
-        F.concat(F.lit("ordered_at "), ts("ordered_at"), F.lit(" is before customer "),
-                 F.col("customer_id"), F.lit(" created_at "), ts("created_at")).alias("detail"),
-    )
+    return [Issue(
+        "order_before_customer_created", "warn", "order",
+        lambda: F.col("ordered_at") < F.col("created_at"),
+        lambda: F.col("order_id"),
+        lambda: F.concat(F.lit("ordered_at "), ts("ordered_at"), F.lit(" is before customer "),
+                         F.col("customer_id"), F.lit(" created_at "), ts("created_at")),
+    )]
+
+
+def dq_order_before_customer_created(fct_orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Orders placed before their customer's first version was created."""
+    return raise_issues(with_customer_created(fct_orders, dim_customer), early_order_issues())
 
 
 def dq_deleted_in_source(dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -358,25 +367,23 @@ def severity_rank(col: str = "severity") -> Column:
 
 
 def dq_issues(layers) -> DataFrame:
-    """Union of all eleven checks, ordered by severity, check and record key.
+    """All issues that the eleven checks raise, in no particular order.
 
-    ``layers`` is a ``Warehouse``. The three single-table checks on ``fct_orders`` run in
-    one pass over it.
+    ``layers`` is a ``Warehouse``. Every check on an order, an order line or a stock row is
+    made in one pass over that table, which holds all the amounts as delivered.
     """
     w = layers
-    parts = [
+    orders = with_customer_created(w.orders_with_lines(), w.dim_customer)
+    line_issues = line_total_issues("net_amount", "discount_amount") + line_unknown_issues()
+    return _union([
         dq_duplicate_record_received(w.stg_order_headers, w.stg_order_lines, w.stg_customers,
                                      w.stg_products, w.stg_inventory),
         dq_missing_or_invalid_value(w.stg_order_headers, w.stg_order_lines, w.stg_inventory),
-        dq_order_total_mismatch(w.orders_current),
-        dq_line_total_mismatch(w.order_lines_current),
-        dq_inventory_available_mismatch(w.inventory_current),
-        raise_issues(w.orders_with_lines(), order_fact_issues()),
-        dq_unknown_dimension_member(w.fct_order_lines, w.fct_inventory_snapshot),
-        dq_order_before_customer_created(w.order_headers(), w.dim_customer),
+        raise_issues(orders, order_total_issues() + order_fact_issues() + early_order_issues()),
+        raise_issues(w.fct_order_lines, line_issues),
+        raise_issues(w.fct_inventory_snapshot, inventory_available_issues() + inventory_unknown_issues()),
         dq_deleted_in_source(w.dim_customer, w.dim_product),
-    ]
-    return in_order(_union([p.select(*ISSUE_COLUMNS) for p in parts]))
+    ]).select(*ISSUE_COLUMNS)
 
 
 def in_order(issues: DataFrame) -> DataFrame:

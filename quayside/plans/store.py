@@ -14,7 +14,6 @@ from __future__ import annotations
 import copy
 import datetime as dt
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +22,7 @@ from pyspark.sql.types import StringType, StructType
 
 from quayside.operators.merge import merge_upsert
 from quayside.plans.warehouse import FACT_DATES
-from quayside.session import new_run_dir
+from quayside.session import concurrently, new_run_dir
 
 MERGE_ACTION = "__merge_action"
 DATE_FOLDER = "__date"
@@ -40,14 +39,6 @@ class Version:
     schema: StructType
 
 
-def concurrently(tasks: Sequence[Callable[[], object]]) -> list:
-    """Run independent Spark jobs from separate threads so the scheduler can overlap them."""
-    if len(tasks) <= 1:
-        return [t() for t in tasks]
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        return [f.result() for f in [pool.submit(t) for t in tasks]]
-
-
 class TableStore:
     """Versioned Parquet tables under one folder (by default a new folder in the shared one)."""
 

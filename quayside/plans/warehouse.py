@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.asof import hot_keys
 from quayside.plans import current, dimensions, facts, history, staging
-from quayside.session import new_run_dir
+from quayside.session import concurrently, new_run_dir
 from quayside.sources.feeds import read_raw
 
 GOLD_TABLES = [
@@ -27,10 +27,13 @@ GOLD_TABLES = [
 # Models built by joins, windows or aggregations: worth writing once when a job reads them
 # many times. Staging models are typed projections of the raw scans; writing them would
 # copy the whole input, so jobs recompute them with only the columns each use needs.
-DERIVED_MODELS = frozenset([
-    "orders_current", "order_lines_current", "inventory_current", "customers_history",
-    "products_history", *GOLD_TABLES,
-])
+CURRENT_STATE = ["orders_current", "order_lines_current", "inventory_current"]
+HISTORIES = ["customers_history", "products_history"]
+DIMENSIONS = ["dim_customer", "dim_product", "dim_location", "dim_date"]
+FACTS = ["fct_order_lines", "fct_orders", "fct_inventory_snapshot"]
+# Each layer builds only on those before it.
+MODEL_LAYERS = [[*CURRENT_STATE, *HISTORIES], DIMENSIONS, FACTS]
+DERIVED_MODELS = frozenset(name for layer in MODEL_LAYERS for name in layer)
 GOLD_KEYS = {
     "dim_customer": ["customer_key"],
     "dim_product": ["product_key"],
@@ -68,7 +71,7 @@ class Warehouse:
         # uses scan stored files, and a lost executor never recomputes upstream models.
         # A set of model names writes only those models; the others are recomputed per use.
         self.materialize = materialize
-        self._run_dir: str | None = None
+        self._run_dir = new_run_dir(spark, "models") if materialize else None
         self._kept: list[DataFrame] = []
         self.at = at or utc_now()
         self.loaded_through = loaded_through
@@ -84,9 +87,7 @@ class Warehouse:
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         if self.materialize is True or (self.materialize and name in self.materialize):
-            if self._run_dir is None:
-                self._run_dir = new_run_dir(self.spark, "models")
-            path = f"{self._run_dir}/{len(self._kept):03d}"
+            path = f"{self._run_dir}/{name}"
             df.write.parquet(path)
             stored = self.spark.read.parquet(path)
             self._kept.append(stored)
@@ -97,6 +98,13 @@ class Warehouse:
         self._kept.append(kept)
         return kept
 
+    def prepared(self) -> Warehouse:
+        """Write the models to be stored now, those that don't build on each other as overlapping jobs."""
+        for layer in MODEL_LAYERS:
+            concurrently([(lambda n=name: getattr(self, n)) for name in layer
+                          if self.materialize is True or name in (self.materialize or ())])
+        return self
+
     def release(self) -> None:
         """Drop the cached models of this warehouse from executor memory."""
         for df in self._kept:
@@ -192,26 +200,31 @@ class Warehouse:
     def fct_order_lines(self) -> DataFrame:
         return self._keep(self._stored["fct_order_lines"] if "fct_order_lines" in self._stored else facts.fct_order_lines(
             self.order_lines_current, self.orders_current, self.dim_customer, self.dim_product,
-            self.at, hot_customers=hot_keys(self.stg_order_headers, "customer_id"),
-            hot_products=hot_keys(self.stg_order_lines, "product_id"),
+            self.at, hot_customers=self._hot("customer_id", "orders_current", "stg_order_headers"),
+            hot_products=self._hot("product_id", "order_lines_current", "stg_order_lines"),
         ), "fct_order_lines")
 
     @cached_property
     def fct_orders(self) -> DataFrame:
         return self._keep(self._stored["fct_orders"] if "fct_orders" in self._stored else facts.fct_orders(
             self.orders_current, self.order_lines_current, self.dim_customer, self.at,
-            hot_customers=hot_keys(self.stg_order_headers, "customer_id"),
+            hot_customers=self._hot("customer_id", "orders_current", "stg_order_headers"),
         ), "fct_orders")
 
     @cached_property
     def fct_inventory_snapshot(self) -> DataFrame:
         return self._keep(self._stored["fct_inventory_snapshot"] if "fct_inventory_snapshot" in self._stored else facts.fct_inventory_snapshot(
             self.inventory_current, self.dim_product, self.at,
-            hot_products=hot_keys(self.stg_inventory, "product_id")), "fct_inventory_snapshot")
+            hot_products=self._hot("product_id", "inventory_current", "stg_inventory")), "fct_inventory_snapshot")
 
     # Facts for reports that read few of their columns -------------------------------------
     def _is_kept(self, name: str) -> bool:
-        return bool(name in self._stored or self.cache or self.materialize)
+        chosen = self.materialize is True or name in (self.materialize or ())
+        return name in self._stored or self.cache or chosen
+
+    def _hot(self, key: str, current: str, staged: str) -> DataFrame:
+        """Hot values of ``key``, counted on the stored current rows, or else on all delivered ones."""
+        return hot_keys(getattr(self, current if self._is_kept(current) else staged), key)
 
     def lines_with(self, customers: bool = False, products: bool = False) -> DataFrame:
         """The line fact, computed without the dimensions that aren't asked for."""
@@ -220,8 +233,8 @@ class Warehouse:
         return facts.fct_order_lines(
             self.order_lines_current, self.orders_current, self.dim_customer if customers else None,
             self.dim_product if products else None, self.at,
-            hot_customers=hot_keys(self.stg_order_headers, "customer_id") if customers else None,
-            hot_products=hot_keys(self.stg_order_lines, "product_id") if products else None,
+            hot_customers=self._hot("customer_id", "orders_current", "stg_order_headers") if customers else None,
+            hot_products=self._hot("product_id", "order_lines_current", "stg_order_lines") if products else None,
         )
 
     def orders_with_lines(self) -> DataFrame:
