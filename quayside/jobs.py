@@ -12,10 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.plans import acceptance, approx, build, constraints, facts, history, incremental, quality, reports
+from quayside.plans import acceptance, approx, build, constraints, current, facts, history, incremental, planning, quality, reports
+from quayside.plans.staging import stg_fulfilments
 from quayside.plans.store import TableStore
 from quayside.plans.warehouse import DERIVED_MODELS, Warehouse
 from quayside.session import apply_settings
+from quayside.sources.feeds import read_raw
 
 
 def warehouse(spark: SparkSession, root: str, **kwargs) -> Warehouse:
@@ -456,3 +458,21 @@ def late_arriving_orders(spark: SparkSession, root: str) -> DataFrame:
     """Orders first delivered after their order date, with the delay in days."""
     w = warehouse(spark, root)
     return reports.late_arriving_orders(w.stg_order_headers, w.orders_current)
+
+
+def stock_cover(spark: SparkSession, root: str, days: int = planning.COVER_DAYS) -> DataFrame:
+    """Days that each product's stock lasts at its recent sales pace."""
+    w = warehouse(spark, root)
+    return planning.stock_cover(w.lines_with(), w.inventory_current, days)
+
+
+def shipping_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines with units still to send, or sent in excess."""
+    w = warehouse(spark, root)
+    parcels = current.fulfilments_current(stg_fulfilments(read_raw(spark, root, "fulfilments")))
+    return planning.shipping_backlog(w.lines_with(), parcels)
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly cohorts of customers and how many of them order again."""
+    return planning.customer_retention(warehouse(spark, root).orders_with_lines())

@@ -47,6 +47,11 @@ def order_lines_current(stg_lines: DataFrame) -> DataFrame:
     )
 
 
+def fulfilments_current(stg_fulfilments: DataFrame) -> DataFrame:
+    """One row per ``fulfilment_id``: its latest version, so a recalled parcel has quantity 0."""
+    return latest_by_key(stg_fulfilments, ["fulfilment_id"], [latest("updated_at"), *LATEST_VERSION_ORDER])
+
+
 def inventory_snapshot_id(date_col: str = "snapshot_date") -> F.Column:
     """``yyyy-MM-dd~LOCATION~PRODUCT``; NULL when any part is NULL."""
     return F.concat(

@@ -171,6 +171,21 @@ def stg_inventory(raw: DataFrame) -> DataFrame:
     return _finish(typed, columns, hashed)
 
 
+def stg_fulfilments(raw: DataFrame) -> DataFrame:
+    """Parcel rows: location upper-cased, whole-number quantity, times in UTC."""
+    typed = raw.select(
+        clean_text("fulfilment_id").alias("fulfilment_id"),
+        clean_text("line_id").alias("order_line_id"),
+        _upper("location_id").alias("location_id"),
+        parse_whole_number("quantity").alias("quantity"),
+        parse_utc_time("fulfilled_at").alias("fulfilled_at"),
+        parse_utc_time("updated_at").alias("updated_at"),
+        *_lineage(raw),
+    )
+    hashed = ["fulfilment_id", "order_line_id", "location_id", "quantity", "fulfilled_at"]
+    return _finish(typed, [*hashed, "updated_at"], hashed)
+
+
 STAGING = {
     "customers": stg_customers,
     "products": stg_products,

@@ -35,6 +35,9 @@ FEED_COLUMNS: dict[str, list[str]] = {
 
 FEEDS = list(FEED_COLUMNS)
 
+# Parcels sent for order lines: read by the shipping reports, not part of the warehouse tables.
+FULFILMENT_COLUMNS = ["fulfilment_id", "line_id", "location_id", "quantity", "fulfilled_at", "updated_at"]
+
 LINEAGE_FIELDS = [
     T.StructField("_source_file_name", T.StringType(), True),
     T.StructField("_source_file_row_number", T.LongType(), True),
@@ -49,7 +52,8 @@ def raw_table_name(feed: str) -> str:
 
 def raw_schema(feed: str) -> T.StructType:
     """Declared schema of a feed's raw table: all source fields as text, then lineage."""
-    fields = [T.StructField(c, T.StringType(), True) for c in FEED_COLUMNS[feed]]
+    columns = FULFILMENT_COLUMNS if feed == "fulfilments" else FEED_COLUMNS[feed]
+    fields = [T.StructField(c, T.StringType(), True) for c in columns]
     return T.StructType(fields + LINEAGE_FIELDS)
 
 
