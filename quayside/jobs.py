@@ -12,7 +12,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.plans import acceptance, approx, build, constraints, current, facts, history, incremental, planning, quality, reports
+from quayside.plans import (
+    acceptance,
+    approx,
+    build,
+    constraints,
+    current,
+    deliveries,
+    facts,
+    history,
+    incremental,
+    planning,
+    quality,
+    reports,
+)
 from quayside.plans.staging import stg_fulfilments
 from quayside.plans.store import TableStore
 from quayside.plans.warehouse import DERIVED_MODELS, Warehouse
@@ -476,3 +489,11 @@ def shipping_backlog(spark: SparkSession, root: str) -> DataFrame:
 def customer_retention(spark: SparkSession, root: str) -> DataFrame:
     """Weekly cohorts of customers and how many of them order again."""
     return planning.customer_retention(warehouse(spark, root).orders_with_lines())
+
+
+def delivery_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """What every feed delivered on each day, missing deliveries included."""
+    w = warehouse(spark, root)
+    return deliveries.delivery_monitor({
+        "customers": w.stg_customers, "products": w.stg_products, "order_headers": w.stg_order_headers,
+        "order_lines": w.stg_order_lines, "inventory": w.stg_inventory})
