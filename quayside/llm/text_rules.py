@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.storage import unused_name
+
 from quayside.llm.storage import stored
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -72,18 +74,20 @@ def repeated_words(words: Column) -> Column:
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the columns of ``MEASURES``; words are what white space separates."""
     whole = F.coalesce(F.col(text), F.lit(""))
-    split = docs.withColumn("_words", F.array_remove(F.split(whole, SPACE), "")).withColumn(
-        "_lines", F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    )
+    words, lines = unused_name(docs, "words"), unused_name(docs, "lines")
+    split = docs.withColumns({
+        words: F.array_remove(F.split(whole, SPACE), ""),
+        lines: F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
+    })
     return split.withColumns(
         {
-            "n_words": F.size("_words").cast("long"),
-            "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
+            "n_words": F.size(words).cast("long"),
+            "word_chars": F.char_length(F.array_join(words, "")).cast("long"),
             "n_symbols": F.char_length(F.regexp_replace(whole, r"[^#*$%&|<>]+", "")).cast("long"),
-            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-            "n_repeat_words": repeated_words(F.col("_words")),
+            "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
+            "n_repeat_words": repeated_words(F.col(words)),
         }
-    ).drop("_words", "_lines")
+    ).drop(words, lines)
 
 
 def too_short_or_repetitive(least_words: int = 50, most_repeated: int = 50) -> Column:

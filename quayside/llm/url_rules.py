@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from quayside.llm.storage import unused_name
+
 VERDICT = "struct<host:string,path:string,rule:string,verdict:string>"
 
 
@@ -126,5 +128,6 @@ def judge(pages: DataFrame, rules: Sequence[Rule], url: str = "url", default: st
         for batch in batches:
             yield pd.DataFrame(decide(batch.tolist(), index, digests, default), columns=["host", "path", "rule", "verdict"])
 
-    marked = pages.withColumn("_judged", judged(F.col(url)))
-    return marked.withColumns({c: F.col(f"_judged.{c}") for c in ("host", "path", "rule", "verdict")}).drop("_judged")
+    result = unused_name(pages, "judged")
+    marked = pages.withColumn(result, judged(F.col(url)))
+    return marked.withColumns({c: F.col(f"{result}.{c}") for c in ("host", "path", "rule", "verdict")}).drop(result)

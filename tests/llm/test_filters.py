@@ -114,3 +114,12 @@ def test_a_pair_of_words_can_be_toxic_where_neither_word_is():
     found = [np.array(toxicity.terms(" ".join(words + filler))) for words, filler in rows]
     model = toxicity.train(found, np.array([float(len(words) == 2) for words, _ in rows]))
     assert model.score("insult group") > 0.5 > max(model.score("insult"), model.score("group"))
+
+
+def test_columns_of_the_input_are_kept_whatever_their_names(spark):
+    docs = spark.createDataFrame([("a b\na b", 1, 2, 3)], "text string, words int, _lines int, lines int")
+    row = text_rules.measured(docs).first()
+    assert (row.words, row["_lines"], row.lines, row.n_words, row.n_dup_lines) == (1, 2, 3, 4, 1)
+    pages = spark.createDataFrame([("http://a.org/x", 1, 2)], "url string, judged int, _judged int")
+    row = url_rules.judge(pages, []).first()
+    assert (row.judged, row["_judged"], row.host, row.verdict) == (1, 2, "a.org", "allow")
