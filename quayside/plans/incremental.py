@@ -37,7 +37,7 @@ from quayside.plans.warehouse import GOLD_KEYS, GOLD_TABLES, Warehouse, utc_now
 from quayside.streaming.current_state import (
     INVENTORY, ORDER_LINES, ORDERS, EpochTable, fold_state, state_aggregation, state_rows,
 )
-from quayside.session import concurrently, apply_settings
+from quayside.session import apply_settings, concurrently
 
 DIMENSIONS = ["dim_customer", "dim_product", "dim_location"]
 FACTS = ["fct_order_lines", "fct_orders", "fct_inventory_snapshot"]
