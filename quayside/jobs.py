@@ -8,6 +8,7 @@ write beneath the session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +26,13 @@ from quayside.plans import (
     planning,
     quality,
     reports,
+    restatements,
 )
 from quayside.plans.staging import stg_fulfilments
 from quayside.plans.store import TableStore
 from quayside.plans.warehouse import DERIVED_MODELS, Warehouse
 from quayside.session import apply_settings
+from quayside.sources import inspection
 from quayside.sources.feeds import read_raw
 
 
@@ -497,3 +500,40 @@ def delivery_monitor(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.delivery_monitor({
         "customers": w.stg_customers, "products": w.stg_products, "order_headers": w.stg_order_headers,
         "order_lines": w.stg_order_lines, "inventory": w.stg_inventory})
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products found in the same orders, with how much more often than by chance."""
+    bought = _published(spark, "baskets", planning.baskets(warehouse(spark, root).lines_with()))
+    return planning.products_bought_together(bought)
+
+
+def reconcile_stock_to_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Stock movements that the parcels sent from each location don't explain."""
+    w = warehouse(spark, root)
+    parcels = current.fulfilments_current(stg_fulfilments(read_raw(spark, root, "fulfilments")))
+    return planning.reconcile_stock_to_sales(w.inventory_current, parcels, w.order_lines_current)
+
+
+def sales_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How each load day changed the net sales reported for a day."""
+    w = warehouse(spark, root)
+    return restatements.sales_restatements(w.stg_order_lines, w.stg_order_headers)
+
+
+# Deliveries ------------------------------------------------------------------------------
+def check_landed_files(spark: SparkSession, root: str, landing_dir: str | None = None) -> DataFrame:
+    """Whether to load, skip or reject each landed file, and how it differs from its feed.
+
+    Reads the files in ``landing_dir``, or else the lines kept in the table ``landing_files``.
+    """
+    raw = _raw_feeds(spark, root)
+    lines = (inspection.landed_lines(spark, landing_dir) if landing_dir
+             else spark.read.parquet(f"{root.rstrip('/')}/landing_files.parquet"))
+    loaded = [rows.select(F.lit(feed).alias("feed"), "_source_file_name").distinct() for feed, rows in raw.items()]
+    return inspection.check_files(lines, reduce(DataFrame.unionByName, loaded))
+
+
+def quarantine_rejected_values(spark: SparkSession, root: str) -> DataFrame:
+    """Write the delivered values that fail typing to a table of rejects, and return it."""
+    return _published(spark, "rejected_values", inspection.rejected_values(_raw_feeds(spark, root)))

@@ -86,3 +86,60 @@ def customer_retention(orders: DataFrame) -> DataFrame:
         (active_customers.cast("double") / F.col("cohort_customers")).alias("retention"),
         F.when(ordered, F.col("net")).otherwise(F.lit(0)).cast("decimal(32,2)").alias("net_sales"),
     )
+
+
+def baskets(lines: DataFrame) -> DataFrame:
+    """Distinct products of every order that isn't cancelled."""
+    return lines.filter(
+        ~F.col("is_cancelled") & F.col("order_id").isNotNull() & F.col("product_id").isNotNull()
+    ).select("order_id", "product_id").distinct()
+
+
+def products_bought_together(bought: DataFrame) -> DataFrame:
+    """For each pair of products of ``baskets``: orders that hold both, and how much more often than by chance.
+
+    Pairs are made within one order only and are counted before they are shuffled. ``lift`` is 1 for two
+    products that meet as often as their own shares of the orders suggest.
+    """
+    pairs = bought.withColumnRenamed("product_id", "product_a").join(
+        bought.withColumnRenamed("product_id", "product_b"), "order_id"
+    ).filter(F.col("product_a") < F.col("product_b")).groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("orders_together"))
+    orders = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    total = F.broadcast(bought.agg(F.countDistinct("order_id").alias("total")))
+    expected = F.col("orders_a").cast("double") * F.col("orders_b")
+    return pairs.join(orders.toDF("product_a", "orders_a"), "product_a").join(
+        orders.toDF("product_b", "orders_b"), "product_b"
+    ).crossJoin(total).select(
+        "product_a", "product_b", "orders_together", "orders_a", "orders_b",
+        (F.col("orders_together").cast("double") * F.col("total") / expected).alias("lift"))
+
+
+def reconcile_stock_to_sales(stock: DataFrame, parcels: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per stock row: the change since the previous snapshot, the units sent since then, and what they don't explain.
+
+    ``stock``, ``parcels`` and ``lines`` are current rows. Parcels without a place, product or date, and
+    those before the first or after the last snapshot, are listed per location and product without a
+    date, so that all units sent appear once. Parcels are summed by day first, so a location and product
+    have at most two rows per day, however many parcels were sent.
+    """
+    sent = parcels.join(lines.select("order_line_id", "product_id"), "order_line_id", "left").groupBy(
+        "location_id", "product_id", F.to_date("fulfilled_at").alias("day")
+    ).agg(F.sum(F.coalesce("quantity", F.lit(0))).alias("units"))
+    counted = stock.select("location_id", "product_id", F.col("snapshot_date").alias("day"),
+                           F.col("on_hand_qty").alias("on_hand"), F.lit(True).alias("is_stock"))
+    place = Window.partitionBy("location_id", "product_id")
+    snapshot = F.when(F.col("is_stock"), F.col("day"))
+    # Rows of the same day are part of the frame, so a parcel counts in that day's snapshot.
+    following = place.orderBy("day").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    dated = counted.unionByName(sent, allowMissingColumns=True).withColumns({
+        "next": F.min(snapshot).over(following), "first": F.min(snapshot).over(place)})
+    explained_by = F.when(F.col("is_stock"), F.col("day")).when(
+        F.col("day").isNotNull() & (F.col("next") > F.col("first")), F.col("next"))
+    rows = dated.groupBy("location_id", "product_id", explained_by.alias("snapshot_date")).agg(
+        F.max("on_hand").alias("on_hand"), F.sum(F.coalesce("units", F.lit(0))).alias("units_shipped"))
+    # The row without a date comes first and has no stock, so the first snapshot has none before it.
+    earlier = F.lag("on_hand").over(place.orderBy(F.col("snapshot_date").asc_nulls_first()))
+    return rows.withColumn("on_hand_previous", earlier).select(
+        "snapshot_date", "location_id", "product_id", "on_hand", "on_hand_previous", "units_shipped",
+        (F.col("on_hand") - F.col("on_hand_previous") + F.col("units_shipped")).alias("unexplained"))

@@ -71,3 +71,40 @@ def test_customer_retention_lists_weeks_without_orders(spark):
     assert sorted(rows(planning.customer_retention(orders))) == [
         (day(2), 0, 2, 2, 1.0, Decimal(15)), (day(2), 1, 2, 0, 0.0, Decimal(0)), (day(2), 2, 2, 1, 0.5, Decimal(7)),
         (day(9), 0, 1, 1, 1.0, Decimal(1)), (day(9), 1, 1, 0, 0.0, Decimal(0))]
+
+
+def test_products_bought_together_count_once_per_order(spark):
+    lines = spark.createDataFrame([
+        ("L1", "O1", "P1", day(1), False, 3), ("L2", "O1", "P2", day(1), False, 3), ("L3", "O1", "P1", day(1), False, 1),
+        ("L4", "O2", "P2", None, False, 1), ("L5", "O2", "P1", None, False, 1), ("L6", "O2", "p1", None, False, 1),
+        ("L7", "O3", "P2", day(1), False, 1), ("L8", "O4", "P3", day(1), False, 1), ("L9", "O5", "P1", day(1), True, 1),
+        ("L10", "O5", "P2", day(1), True, 1), ("L11", None, "P1", day(1), False, 1), ("L12", None, "P2", day(1), False, 1),
+        ("L13", "O4", None, day(1), False, 1)], LINES)
+    found = planning.products_bought_together(planning.baskets(lines))
+    assert sorted(rows(found)) == [
+        ("P1", "P2", 2, 2, 3, 4 * 2 / 6), ("P1", "p1", 1, 2, 1, 2.0), ("P2", "p1", 1, 3, 1, 4 / 3)]
+    assert rows(planning.products_bought_together(planning.baskets(lines.limit(0)))) == []
+
+
+def test_stock_is_reconciled_to_parcels_since_the_previous_snapshot(spark):
+    stock = spark.createDataFrame([
+        (day(1), "A", "P1", 10), (day(2), "A", "P1", 7), (day(5), "A", "P1", None), (day(6), "A", "P1", 1),
+        (day(3), "B", "P1", 4)], "snapshot_date date, location_id string, product_id string, on_hand_qty bigint")
+    lines = spark.createDataFrame([("L1", "P1"), ("L2", "P2"), ("L3", None)], "order_line_id string, product_id string")
+
+    def at(n):
+        return dt.datetime(2025, 6, n, 23, 59)
+
+    parcels = spark.createDataFrame([
+        ("L1", "A", 2, at(2)), ("L1", "A", 1, at(2)), ("L1", "A", None, at(2)), ("L1", "A", 4, at(3)), ("L1", "A", 5, at(5)),
+        # Before or on the first snapshot, after the last, and without a date, product or place.
+        ("L1", "A", 100, at(1)), ("L1", "A", 200, at(7)), ("L1", "A", 400, None), ("L1", "B", 0, at(3)),
+        ("L2", "A", 3, at(2)), ("L3", "A", 6, at(2)), ("L9", "A", 7, at(2)), (None, None, 8, at(2))],
+        "order_line_id string, location_id string, quantity bigint, fulfilled_at timestamp_ntz")
+    found = rows(planning.reconcile_stock_to_sales(stock, parcels, lines))
+    assert sorted(found, key=str) == sorted([
+        (day(1), "A", "P1", 10, None, 0, None), (day(2), "A", "P1", 7, 10, 3, 0), (day(5), "A", "P1", None, 7, 9, None),
+        (day(6), "A", "P1", 1, None, 0, None), (day(3), "B", "P1", 4, None, 0, None),
+        (None, "A", "P1", None, None, 700, None), (None, "B", "P1", None, None, 0, None),
+        (None, "A", "P2", None, None, 3, None), (None, "A", None, None, None, 13, None),
+        (None, None, None, None, None, 8, None)], key=str)
