@@ -39,6 +39,8 @@ FACTS = [table for table in GOLD_KEYS if table.startswith("fct_")]
 RECORD_OF = {"customer_id": "customers_history", "product_id": "products_history", "order_id": "orders_current"}
 MEMBER_OF = {"customer_key": "dim_customer", "product_key": "dim_product", "location_id": "dim_location",
              "order_date": "dim_date", "snapshot_date": "dim_date"}
+# What a dimension's rows are versions of.
+VERSION_OF = {"dim_customer": "customer_id", "dim_product": "product_id"}
 
 NOT_NULL_CHECKED = [
     ("stg_customers", "customer_id"), ("stg_products", "product_id"),
@@ -88,8 +90,11 @@ def tests_of(models, tables: Iterable[str]) -> list[Test]:
                 if column in MEMBER_OF:
                     parent = MEMBER_OF[column]
                     tests.append(Test(table, column, "relationships", to=(parent, KEYS[parent])))
-                    if column.endswith("_key"):
+                    # An order may lack a readable date.
+                    if column != "order_date":
                         tests.append(Test(table, column, "not_null"))
+        elif table in VERSION_OF:
+            tests.append(Test(table, VERSION_OF[table], "not_null"))
         elif table not in GOLD_KEYS:
             tests += [Test(table, c, "relationships", WARN, to=(RECORD_OF[c], c))
                       for c in types if c in RECORD_OF and c != key]

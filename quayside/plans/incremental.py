@@ -248,29 +248,37 @@ def refresh_facts_from_state(spark: SparkSession, store: TableStore, point: dt.d
     ])
 
 
-def apply_refresh(spark: SparkSession, raw: dict[str, DataFrame], store: TableStore,
-                  point: dt.date, at: dt.datetime | None = None, from_state: bool = True,
-                  enforce: bool = True) -> list[MergeCount]:
-    """One refresh: dimensions, calendar, then facts against the stored dimensions.
+def merge_refresh(spark: SparkSession, raw: dict[str, DataFrame], store: TableStore, point: dt.date,
+                  at: dt.datetime, from_state: bool = True) -> list[MergeCount]:
+    """Merge the changes of one refresh into ``store``: dimensions, calendar, then facts against the stored dimensions.
 
     By default the change feeds are folded into stored per-key state and only touched keys
     are recomputed (``from_state``); otherwise every model is recomputed from all rows
     loaded by ``point``. Both merge the same rows.
+    """
+    w = Warehouse(spark, raw, at=at, loaded_through=point)
+    counts = refresh_dimensions(w, store, point)
+    counts.append(refresh_calendar(spark, store, point, at))
+    if from_state:
+        current, arrived = fold_feed_states(spark, raw, store, point)
+        counts.extend(refresh_facts_from_state(spark, store, point, at, current, arrived))
+    else:
+        counts.extend(refresh_facts(w, store, point))
+    return counts
+
+
+def apply_refresh(spark: SparkSession, raw: dict[str, DataFrame], store: TableStore,
+                  point: dt.date, at: dt.datetime | None = None, from_state: bool = True,
+                  enforce: bool = True) -> list[MergeCount]:
+    """Merge one refresh, test the new tables and publish them.
 
     The new tables stay unpublished until they pass their error-severity tests. If one
     fails, ``ConstraintFailure`` is raised and the store keeps the tables it had; apply the
     corrected ``point`` again before any later one. ``enforce=False`` skips the tests.
     """
     at = at or utc_now()
-    w = Warehouse(spark, raw, at=at, loaded_through=point)
     draft = store.draft()
-    counts = refresh_dimensions(w, draft, point)
-    counts.append(refresh_calendar(spark, draft, point, at))
-    if from_state:
-        current, arrived = fold_feed_states(spark, raw, draft, point)
-        counts.extend(refresh_facts_from_state(spark, draft, point, at, current, arrived))
-    else:
-        counts.extend(refresh_facts(w, draft, point))
+    counts = merge_refresh(spark, raw, draft, point, at, from_state)
     if enforce:
         models = Warehouse(spark, raw, at=at, stored={name: draft.read(name) for name in GOLD_TABLES})
         constraints.enforce(constraints.constraint_report(models, GOLD_TABLES))
