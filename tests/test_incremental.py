@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.plans import incremental
 from quayside.plans.constraints import ConstraintFailure
 from quayside.plans.store import TableStore
-from quayside.plans.warehouse import Warehouse
+from quayside.plans.warehouse import GOLD_KEYS, Warehouse
 
 from feeds_fixture import load, made_up_raw
 
@@ -56,6 +56,31 @@ def test_merge_report_counts(spark):
     assert report.count() == 3 * 7
 
 
+def test_refresh_reads_only_the_records_it_touches(spark):
+    raw = made_up_raw(spark)
+    store = TableStore(spark, label="test-touched")
+    points = incremental.refresh_points(raw)
+    for point in points[:2]:
+        incremental.apply_refresh(spark, raw, store, point)
+    touched = incremental.touched_records(Warehouse(spark, raw, loaded_through=points[2]), store, points[2])
+    # O1 is cancelled, L2 and L3 are retried. Nothing of this day concerns the stock of P1.
+    assert sorted(r.order_line_id for r in touched["lines"].collect()) == ["L1", "L2", "L3"]
+    assert sorted(r.order_id for r in touched["whole_orders"].collect()) == ["O1"]
+    assert [r.product_id for r in touched["stock"].collect()] == ["P2"]
+
+
+def test_staged_rows_give_the_same_tables(spark):
+    raw = made_up_raw(spark)
+    stamps = ["_inserted_at", "_updated_at"]
+    staged, _ = incremental.run_refreshes(spark, raw)
+    direct = TableStore(spark, label="test-direct")
+    for point in incremental.refresh_points(raw):
+        incremental.apply_refresh(spark, raw, direct, point, touched_only=False)
+    for name in GOLD_KEYS:
+        a, b = (sorted(map(str, store.read(name).drop(*stamps).collect())) for store in (staged, direct))
+        assert a == b, name
+
+
 def test_late_first_refresh_holds_every_fact(spark):
     raw = made_up_raw(spark)
     store = TableStore(spark, label="test-late-start")
