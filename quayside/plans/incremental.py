@@ -46,6 +46,17 @@ UNKNOWN_COLUMNS = {
     "fct_inventory_snapshot": ["product_key"],
 }
 FEEDS = ["customers", "products", "order_headers", "order_lines", "inventory"]
+# The dimensions that each fact refers to, and the feeds that a fact or dimension is computed from.
+REFERS_TO = {
+    "fct_order_lines": ["dim_customer", "dim_product", "dim_date"],
+    "fct_orders": ["dim_customer", "dim_date"],
+    "fct_inventory_snapshot": ["dim_product", "dim_location", "dim_date"],
+}
+COMPUTED_FROM = {
+    "dim_customer": ["customers"], "dim_product": ["products"], "dim_location": ["inventory"], "dim_date": [],
+    "fct_order_lines": ["order_headers", "order_lines"], "fct_orders": ["order_headers", "order_lines"],
+    "fct_inventory_snapshot": ["inventory"],
+}
 
 
 def refresh_points(raw: dict[str, DataFrame], feeds: Sequence[str] = FEEDS) -> list[dt.date]:
@@ -160,12 +171,14 @@ def _keys(*parts: DataFrame) -> DataFrame:
     return out.filter(F.col(out.columns[0]).isNotNull()).distinct()
 
 
-def touched_records(w: Warehouse, store: TableStore, point: dt.date) -> dict[str, DataFrame]:
+def touched_records(w: Warehouse, store: TableStore, point: dt.date,
+                    tables: Sequence[str] = GOLD_TABLES) -> dict[str, DataFrame]:
     """Store the current lines, order headers and stock rows that the facts of ``point`` are computed from.
 
     A fact can only change if one of its own rows arrived on ``point``, or if it is stored on the
     unknown member. Only the delivered rows of those records are reduced to their latest version;
-    an order counts with all its lines. A fact that isn't stored yet needs all records.
+    an order counts with all its lines. A fact that isn't stored yet needs all records. Records that
+    no fact among ``tables`` is computed from are left out.
     """
     headers, lines, stock = w.stg_order_headers, w.stg_order_lines, w.stg_inventory
     new_headers, new_lines, new_stock = (rows.filter(F.col("_loaded_at") >= F.lit(point).cast("timestamp"))
@@ -177,19 +190,24 @@ def touched_records(w: Warehouse, store: TableStore, point: dt.date) -> dict[str
         return w.spark.read.schema(rows.schema).parquet(f"{work}/{name}")
 
     def sales() -> dict[str, DataFrame]:
-        stored_lines, stored_orders = store.read("fct_order_lines"), store.read("fct_orders")
-        if stored_lines is None or stored_orders is None:
+        stored = {name: store.read(name) for name in ("fct_order_lines", "fct_orders") if name in tables}
+        complete = all(rows is not None for rows in stored.values())
+        if not complete:
             lines_now, headers_now = lines, headers
             order_ids = headers.select("order_id").distinct()
         else:
-            order_ids = kept("order_ids", _keys(
-                new_headers.select("order_id"), new_lines.select("order_id"), _retry_keys(stored_orders, "fct_orders")))
-            line_ids = _keys(lines.join(order_ids, "order_id", "left_semi").select("order_line_id"),
-                             new_lines.select("order_line_id"), _retry_keys(stored_lines, "fct_order_lines"))
-            lines_now = lines.join(line_ids, "order_line_id", "left_semi")
+            changed = [new_headers.select("order_id")]
+            if "fct_orders" in stored:
+                changed += [new_lines.select("order_id"), _retry_keys(stored["fct_orders"], "fct_orders")]
+            order_ids = kept("order_ids", _keys(*changed))
+            line_ids = [lines.join(order_ids, "order_id", "left_semi").select("order_line_id")]
+            if "fct_order_lines" in stored:
+                line_ids += [new_lines.select("order_line_id"), _retry_keys(stored["fct_order_lines"], "fct_order_lines")]
+            lines_now = lines.join(_keys(*line_ids), "order_line_id", "left_semi")
         lines_now = kept("lines", current.latest_version(lines_now, "order_line_id", facts.LINE_INPUTS))
-        if stored_lines is not None and stored_orders is not None:
-            headers_now = headers.join(_keys(order_ids, lines_now.select("order_id")), "order_id", "left_semi")
+        if complete:
+            needed = [order_ids, lines_now.select("order_id")] if "fct_order_lines" in stored else [order_ids]
+            headers_now = headers.join(_keys(*needed), "order_id", "left_semi")
         headers_now = kept("orders", current.latest_version(headers_now, "order_id", facts.HEADER_INPUTS))
         return {"lines": lines_now, "orders": headers_now,
                 "whole_orders": headers_now.join(order_ids, "order_id", "left_semi")}
@@ -198,62 +216,71 @@ def touched_records(w: Warehouse, store: TableStore, point: dt.date) -> dict[str
         stored = store.read("fct_inventory_snapshot")
         rows = stock
         if stored is not None:
-            ids = _keys(new_stock.select(current.inventory_snapshot_id().alias("inventory_snapshot_id")),
-                        _retry_keys(stored, "fct_inventory_snapshot"))
-            rows = stock.withColumn("inventory_snapshot_id", current.inventory_snapshot_id()).join(
+            ids = kept("stock_ids", _keys(new_stock.select(current.inventory_snapshot_id().alias("inventory_snapshot_id")),
+                                          _retry_keys(stored, "fct_inventory_snapshot")))
+            # An id begins with its date: only rows of the few dates concerned are compared by id.
+            dates = ids.select(F.substring_index("inventory_snapshot_id", "~", 1).alias("date")).distinct()
+            rows = stock.join(F.broadcast(dates), F.date_format("snapshot_date", "yyyy-MM-dd") == F.col("date"), "left_semi")
+            rows = rows.withColumn("inventory_snapshot_id", current.inventory_snapshot_id()).join(
                 ids, "inventory_snapshot_id", "left_semi").select(*stock.columns)
         return {"stock": kept("stock", current.inventory_current(rows))}
 
-    found = concurrently([sales, stock_rows])
-    return {**found[0], **found[1]}
+    needed = [sales] if {"fct_order_lines", "fct_orders"} & set(tables) else []
+    found = concurrently([*needed, *([stock_rows] if "fct_inventory_snapshot" in tables else [])])
+    return {name: rows for part in found for name, rows in part.items()}
 
 
 def refresh_touched_facts(store: TableStore, point: dt.date, at: dt.datetime,
-                          touched: dict[str, DataFrame]) -> list[MergeCount]:
+                          touched: dict[str, DataFrame], tables: Sequence[str] = GOLD_TABLES) -> list[MergeCount]:
     """Merge the facts of the ``touched`` records against the stored dimensions.
 
     The high-water and retry filter selects exactly the rows that a full recomputation would merge.
     """
     customers, products = store.read("dim_customer"), store.read("dim_product")
-    lines, orders, stock = touched["lines"], touched["orders"], touched["stock"]
-    hot_customers = hot_keys(orders, "customer_id")
 
     def computed(name: str) -> DataFrame:
+        if name == "fct_inventory_snapshot":
+            stock = touched["stock"]
+            return facts.fct_inventory_snapshot(stock, products, at, hot_products=hot_keys(stock, "product_id"))
+        lines, orders = touched["lines"], touched["orders"]
+        hot_customers = hot_keys(orders, "customer_id")
         if name == "fct_order_lines":
             return facts.fct_order_lines(lines, orders, customers, products, at, hot_customers=hot_customers,
                                          hot_products=hot_keys(lines, "product_id"))
-        if name == "fct_orders":
-            return facts.fct_orders(touched["whole_orders"], lines, customers, at, hot_customers=hot_customers)
-        return facts.fct_inventory_snapshot(stock, products, at, hot_products=hot_keys(stock, "product_id"))
+        return facts.fct_orders(touched["whole_orders"], lines, customers, at, hot_customers=hot_customers)
 
     return concurrently([
         (lambda n=name: _merge_and_store(store, n, _fact_delta(n, computed(n), store.read(n)), at, point))
-        for name in FACTS
+        for name in FACTS if name in tables
     ])
 
 
 def merge_refresh(spark: SparkSession, raw: dict[str, DataFrame], store: TableStore, point: dt.date,
                   at: dt.datetime, touched_only: bool = True,
-                  staged: dict[str, DataFrame] | None = None) -> list[MergeCount]:
+                  staged: dict[str, DataFrame] | None = None,
+                  tables: Sequence[str] = GOLD_TABLES) -> list[MergeCount]:
     """Merge the changes of one refresh into ``store``: dimensions, calendar, then facts against the stored dimensions.
 
     By default only facts of touched records are computed (``touched_only``); otherwise every
     fact is computed from all rows loaded by ``point``. Both merge the same rows. ``staged``
-    holds the feeds' staged rows if they are stored already.
+    holds the feeds' staged rows if they are stored already. With ``touched_only``, the refresh can be
+    limited to some ``tables``: facts with all dimensions that they refer to.
     """
     w = Warehouse(spark, raw, at=at, loaded_through=point, staged=staged)
     if not touched_only:
         return [*refresh_dimensions(w, store, point), refresh_calendar(spark, store, point, at),
                 *refresh_facts(w, store, point)]
     dimensions, calendar, touched = concurrently([
-        lambda: refresh_dimensions(w, store, point), lambda: refresh_calendar(spark, store, point, at),
-        lambda: touched_records(w, store, point)])
-    return [*dimensions, calendar, *refresh_touched_facts(store, point, at, touched)]
+        lambda: refresh_dimensions(w, store, point, [name for name in DIMENSIONS if name in tables]),
+        lambda: refresh_calendar(spark, store, point, at),
+        lambda: touched_records(w, store, point, tables)])
+    return [*dimensions, calendar, *refresh_touched_facts(store, point, at, touched, tables)]
 
 
 def apply_refresh(spark: SparkSession, raw: dict[str, DataFrame], store: TableStore,
                   point: dt.date, at: dt.datetime | None = None, touched_only: bool = True,
-                  enforce: bool = True, staged: dict[str, DataFrame] | None = None) -> list[MergeCount]:
+                  enforce: bool = True, staged: dict[str, DataFrame] | None = None,
+                  tables: Sequence[str] = GOLD_TABLES) -> list[MergeCount]:
     """Merge one refresh, test the new tables and publish them.
 
     The new tables stay unpublished until they pass their error-severity tests. If one
@@ -262,16 +289,17 @@ def apply_refresh(spark: SparkSession, raw: dict[str, DataFrame], store: TableSt
     """
     at = at or utc_now()
     draft = store.draft()
-    counts = merge_refresh(spark, raw, draft, point, at, touched_only, staged)
+    counts = merge_refresh(spark, raw, draft, point, at, touched_only, staged, tables)
     if enforce:
-        models = Warehouse(spark, raw, at=at, stored={name: draft.read(name) for name in GOLD_TABLES})
-        constraints.enforce(constraints.constraint_report(models, GOLD_TABLES))
+        models = Warehouse(spark, raw, at=at, stored={name: draft.read(name) for name in tables})
+        constraints.enforce(constraints.constraint_report(models, tables))
     store.publish(draft)
     return counts
 
 
-def stage_by_load_day(spark: SparkSession, raw: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write every feed's staged rows once, in one folder per load day, so that each refresh reads only what it needs."""
+def stage_by_load_day(spark: SparkSession, raw: dict[str, DataFrame], folder: str,
+                      feeds: Sequence[str] = FEEDS) -> dict[str, DataFrame]:
+    """Write the staged rows of ``feeds`` once, in one folder per load day, so that each refresh reads only what it needs."""
 
     def stage(feed: str) -> DataFrame:
         rows = staging.STAGING[feed](raw[feed])
@@ -279,20 +307,22 @@ def stage_by_load_day(spark: SparkSession, raw: dict[str, DataFrame], folder: st
         days.write.partitionBy("__day").parquet(f"{folder}/{feed}")
         return spark.read.parquet(f"{folder}/{feed}").select(*rows.columns)
 
-    return dict(zip(FEEDS, concurrently([(lambda f=feed: stage(f)) for feed in FEEDS])))
+    return dict(zip(feeds, concurrently([(lambda f=feed: stage(f)) for feed in feeds])))
 
 
 def run_refreshes(spark: SparkSession, raw: dict[str, DataFrame], store: TableStore | None = None,
-                  points: Sequence[dt.date] | None = None,
-                  touched_only: bool = True) -> tuple[TableStore, list[MergeCount]]:
-    """Apply every refresh point in order; return the store and what each merge wrote."""
+                  points: Sequence[dt.date] | None = None, touched_only: bool = True,
+                  tables: Sequence[str] = GOLD_TABLES) -> tuple[TableStore, list[MergeCount]]:
+    """Apply every refresh point in order, to all gold tables or to ``tables``; return the store and what each merge wrote."""
     apply_settings(spark)
     store = store or TableStore(spark, label="incremental")
     points = refresh_points(raw) if points is None else points
-    staged = stage_by_load_day(spark, raw, new_run_dir(spark, "staged"))
+    feeds = [feed for feed in FEEDS if any(feed in COMPUTED_FROM[name] for name in tables)]
+    staged = stage_by_load_day(spark, raw, new_run_dir(spark, "staged"), feeds)
     counts: list[MergeCount] = []
     for point in points:
-        counts.extend(apply_refresh(spark, raw, store, point, touched_only=touched_only, staged=staged))
+        counts.extend(apply_refresh(spark, raw, store, point, touched_only=touched_only, staged=staged,
+                                    tables=tables))
     return store, counts
 
 

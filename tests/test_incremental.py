@@ -81,6 +81,20 @@ def test_staged_rows_give_the_same_tables(spark):
         assert a == b, name
 
 
+def test_one_fact_is_refreshed_with_only_the_tables_it_refers_to(spark):
+    raw = made_up_raw(spark)
+    stamps = ["_inserted_at", "_updated_at"]
+    points = incremental.refresh_points(raw)[1:]
+    everything, _ = incremental.run_refreshes(spark, raw, points=points)
+    for fact, dimensions in incremental.REFERS_TO.items():
+        alone, counts = incremental.run_refreshes(spark, raw, points=points, tables=[*dimensions, fact])
+        assert {c.table_name for c in counts} == {*dimensions, fact}
+        assert {name for name in GOLD_KEYS if alone.has(name)} == {*dimensions, fact}
+        for name in [*dimensions, fact]:
+            a, b = (sorted(map(str, store.read(name).drop(*stamps).collect())) for store in (alone, everything))
+            assert a == b, name
+
+
 def test_late_first_refresh_holds_every_fact(spark):
     raw = made_up_raw(spark)
     store = TableStore(spark, label="test-late-start")
