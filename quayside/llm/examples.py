@@ -8,22 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """Columns ``text`` and ``label`` of at most ``max_rows`` labelled documents.
+def chosen_labels(labels: DataFrame, label: str, max_rows: int | None = None) -> DataFrame:
+    """Columns ``doc_id`` and ``label`` of all labelled documents, or of ``max_rows`` whose hashed id is lowest.
 
-    The documents are those whose hashed id is lowest, so the choice is the same in every
-    run and unrelated to order or content. Labels that are NULL, and those of documents that
-    are missing, are left out; a document labelled twice counts once, by its larger label.
+    So the choice is the same in every run and unrelated to order or content. Labels that are NULL
+    are left out; a document labelled twice counts once, by its larger label.
     """
-    chosen = (
+    known = (
         labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
         .groupBy("doc_id")
         .agg(F.max(label).cast("double").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
+    return known if max_rows is None else known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+    """Columns ``text`` and ``label`` of at most ``max_rows`` labelled documents that aren't missing."""
     texts = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    return texts.join(F.broadcast(chosen), "doc_id").select("text", "label")
+    return texts.join(F.broadcast(chosen_labels(labels, label, max_rows)), "doc_id").select("text", "label")
 
 
 def list_values(lists: pa.ChunkedArray) -> list[np.ndarray]:

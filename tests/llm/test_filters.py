@@ -106,6 +106,21 @@ def test_classifiers_learn_and_take_odd_rows(spark, model, label, good, bad):
     assert untrained[0] == pytest.approx(untrained[1])
 
 
+def test_quality_is_learned_from_every_labelled_document(spark, monkeypatch):
+    monkeypatch.setattr(quality, "BLOCK_ROWS", 30)
+    # Made-up measures: each good row differs from the poor ones in one measure, the last two rows in one of their own.
+    rows = [(i // 2, [0.1 * (i % 2), *[0.0] * 6], float(i % 2)) for i in range(100)]
+    rows += [(1, [0.0, 0.0, 0.9, *[0.0] * 4], 1.0), (2, [0.0, 0.0, 0.9, *[0.0] * 4], 1.0)]
+    table = spark.createDataFrame(rows, "place long, x array<double>, label double")
+    met = quality.pairs(table, blocks=4).collect()
+    assert len(met) == 5 * len(rows)
+    model = quality.train(table)
+    assert model.mean == pytest.approx(np.mean([x for _, x, _ in rows], axis=0))
+    assert model.weight[0] > 0 and model.weight[2] > 0
+    strengths = sorted(model.strength(np.array([x for _, x, _ in rows])))
+    assert model.cut == pytest.approx((strengths[49] + strengths[50]) / 2)
+
+
 def test_a_pair_of_words_can_be_toxic_where_neither_word_is():
     # Made-up rows: 35 % of clean ones hold the insult, 55 % the group, and only toxic ones both.
     rng = np.random.default_rng(3)
