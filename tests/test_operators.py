@@ -22,6 +22,15 @@ def test_latest_by_key_order_and_nulls(spark):
     assert out == {"k1": 3, "k2": 2}
 
 
+def test_latest_by_key_carries_each_value_once(spark):
+    df = spark.createDataFrame([("k", 1, "old", 5, "f"), ("k", 2, "new", None, "f")], "k string, n int, a string, b int, f string")
+    kept = latest_by_key(df, ["k"], [latest("n"), latest("f")])
+    assert [tuple(row) for row in kept.collect()] == [("k", 2, "new", None, "f")]
+    # A second aggregate would shuffle the ordering columns again.
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("max(") + plan.count("max_by(") == 1
+
+
 def _brute_as_of(facts, versions):
     out = {}
     for fid, key, at in facts:
