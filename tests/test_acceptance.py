@@ -1,6 +1,7 @@
 import datetime as dt
 
 from quayside.plans.acceptance import fingerprint, replay_checks
+from quayside.plans.replay import keyed_changes, row_changes
 from quayside.plans.store import TableStore
 
 
@@ -18,3 +19,16 @@ def test_a_broken_merge_fails_the_replay_check(spark):
     moved = store.read("fct_orders").selectExpr("order_id", "order_date", "total", "nvl(note, 'x') AS note")
     for broken in (appended, moved):
         assert [r.status for r in replay_checks(spark, before, {"fct_orders": fingerprint(broken)}).collect()] == ["FAIL"]
+
+
+def test_changes_of_a_second_run_are_counted_in_one_pass(spark):
+    before = spark.createDataFrame([("a", 1, None), ("a", 1, None), ("b", 2, ""), ("c", 3, "x")], "id string, n int, note string")
+    after = spark.createDataFrame([("a", 1, None), ("b", 2, None), ("c", 3, "x"), ("c", 3, "x"), ("d", 4, "y")],
+                                  "id string, n int, note string")
+    changes = row_changes(before, after)
+    assert tuple(changes.first()) == (3, 2)
+    assert tuple(row_changes(before, before).first()) == (0, 0)
+    assert changes._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 2  # each table once
+
+    single = before.dropDuplicates(["id"])
+    assert tuple(keyed_changes(single, after.dropDuplicates(["id"]), ["id"]).first()) == (1, 1)
