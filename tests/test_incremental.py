@@ -1,4 +1,5 @@
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,3 +127,26 @@ def test_bad_delivery_leaves_the_old_tables_until_it_is_corrected(spark):
 
     incremental.apply_refresh(spark, delivered("2025-06-04T10:00:00Z"), store, day)
     assert store.read("fct_orders").where("order_id = 'O7'").count() == 1
+
+
+def test_tables_are_tested_while_the_next_refresh_is_merged(spark, monkeypatch):
+    raw, store = made_up_raw(spark), TableStore(spark, label="test-overlap")
+    merge, next_merge, overlapped = incremental.merge_refresh, threading.Event(), []
+
+    def merge_refresh(*args):
+        if args[3] == load(2).date():
+            next_merge.set()
+        return merge(*args)
+
+    def enforce(report):
+        overlapped.append(next_merge.wait(30))
+        if len(overlapped) == 2:
+            raise ConstraintFailure("made up for this test")
+
+    monkeypatch.setattr(incremental, "merge_refresh", merge_refresh)
+    monkeypatch.setattr(incremental.constraints, "enforce", enforce)
+    with pytest.raises(ConstraintFailure):
+        incremental.run_refreshes(spark, raw, store, tables=[*incremental.REFERS_TO["fct_orders"], "fct_orders"])
+    assert overlapped == [True, True]
+    # Only the first refresh was published: O2 arrived with the second.
+    assert [row.order_id for row in store.read("fct_orders").collect()] == ["O1"]
